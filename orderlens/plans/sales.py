@@ -423,6 +423,54 @@ def unshipped_backlog(db, as_of=dt.datetime(1999, 1, 1)) -> DataFrame:
     )
 
 
+def late_shipments_by_shipper(db) -> DataFrame:
+    """On-time performance per shipper and ship year: distinct shipped orders and
+    those shipped after their required date.
+
+    Header rows are first reduced to one row per (shipper, year, order) with a
+    late flag, so repeated or revised headers count an order once.
+    """
+    per_order = (
+        db.order_headers.filter(F.col("shipped_date").isNotNull() & F.col("ship_via").isNotNull())
+        .groupBy("ship_via", F.year("shipped_date").cast("int").alias("year"), "order_id")
+        .agg(F.max(F.col("required_date").isNotNull() & (F.col("shipped_date") > F.col("required_date"))).alias("_late"))
+    )
+    per_shipper = per_order.groupBy("ship_via", "year").agg(
+        F.count(F.lit(1)).alias("shipped"),
+        F.count(F.when(F.col("_late"), F.lit(1))).alias("late"),
+    )
+    shippers = (
+        db.shippers.filter(F.col("shipper_id").isNotNull())
+        .groupBy("shipper_id")
+        .agg(F.min("company_name").alias("shipper_name"))
+    )
+    return per_shipper.join(shippers, per_shipper["ship_via"] == shippers["shipper_id"]).select(
+        "shipper_id",
+        "year",
+        "shipper_name",
+        "shipped",
+        "late",
+        (F.col("late").cast("double") / F.col("shipped").cast("double")).alias("late_share"),
+    )
+
+
+def freight_by_shipper_year(db) -> DataFrame:
+    """Freight per shipper id and order year: rows, rows with freight, total and mean."""
+    return (
+        db.order_headers.filter(F.col("ship_via").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("ship_via", F.year("order_date").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("freight").alias("freight_rows"),
+            F.sum("freight").cast(MONEY).alias("total_freight"),
+        )
+        .withColumn(
+            "avg_freight",
+            F.when(F.col("freight_rows") > 0, F.col("total_freight").cast("double") / F.col("freight_rows")),
+        )
+    )
+
+
 __all__ = [
     "category_product_sales",
     "category_sales_all_years",
@@ -430,6 +478,8 @@ __all__ = [
     "category_sales_year_over_year",
     "employee_sales_by_country",
     "employee_sales_totals",
+    "freight_by_shipper_year",
+    "late_shipments_by_shipper",
     "product_sales_for_year",
     "quarterly_sales_totals",
     "running_daily_sales",
