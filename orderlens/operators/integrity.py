@@ -181,3 +181,84 @@ def check_manager_references(db) -> DataFrame:
     e = db.employees
     bad = orphans(e, SPECS["employees"], "reports_to", e, "employee_id", False)
     return bad.select("employee_id", "reports_to")
+
+
+# Reference SQL (DuckDB) for the checks above, used by the tests.
+
+def _k(c: str) -> str:
+    return f"upper(rtrim({c}, ' '))"
+
+
+def _utf16_len_sql(c: str) -> str:
+    return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for t in CHECK_ORDER:
+        spec = SPECS[t]
+        for c in spec.columns:
+            if c.required:
+                parts.append(
+                    f"SELECT '{t}' AS table_name, CAST({spec.first_column} AS VARCHAR) AS row_key, "
+                    f"'{c.name}' AS column_name FROM {t} WHERE {c.name} IS NULL"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _domains_sql() -> str:
+    parts = []
+    for t in CHECK_ORDER:
+        spec = SPECS[t]
+        for c in spec.columns:
+            key = f"CAST({spec.first_column} AS VARCHAR)"
+            if c.max_len is not None:
+                value = f"rtrim({c.name}, ' ')" if c.fixed else c.name
+                parts.append(f"SELECT '{t}', {key}, '{c.name}', 'length' FROM {t} "
+                             f"WHERE {_utf16_len_sql(value)} > {c.max_len}")
+            if c.smallint:
+                parts.append(f"SELECT '{t}', {key}, '{c.name}', 'range' FROM {t} "
+                             f"WHERE {c.name} NOT BETWEEN -32768 AND 32767")
+            if c.dtype.typeName() == "timestamp_ntz":
+                parts.append(f"SELECT '{t}', {key}, '{c.name}', 'range' FROM {t} "
+                             f"WHERE {c.name} < TIMESTAMP '1753-01-01 00:00:00'")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _primary_keys_sql() -> str:
+    parts = []
+    for t in CHECK_ORDER:
+        spec = SPECS[t]
+        cols = [_k(k) if spec.col(k).text_key else k for k in spec.key]
+        key = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        present = " AND ".join(f"{k} IS NOT NULL" for k in spec.key)
+        parts.append(f"SELECT '{t}' AS table_name, {key} AS row_key, count(*) AS copies FROM {t} "
+                     f"WHERE {present} GROUP BY {', '.join(cols)} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _foreign_keys_sql() -> str:
+    parts = []
+    for t in CHECK_ORDER:
+        spec = SPECS[t]
+        for fk in spec.foreign_keys:
+            text = spec.col(fk.column).text_key
+            ck = _k(f"x.{fk.column}") if text else f"x.{fk.column}"
+            pk = _k(f"p.{fk.parent_column}") if text else f"p.{fk.parent_column}"
+            parts.append(
+                f"SELECT '{t}' AS table_name, CAST(x.{spec.first_column} AS VARCHAR) AS row_key, "
+                f"'{fk.column}' AS column_name, CAST(x.{fk.column} AS VARCHAR) AS value FROM {t} x "
+                f"WHERE x.{fk.column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {fk.parent} p WHERE {pk} = {ck})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_DOMAINS_SQL = _domains_sql()
+CHECK_PRIMARY_KEYS_SQL = _primary_keys_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+CHECK_MANAGER_REFERENCES_SQL = """
+SELECT e.employee_id, e.reports_to FROM employees e
+WHERE e.reports_to IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees m WHERE m.employee_id = e.reports_to)
+"""

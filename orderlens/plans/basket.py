@@ -33,3 +33,17 @@ def basket_product_pairs(db, min_orders: int = 5) -> DataFrame:
     return pairs.join(sa, "product_a").join(sb, "product_b").select(
         "product_a", "product_b", "orders", "support_a", "support_b"
     )
+
+
+# Reference SQL (DuckDB) for the report above, used by the tests.
+
+BASKET_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS support FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders,
+       min(sa.support) AS support_a, min(sb.support) AS support_b
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN s sa ON sa.product_id = x.product_id JOIN s sb ON sb.product_id = y.product_id
+GROUP BY x.product_id, y.product_id HAVING count(*) >= 5
+"""

@@ -63,3 +63,30 @@ def product_sales_by_id(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum(weighted(AMOUNT)).alias("sales"))
     )
+
+
+# Reference SQL (DuckDB dialect) used by the tests to check the reports
+# independently of their DataFrame plans. The raw tables are views under
+# their own names.
+
+def line_amount_sql(a: str = "") -> str:
+    """The line amount in DuckDB SQL for columns of alias ``a``."""
+    return (
+        f"(100 * CAST(CAST(CAST(CAST({a}unit_price * {a}quantity AS FLOAT) "
+        f"* (CAST(1 AS FLOAT) - {a}discount) AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT) AS DECIMAL(19,4)))"
+    )
+
+
+def key_sql(c: str) -> str:
+    """Comparison key of a text value in DuckDB SQL."""
+    return f"upper(rtrim({c}, ' '))"
+
+
+SUBTOTALS_CTE_SQL = (
+    "sub AS (SELECT order_id, CAST(sum(" + line_amount_sql() + ") AS DECIMAL(19,4)) AS subtotal "
+    "FROM order_details GROUP BY order_id)"
+)
+
+
+def year_range_sql(c: str, year: int) -> str:
+    return f"{c} BETWEEN TIMESTAMP '{year:04d}-01-01 00:00:00' AND TIMESTAMP '{year:04d}-12-31 00:00:00'"

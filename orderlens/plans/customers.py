@@ -12,7 +12,7 @@ from orderlens.functions.money import MONEY
 from orderlens.functions.text import cut, text_key
 from orderlens.operators.ranking import global_rank
 from orderlens.operators.sequence import with_previous
-from orderlens.plans.common import header_copies, order_subtotals_frame
+from orderlens.plans.common import SUBTOTALS_CTE_SQL, header_copies, key_sql, order_subtotals_frame, year_range_sql
 
 
 def customer_and_suppliers_by_city(db) -> DataFrame:
@@ -185,3 +185,74 @@ def customers_by_demographic(db) -> DataFrame:
     return types.join(links, "customer_type_id", "left").select(
         "customer_type_id", "customer_desc", F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+
+CUSTOMER_AND_SUPPLIERS_BY_CITY_SQL = f"""
+SELECT min(city) AS city, min(company_name) AS company_name, min(contact_name) AS contact_name, relationship
+FROM (SELECT city, company_name, contact_name, 'Customers' AS relationship FROM customers
+      UNION ALL
+      SELECT city, company_name, contact_name, 'Suppliers' AS relationship FROM suppliers)
+GROUP BY {key_sql('city')}, {key_sql('company_name')}, {key_sql('contact_name')}, relationship
+"""
+
+QUARTERLY_ORDERS_SQL = f"""
+SELECT min(c.customer_id), min(c.company_name), min(c.city), min(c.country)
+FROM order_headers o LEFT JOIN customers c ON {key_sql('c.customer_id')} = {key_sql('o.customer_id')}
+WHERE {year_range_sql('o.order_date', 1997)}
+GROUP BY {key_sql('c.customer_id')}, {key_sql('c.company_name')}, {key_sql('c.city')}, {key_sql('c.country')}
+"""
+
+CUST_ORDER_HIST_SQL = f"""
+SELECT min(p.product_name) AS product_name, CAST(sum(d.quantity) AS BIGINT) AS total
+FROM order_headers o JOIN order_details d ON d.order_id = o.order_id JOIN products p ON p.product_id = d.product_id
+WHERE {key_sql('o.customer_id')} = 'AAGKF'
+GROUP BY {key_sql('p.product_name')}
+"""
+
+CUSTOMER_ORDER_HISTORY_ALL_SQL = f"""
+SELECT {key_sql('o.customer_id')} AS customer_id, min(p.product_name) AS product_name,
+       CAST(sum(d.quantity) AS BIGINT) AS total
+FROM order_headers o JOIN order_details d ON d.order_id = o.order_id JOIN products p ON p.product_id = d.product_id
+WHERE o.customer_id IS NOT NULL
+GROUP BY {key_sql('o.customer_id')}, {key_sql('p.product_name')}
+"""
+
+CUSTOMER_FIRST_LAST_ORDERS_SQL = f"""
+SELECT {key_sql('customer_id')} AS customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+       count(DISTINCT order_id) AS orders
+FROM order_headers WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+DAYS_BETWEEN_ORDERS_SQL = f"""
+WITH o AS (SELECT DISTINCT {key_sql('customer_id')} AS customer_id, order_id, order_date
+           FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT customer_id, order_id, order_date,
+       lag(order_id) OVER w AS prev_order_id,
+       (epoch_us(order_date) - epoch_us(lag(order_date) OVER w)) / 86400000000.0 AS days_since_prev
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
+"""
+
+CUSTOMER_REVENUE_RANKING_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL},
+j AS (SELECT {key_sql('c.customer_id')} AS customer_id, c.company_name, o.order_id, s.subtotal
+      FROM order_headers o JOIN sub s ON s.order_id = o.order_id
+      JOIN customers c ON {key_sql('c.customer_id')} = {key_sql('o.customer_id')}
+      WHERE o.shipped_date IS NOT NULL),
+g AS (SELECT customer_id, min(company_name) AS company_name, count(DISTINCT order_id) AS orders,
+             CAST(sum(subtotal) AS DECIMAL(19,4)) AS revenue FROM j GROUP BY customer_id)
+SELECT customer_id, company_name, orders, revenue,
+       CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rank FROM g
+"""
+
+CUSTOMERS_BY_DEMOGRAPHIC_SQL = f"""
+WITH t AS (SELECT {key_sql('customer_type_id')} AS customer_type_id, min(customer_desc) AS customer_desc
+           FROM customer_demographics WHERE customer_type_id IS NOT NULL GROUP BY 1),
+l AS (SELECT {key_sql('x.customer_type_id')} AS customer_type_id, count(DISTINCT {key_sql('x.customer_id')}) AS n
+      FROM customer_customer_demo x
+      WHERE {key_sql('x.customer_id')} IN (SELECT {key_sql('customer_id')} FROM customers WHERE customer_id IS NOT NULL)
+      GROUP BY 1)
+SELECT t.customer_type_id, t.customer_desc, CAST(coalesce(l.n, 0) AS BIGINT) AS customers
+FROM t LEFT JOIN l ON l.customer_type_id = t.customer_type_id
+"""

@@ -17,7 +17,7 @@ from orderlens.functions.money import (
     round_price,
 )
 from orderlens.functions.text import cut, text_key
-from orderlens.plans.common import order_subtotals_frame
+from orderlens.plans.common import SUBTOTALS_CTE_SQL, key_sql, line_amount_sql, order_subtotals_frame
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "employee_id", "order_date", "required_date", "shipped_date",
@@ -158,3 +158,66 @@ def order_receipts_all(db) -> DataFrame:
     """Receipt lines of every order at once, the bulk form of ``cust_orders_detail``."""
     products = db.products.select("product_id", "product_name").filter(F.col("product_id").isNotNull())
     return db.order_details.join(products, "product_id").select("order_id", *_receipt_columns())
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+
+ORDER_SUBTOTALS_SQL = f"""
+SELECT order_id, CAST(sum({line_amount_sql()}) AS DECIMAL(19,4)) AS subtotal
+FROM order_details GROUP BY order_id
+"""
+
+ORDER_DETAILS_EXTENDED_SQL = f"""
+SELECT d.order_id, d.product_id, p.product_name, d.unit_price, d.quantity, d.discount,
+       {line_amount_sql('d.')} AS extended_price
+FROM order_details d JOIN products p ON p.product_id = d.product_id
+"""
+
+ORDERS_QRY_SQL = f"""
+SELECT o.order_id, o.customer_id, o.employee_id, o.order_date, o.required_date, o.shipped_date, o.ship_via,
+       o.freight, o.ship_name, o.ship_address, o.ship_city, o.ship_region, o.ship_postal_code, o.ship_country,
+       c.company_name, c.address, c.city, c.region, c.postal_code, c.country
+FROM order_headers o JOIN customers c ON {key_sql('o.customer_id')} = {key_sql('c.customer_id')}
+"""
+
+INVOICES_SQL = f"""
+SELECT o.ship_name, o.ship_address, o.ship_city, o.ship_region, o.ship_postal_code, o.ship_country,
+       o.customer_id, c.company_name AS customer_name, c.address, c.city, c.region, c.postal_code, c.country,
+       e.first_name || ' ' || e.last_name AS salesperson,
+       o.order_id, o.order_date, o.required_date, o.shipped_date, s.company_name AS shipper_name,
+       d.product_id, p.product_name, d.unit_price, d.quantity, d.discount,
+       {line_amount_sql('d.')} AS extended_price, o.freight
+FROM order_details d
+JOIN order_headers o ON o.order_id = d.order_id
+JOIN customers c ON {key_sql('o.customer_id')} = {key_sql('c.customer_id')}
+JOIN employees e ON e.employee_id = o.employee_id
+JOIN shippers s ON s.shipper_id = o.ship_via
+JOIN products p ON p.product_id = d.product_id
+"""
+
+INVOICE_TOTALS_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT o.order_id, s.subtotal, o.freight, CAST(s.subtotal + o.freight AS DECIMAL(19,4)) AS total
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id
+"""
+
+CUST_ORDERS_ORDERS_SQL = f"""
+SELECT order_id, order_date, required_date, shipped_date FROM order_headers
+WHERE {key_sql('customer_id')} = 'AAGKF' ORDER BY order_id
+"""
+
+_RECEIPT_COLUMNS_SQL = """p.product_name, CAST(round(d.unit_price, 2) AS DECIMAL(19,4)) AS unit_price,
+       CAST(d.quantity AS INTEGER) AS quantity,
+       CAST(trunc(CAST(d.discount * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) AS discount,
+       CAST(round(CAST(CAST(CAST(CAST(d.quantity AS FLOAT) * (CAST(1 AS FLOAT) - d.discount) AS FLOAT)
+            * CAST(d.unit_price AS FLOAT) AS FLOAT) AS DECIMAL(19,4)), 2) AS DECIMAL(19,4)) AS extended_price"""
+
+CUST_ORDERS_DETAIL_SQL = f"""
+SELECT {_RECEIPT_COLUMNS_SQL}
+FROM order_details d JOIN products p ON p.product_id = d.product_id WHERE d.order_id = 1
+"""
+
+ORDER_RECEIPTS_ALL_SQL = f"""
+SELECT d.order_id, {_RECEIPT_COLUMNS_SQL}
+FROM order_details d JOIN products p ON p.product_id = d.product_id
+"""

@@ -133,3 +133,58 @@ def line_price_audit(db) -> DataFrame:
         F.sum(F.when(F.col("unit_price") > F.col("list_price"), F.col("n")).otherwise(0)).cast("bigint").alias("above"),
         (F.sum(F.when(ratio_ok, ratio)) / F.sum(F.when(ratio_ok, F.col("n")))).alias("avg_ratio"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+
+CURRENT_PRODUCT_LIST_SQL = """
+SELECT product_id, product_name FROM products WHERE discontinued = false
+"""
+
+ALPHABETICAL_LIST_OF_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_name, p.supplier_id, p.category_id, p.quantity_per_unit, p.unit_price,
+       p.units_in_stock, p.units_on_order, p.reorder_level, p.discontinued, c.category_name
+FROM products p JOIN categories c ON c.category_id = p.category_id WHERE p.discontinued = false
+"""
+
+PRODUCTS_BY_CATEGORY_SQL = """
+SELECT c.category_name, p.product_name, p.quantity_per_unit, p.units_in_stock, p.discontinued
+FROM products p JOIN categories c ON c.category_id = p.category_id WHERE p.discontinued = false
+"""
+
+PRODUCTS_ABOVE_AVERAGE_PRICE_SQL = """
+SELECT product_name, unit_price FROM products
+WHERE unit_price * (SELECT count(unit_price) FROM products) > (SELECT sum(unit_price) FROM products)
+"""
+
+TEN_MOST_EXPENSIVE_PRODUCTS_SQL = """
+SELECT product_name AS ten_most_expensive_products, unit_price FROM products
+WHERE unit_price IS NOT NULL
+ORDER BY unit_price DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST LIMIT 10
+"""
+
+PRODUCTS_TO_REORDER_SQL = """
+SELECT p.product_id, p.product_name, p.units_in_stock, p.units_on_order, p.reorder_level,
+       s.company_name AS supplier_name
+FROM products p LEFT JOIN suppliers s ON s.supplier_id = p.supplier_id
+WHERE p.discontinued = false AND p.reorder_level > 0
+  AND coalesce(p.units_in_stock, 0) + coalesce(p.units_on_order, 0) <= p.reorder_level
+"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = """
+SELECT upper(rtrim(product_name, ' ')) AS name_key, count(DISTINCT product_id) AS products,
+       list_sort(list(DISTINCT product_id)) AS product_ids, list_sort(list(DISTINCT product_name)) AS spellings
+FROM products WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT product_id) >= 2
+"""
+
+LINE_PRICE_AUDIT_SQL = """
+SELECT d.product_id,
+       count(*) FILTER (WHERE d.unit_price < p.unit_price) AS below,
+       count(*) FILTER (WHERE d.unit_price = p.unit_price) AS at,
+       count(*) FILTER (WHERE d.unit_price > p.unit_price) AS above,
+       avg(CAST(d.unit_price AS DOUBLE) / CAST(p.unit_price AS DOUBLE)) FILTER (WHERE p.unit_price > 0) AS avg_ratio
+FROM order_details d JOIN products p ON p.product_id = d.product_id
+WHERE d.unit_price IS NOT NULL AND p.unit_price IS NOT NULL
+GROUP BY d.product_id
+"""

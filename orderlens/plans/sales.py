@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import days_between, guard_year, in_range, in_year, ts
 from orderlens.functions.money import MONEY
 from orderlens.functions.text import cut, text_key
-from orderlens.plans.common import AMOUNT, header_copies, order_subtotals_frame, priced_lines, weighted
+from orderlens.plans.common import (
+    AMOUNT,
+    SUBTOTALS_CTE_SQL,
+    header_copies,
+    key_sql,
+    line_amount_sql,
+    order_subtotals_frame,
+    priced_lines,
+    weighted,
+    year_range_sql,
+)
 
 DEFAULT_BEGIN = dt.datetime(1997, 1, 1)
 DEFAULT_END = dt.datetime(1997, 12, 31)
@@ -471,6 +481,195 @@ def freight_by_shipper_year(db) -> DataFrame:
     )
 
 
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+
+_LA = line_amount_sql("d.")
+_LINES_JOIN_SQL = """order_details d JOIN order_headers o ON o.order_id = d.order_id
+JOIN products p ON p.product_id = d.product_id JOIN categories c ON c.category_id = p.category_id"""
+
+PRODUCT_SALES_FOR_YEAR_SQL = f"""
+SELECT min(c.category_name) AS category_name, min(p.product_name) AS product_name,
+       CAST(sum({_LA}) AS DECIMAL(19,4)) AS product_sales
+FROM {_LINES_JOIN_SQL}
+WHERE {year_range_sql('o.shipped_date', 1997)}
+GROUP BY {key_sql('c.category_name')}, {key_sql('p.product_name')}
+"""
+
+CATEGORY_SALES_FOR_YEAR_SQL = f"""
+SELECT min(c.category_name) AS category_name, CAST(sum({_LA}) AS DECIMAL(19,4)) AS category_sales
+FROM {_LINES_JOIN_SQL}
+WHERE {year_range_sql('o.shipped_date', 1997)}
+GROUP BY {key_sql('c.category_name')}
+"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT c.category_id, min(c.category_name) AS category_name, min(p.product_name) AS product_name,
+       CAST(sum({_LA}) AS DECIMAL(19,4)) AS product_sales
+FROM {_LINES_JOIN_SQL}
+WHERE {year_range_sql('o.order_date', 1997)}
+GROUP BY c.category_id, {key_sql('c.category_name')}, {key_sql('p.product_name')}
+"""
+
+CATEGORY_SALES_ALL_YEARS_SQL = f"""
+SELECT y.year, c.category_id, min(c.category_name) AS category_name, min(p.product_name) AS product_name,
+       CAST(sum({_LA}) AS DECIMAL(19,4)) AS product_sales
+FROM {_LINES_JOIN_SQL}
+JOIN (VALUES (1996), (1997), (1998)) y(year)
+  ON o.order_date BETWEEN make_timestamp(y.year, 1, 1, 0, 0, 0) AND make_timestamp(y.year, 12, 31, 0, 0, 0)
+GROUP BY y.year, c.category_id, {key_sql('c.category_name')}, {key_sql('p.product_name')}
+"""
+
+CATEGORY_PRODUCT_SALES_SQL = f"""
+SELECT min(p.product_name) AS product_name, CAST(sum({_LA}) AS DECIMAL(19,4)) AS product_sales
+FROM {_LINES_JOIN_SQL}
+WHERE {year_range_sql('o.order_date', 1998)} AND {key_sql('c.category_name')} = 'HOT DRINKS'
+GROUP BY {key_sql('p.product_name')}
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH s AS ({CATEGORY_SALES_ALL_YEARS_SQL}),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year, category_id ORDER BY product_sales DESC NULLS LAST) AS INTEGER)
+                AS rank FROM s)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+SALES_TOTALS_BY_AMOUNT_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT s.subtotal AS sale_amount, o.order_id, c.company_name, o.shipped_date
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id
+JOIN customers c ON {key_sql('c.customer_id')} = {key_sql('o.customer_id')}
+WHERE {year_range_sql('o.shipped_date', 1997)} AND s.subtotal > 2500
+"""
+
+SUMMARY_OF_SALES_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT o.shipped_date, o.order_id, s.subtotal
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id WHERE o.shipped_date IS NOT NULL
+"""
+
+EMPLOYEE_SALES_BY_COUNTRY_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT e.country, e.last_name, e.first_name, o.shipped_date, o.order_id, s.subtotal AS sale_amount
+FROM order_headers o JOIN employees e ON e.employee_id = o.employee_id JOIN sub s ON s.order_id = o.order_id
+WHERE {year_range_sql('o.shipped_date', 1997)}
+"""
+
+SALES_BY_YEAR_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT o.shipped_date, o.order_id, s.subtotal, lpad(CAST(year(o.shipped_date) AS VARCHAR), 4, '0') AS year
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id
+WHERE {year_range_sql('o.shipped_date', 1997)}
+"""
+
+EMPLOYEE_SALES_TOTALS_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT o.employee_id, CAST(year(o.shipped_date) AS INTEGER) AS year, min(e.country) AS country,
+       min(e.last_name) AS last_name, min(e.first_name) AS first_name, count(*) AS orders,
+       CAST(sum(s.subtotal) AS DECIMAL(19,4)) AS sales
+FROM order_headers o JOIN employees e ON e.employee_id = o.employee_id JOIN sub s ON s.order_id = o.order_id
+WHERE o.shipped_date IS NOT NULL
+GROUP BY o.employee_id, year(o.shipped_date)
+"""
+
+YEARLY_SALES_TOTALS_SQL = f"""
+WITH x AS ({SUMMARY_OF_SALES_SQL})
+SELECT CAST(year(shipped_date) AS INTEGER) AS year, count(*) AS orders, CAST(sum(subtotal) AS DECIMAL(19,4)) AS sales
+FROM x GROUP BY 1
+"""
+
+QUARTERLY_SALES_TOTALS_SQL = f"""
+WITH x AS ({SUMMARY_OF_SALES_SQL})
+SELECT CAST(year(shipped_date) AS INTEGER) AS year, CAST(quarter(shipped_date) AS INTEGER) AS quarter,
+       count(*) AS orders, CAST(sum(subtotal) AS DECIMAL(19,4)) AS sales
+FROM x GROUP BY 1, 2
+"""
+
+RUNNING_DAILY_SALES_SQL = f"""
+WITH x AS ({SUMMARY_OF_SALES_SQL}),
+d AS (SELECT CAST(shipped_date AS DATE) AS ship_day, CAST(sum(subtotal) AS DECIMAL(19,4)) AS day_sales FROM x GROUP BY 1)
+SELECT ship_day, day_sales, CAST(sum(day_sales) OVER (ORDER BY ship_day) AS DECIMAL(29,4)) AS running_sales FROM d
+"""
+
+SALES_BY_SHIP_COUNTRY_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL}
+SELECT min(o.ship_country) AS ship_country, CAST(year(o.shipped_date) AS INTEGER) AS year, count(*) AS orders,
+       CAST(sum(s.subtotal) AS DECIMAL(19,4)) AS sales
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id WHERE o.shipped_date IS NOT NULL
+GROUP BY {key_sql('o.ship_country')}, year(o.shipped_date)
+"""
+
+SALES_ROLLUP_SQL = f"""
+SELECT CAST(CASE grouping({key_sql('c.category_name')}, {key_sql('o.ship_country')}, year(o.shipped_date))
+            WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       CASE WHEN grouping({key_sql('c.category_name')}) = 0 THEN min(c.category_name) END AS category_name,
+       CASE WHEN grouping({key_sql('o.ship_country')}) = 0 THEN min(o.ship_country) END AS ship_country,
+       CAST(year(o.shipped_date) AS INTEGER) AS year,
+       CAST(sum({_LA}) AS DECIMAL(19,4)) AS sales
+FROM {_LINES_JOIN_SQL}
+WHERE o.shipped_date IS NOT NULL
+GROUP BY ROLLUP ({key_sql('c.category_name')}, {key_sql('o.ship_country')}, year(o.shipped_date))
+"""
+
+CATEGORY_SALES_YEAR_OVER_YEAR_SQL = f"""
+WITH per AS (
+  SELECT y.year AS ship_year, {key_sql('c.category_name')} AS ck, min(c.category_name) AS category_name,
+         CAST(sum({_LA}) AS DECIMAL(19,4)) AS sales
+  FROM {_LINES_JOIN_SQL}
+  JOIN (VALUES (1996), (1997), (1998)) y(year)
+    ON o.shipped_date BETWEEN make_timestamp(y.year, 1, 1, 0, 0, 0) AND make_timestamp(y.year, 12, 31, 0, 0, 0)
+  GROUP BY y.year, {key_sql('c.category_name')}),
+k AS (SELECT ship_year AS year, ck FROM per WHERE ship_year IN (1997, 1998)
+      UNION SELECT ship_year + 1, ck FROM per WHERE ship_year + 1 IN (1997, 1998))
+SELECT CAST(k.year AS INTEGER) AS year, least(cur.category_name, pri.category_name) AS category_name,
+       CAST(coalesce(cur.sales, 0) AS DECIMAL(19,4)) AS sales,
+       CAST(coalesce(pri.sales, 0) AS DECIMAL(19,4)) AS prior_sales,
+       CASE WHEN coalesce(pri.sales, 0) <> 0
+            THEN CAST(coalesce(cur.sales, 0) - pri.sales AS DOUBLE) / CAST(pri.sales AS DOUBLE) END AS change
+FROM k LEFT JOIN per cur ON cur.ship_year = k.year AND cur.ck = k.ck
+LEFT JOIN per pri ON pri.ship_year = k.year - 1 AND pri.ck = k.ck
+"""
+
+SUPPLIER_SALES_SQL = f"""
+SELECT su.supplier_id, CAST(year(o.shipped_date) AS INTEGER) AS year, min(su.company_name) AS supplier_name,
+       count(*) AS lines, CAST(sum({_LA}) AS DECIMAL(19,4)) AS sales
+FROM order_details d JOIN order_headers o ON o.order_id = d.order_id
+JOIN products p ON p.product_id = d.product_id JOIN suppliers su ON su.supplier_id = p.supplier_id
+WHERE o.shipped_date IS NOT NULL
+GROUP BY su.supplier_id, year(o.shipped_date)
+"""
+
+UNSHIPPED_BACKLOG_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL},
+g AS (SELECT order_id, min(order_date) AS order_date, min(required_date) AS required_date
+      FROM order_headers GROUP BY order_id HAVING count(shipped_date) = 0)
+SELECT g.order_id, g.order_date, g.required_date,
+       (epoch_us(TIMESTAMP '1999-01-01 00:00:00') - epoch_us(g.required_date)) / 86400000000.0 AS days_overdue,
+       s.subtotal
+FROM g LEFT JOIN sub s ON s.order_id = g.order_id
+WHERE g.order_date IS NOT NULL AND g.order_date <= TIMESTAMP '1999-01-01 00:00:00'
+"""
+
+LATE_SHIPMENTS_BY_SHIPPER_SQL = """
+SELECT s.shipper_id, CAST(year(o.shipped_date) AS INTEGER) AS year, min(s.company_name) AS shipper_name,
+       count(DISTINCT o.order_id) AS shipped,
+       count(DISTINCT CASE WHEN o.required_date IS NOT NULL AND o.shipped_date > o.required_date THEN o.order_id END)
+           AS late,
+       CAST(count(DISTINCT CASE WHEN o.required_date IS NOT NULL AND o.shipped_date > o.required_date
+                                THEN o.order_id END) AS DOUBLE) / count(DISTINCT o.order_id) AS late_share
+FROM order_headers o JOIN shippers s ON s.shipper_id = o.ship_via
+WHERE o.shipped_date IS NOT NULL
+GROUP BY s.shipper_id, year(o.shipped_date)
+"""
+
+FREIGHT_BY_SHIPPER_YEAR_SQL = """
+SELECT ship_via, CAST(year(order_date) AS INTEGER) AS year, count(*) AS orders, count(freight) AS freight_rows,
+       CAST(sum(freight) AS DECIMAL(19,4)) AS total_freight,
+       CASE WHEN count(freight) > 0 THEN CAST(sum(freight) AS DOUBLE) / count(freight) END AS avg_freight
+FROM order_headers WHERE ship_via IS NOT NULL AND order_date IS NOT NULL
+GROUP BY ship_via, year(order_date)
+"""
+
 __all__ = [
     "category_product_sales",
     "category_sales_all_years",

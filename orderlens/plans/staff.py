@@ -39,3 +39,30 @@ def territory_coverage(db) -> DataFrame:
 
 
 __all__ = ["management_chain", "management_span", "territory_coverage"]
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+
+TERRITORY_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT region_id, upper(rtrim(territory_id, ' ')) AS tk FROM territories
+           WHERE territory_id IS NOT NULL),
+l AS (SELECT DISTINCT et.employee_id, upper(rtrim(et.territory_id, ' ')) AS tk FROM employee_territories et
+      WHERE et.employee_id IN (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL))
+SELECT t.region_id, count(DISTINCT t.tk) AS territories, count(DISTINCT l.tk) AS covered,
+       count(DISTINCT l.employee_id) AS employees
+FROM t LEFT JOIN l ON l.tk = t.tk GROUP BY t.region_id
+"""
+
+MANAGEMENT_SPAN_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT employee_id, reports_to FROM employees WHERE employee_id IS NOT NULL),
+up(start_id, mgr) AS (
+    SELECT employee_id, reports_to FROM e WHERE reports_to IS NOT NULL
+    UNION
+    SELECT up.start_id, e.reports_to FROM up JOIN e ON e.employee_id = up.mgr WHERE e.reports_to IS NOT NULL),
+ids AS (SELECT DISTINCT employee_id FROM e)
+SELECT ids.employee_id,
+       (SELECT count(DISTINCT x.employee_id) FROM e x WHERE x.reports_to = ids.employee_id) AS direct,
+       (SELECT count(DISTINCT u.start_id) FROM up u WHERE u.mgr = ids.employee_id AND u.start_id <> ids.employee_id)
+           AS total
+FROM ids
+"""

@@ -51,3 +51,25 @@ def conform_order_details(df: DataFrame) -> DataFrame:
 
 def conform_customers(df: DataFrame) -> DataFrame:
     return conform_table(df, "customers")
+
+
+# Reference SQL (DuckDB) for the typed reads above, used by the tests.
+
+CONFORM_ORDER_HEADERS_SQL = """
+SELECT order_id, upper(rtrim(customer_id, ' ')) AS customer_id, employee_id, order_date, required_date,
+       shipped_date, ship_via, freight, ship_name, ship_address, ship_city, ship_region, ship_postal_code,
+       ship_country
+FROM order_headers
+"""
+
+CONFORM_ORDER_DETAILS_SQL = """
+SELECT order_id, product_id, unit_price,
+       CASE WHEN quantity BETWEEN -32768 AND 32767 THEN CAST(quantity AS SMALLINT) END AS quantity, discount
+FROM order_details
+"""
+
+CONFORM_CUSTOMERS_SQL = """
+SELECT upper(rtrim(customer_id, ' ')) AS customer_id, company_name, contact_name, contact_title, address, city,
+       region, postal_code, country, phone, fax
+FROM customers
+"""
