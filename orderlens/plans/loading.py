@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,10 +161,13 @@ def _store(spark: SparkSession, checked: DataFrame, name: str, target: str, resu
     spec = SPECS[name]
     acc_path, rej_path = store.stored_path(target, name), store.quarantine_path(target, name)
     if not (resume and store.is_complete(spark, acc_path) and store.is_complete(spark, rej_path)):
-        checked = checked.checkpoint(eager=True)
+        # Both outputs filter the same checked rows; the checks are deterministic,
+        # so a lost cached partition is simply recomputed.
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         accepted = conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True)
         store.write_table(rejected_view(checked, name), rej_path)
         store.write_table(accepted, acc_path)
+        checked.unpersist()
     return TableLoad(name, store.read_table(spark, acc_path), store.read_table(spark, rej_path))
 
 
@@ -176,7 +180,7 @@ def load_table(db, name: str, target: str, parents: dict[str, DataFrame] | None
     if name == "employees":
         return _load_employees(spark, raw, target, resume)
     checked = check_batch(raw, name, parents)
-    if spec.identity:
+    if spec.identity and not raw.filter(F.col(spec.key[0]).isNull()).isEmpty():
         # New rows (no id) get ids after the largest present id; their rejected
         # rows keep the null id, their stored rows the new one.
         id_col = spec.key[0]
