@@ -51,7 +51,7 @@ def apply_line_defaults(spark: SparkSession, path: str, batch: DataFrame | None
 
 
 def assign_product_ids(spark: SparkSession, path: str) -> DataFrame:
-    store.run_folder(spark, "ids")
+    store.checkpoint_base(spark)
     return identity.assign_product_ids(_db(spark, path))
 
 
@@ -78,12 +78,12 @@ def check_manager_references(spark: SparkSession, path: str) -> DataFrame:
 
 
 def management_chain(spark: SparkSession, path: str) -> DataFrame:
-    store.run_folder(spark, "chain")
+    store.checkpoint_base(spark)
     return staff.management_chain(_db(spark, path))
 
 
 def management_span(spark: SparkSession, path: str) -> DataFrame:
-    store.run_folder(spark, "span")
+    store.checkpoint_base(spark)
     return staff.management_span(_db(spark, path))
 
 
@@ -339,7 +339,7 @@ def duplicate_product_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_revenue_ranking(spark: SparkSession, path: str) -> DataFrame:
-    store.run_folder(spark, "rank")
+    store.checkpoint_base(spark)
     return customers.customer_revenue_ranking(_db(spark, path))
 
 

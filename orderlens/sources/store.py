@@ -74,12 +74,19 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(f"{path.rstrip('/')}/batch=*")
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the session's ``spark.checkpoint.dir`` for one run."""
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), made the
+    context's checkpoint directory so ``DataFrame.checkpoint`` writes there."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the session's ``spark.checkpoint.dir`` for one run."""
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/orderlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
