@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import MONEY
 from orderlens.functions.text import text_key
 from orderlens.operators.hierarchy import management_chain, management_span
+from orderlens.plans.common import SUBTOTALS_CTE_SQL, order_subtotals_frame
 
 
 def territory_coverage(db) -> DataFrame:
@@ -38,7 +40,46 @@ def territory_coverage(db) -> DataFrame:
     )
 
 
-__all__ = ["management_chain", "management_span", "territory_coverage"]
+def sales_by_region(db) -> DataFrame:
+    """Shipped order sales per sales region and ship year, through the territories
+    the order's employee covers.
+
+    An employee covering territories in several regions counts toward each of
+    them, so region totals may add up to more than all sales. Orders are
+    summed per (employee, year) first; the employee-to-region bridge (one row
+    per employee and region) is joined to that small result.
+    """
+    sub = order_subtotals_frame(db.order_details)
+    per_employee = (
+        db.order_headers.filter(F.col("shipped_date").isNotNull() & F.col("employee_id").isNotNull())
+        .select("order_id", "employee_id", F.year("shipped_date").cast("int").alias("year"))
+        .join(sub, "order_id")
+        .groupBy("employee_id", "year")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("subtotal").alias("sales"))
+    )
+    known = db.employees.select("employee_id").filter(F.col("employee_id").isNotNull()).distinct()
+    regions = db.territories.filter(F.col("territory_id").isNotNull()).select(
+        text_key("territory_id").alias("_tkey"), "region_id"
+    ).distinct()
+    bridge = (
+        db.employee_territories.select("employee_id", text_key("territory_id").alias("_tkey"))
+        .join(known, "employee_id", "left_semi")
+        .join(regions, "_tkey")
+        .select("employee_id", "region_id")
+        .distinct()
+    )
+    return (
+        per_employee.join(bridge, "employee_id")
+        .groupBy("region_id", "year")
+        .agg(
+            F.countDistinct("employee_id").alias("employees"),
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.sum("sales").cast(MONEY).alias("sales"),
+        )
+    )
+
+
+__all__ = ["management_chain", "management_span", "sales_by_region", "territory_coverage"]
 
 
 # Reference SQL (DuckDB) for the reports above, used by the tests.
@@ -66,3 +107,16 @@ SELECT ids.employee_id,
            AS total
 FROM ids
 """
+
+SALES_BY_REGION_SQL = f"""
+WITH {SUBTOTALS_CTE_SQL},
+b AS (SELECT DISTINCT et.employee_id, t.region_id
+      FROM employee_territories et
+      JOIN territories t ON upper(rtrim(t.territory_id, ' ')) = upper(rtrim(et.territory_id, ' '))
+      WHERE et.employee_id IN (SELECT employee_id FROM employees WHERE employee_id IS NOT NULL))
+SELECT b.region_id, CAST(year(o.shipped_date) AS INTEGER) AS year, count(DISTINCT o.employee_id) AS employees,
+       count(*) AS orders, CAST(sum(s.subtotal) AS DECIMAL(19,4)) AS sales
+FROM order_headers o JOIN sub s ON s.order_id = o.order_id JOIN b ON b.employee_id = o.employee_id
+WHERE o.shipped_date IS NOT NULL
+GROUP BY b.region_id, year(o.shipped_date)
+"""
