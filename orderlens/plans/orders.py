@@ -63,16 +63,20 @@ def orders_qry(db) -> DataFrame:
     )
 
 
-def invoices(db, lines: DataFrame | None = None) -> DataFrame:
-    """One invoice line per order line with ship-to data, customer, salesperson,
-    shipper, product and line amount; freight repeats on every line.
+INVOICE_COLUMNS = [
+    "ship_name", "ship_address", "ship_city", "ship_region", "ship_postal_code", "ship_country",
+    "customer_id", "customer_name", "address", "city", "region", "postal_code", "country",
+    "salesperson", "order_id", "order_date", "required_date", "shipped_date", "shipper_name",
+    "product_id", "product_name", "unit_price", "quantity", "discount", "extended_price", "freight",
+]
+
 
-    The header-level joins (customer, employee, shipper) run first, on the
-    smaller header table; the lines then join the result once by order id and
-    the product by product id. ``lines`` may replace the stored lines, e.g. by
-    a stream.
+def invoice_headers(db) -> DataFrame:
+    """Order headers with their customer, salesperson and shipper (inner joins).
+
+    A null or unknown customer, employee or shipper drops the order. These
+    joins run on the header table, which is smaller than the lines.
     """
-    lines = db.order_details if lines is None else lines
     h = db.order_headers.withColumn("_ckey", text_key("customer_id"))
     c = db.customers.select(
         text_key("customer_id").alias("_ckey"),
@@ -86,7 +90,7 @@ def invoices(db, lines: DataFrame | None = None) -> DataFrame:
     s = db.shippers.select(F.col("shipper_id").alias("ship_via"), F.col("company_name").alias("shipper_name")).filter(
         F.col("ship_via").isNotNull()
     )
-    headers = (
+    return (
         h.join(c, "_ckey")
         .join(e, "employee_id")
         .join(s, "ship_via")
@@ -96,21 +100,29 @@ def invoices(db, lines: DataFrame | None = None) -> DataFrame:
             "country", "salesperson", "order_date", "required_date", "shipped_date", "shipper_name", "freight",
         )
     )
-    p = db.products.select("product_id", "product_name").filter(F.col("product_id").isNotNull())
+
+
+def invoice_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines joined once by order id to ``invoice_headers`` and by product id to products."""
+    p = products.select("product_id", "product_name").filter(F.col("product_id").isNotNull())
     return (
         lines.join(headers, "order_id")
         .join(p, "product_id")
-        .select(
-            "ship_name", "ship_address", "ship_city", "ship_region", "ship_postal_code", "ship_country",
-            "customer_id", "customer_name", "address", "city", "region", "postal_code", "country",
-            "salesperson", "order_id", "order_date", "required_date", "shipped_date", "shipper_name",
-            "product_id", "product_name", "unit_price", "quantity", "discount",
-            line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias("extended_price"),
-            "freight",
-        )
+        .withColumn("extended_price", line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")))
+        .select(*INVOICE_COLUMNS)
     )
 
 
+def invoices(db, lines: DataFrame | None = None) -> DataFrame:
+    """One invoice line per order line with ship-to data, customer, salesperson,
+    shipper, product and line amount; freight repeats on every line.
+
+    ``lines`` may replace the stored lines (e.g. by a stream).
+    """
+    lines = db.order_details if lines is None else lines
+    return invoice_lines(lines, invoice_headers(db), db.products)
+
+
 def invoice_totals(db) -> DataFrame:
     """Amount due per order header row with lines: subtotal plus freight."""
     sub = order_subtotals(db)

@@ -15,6 +15,7 @@ how rows were split into batches or in which order they arrived.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.money import MONEY
 from orderlens.plans.common import AMOUNT, header_copies, priced_lines, weighted
 from orderlens.plans.loading import check_batch, rejected_view
-from orderlens.plans.orders import invoices
+from orderlens.plans.orders import invoice_headers, invoice_lines
 from orderlens.sources import store
 from orderlens.sources.conform import conform_table
 from orderlens.sources.schema import SPECS
@@ -75,10 +76,12 @@ def stream_daily_sales(lines: DataFrame, headers: DataFrame, target: str, checkp
     dropped for arriving late.
     """
     partials = f"{target.rstrip('/')}/partials"
+    # Header copies per (order, day) are computed once per stream start and
+    # cached for every micro-batch; a lost partition is recomputed.
     days = header_copies(
         headers.filter(F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("order_day")),
         "order_day",
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = (
@@ -89,7 +92,10 @@ def stream_daily_sales(lines: DataFrame, headers: DataFrame, target: str, checkp
         )
         store.append_batch(part, partials, batch_id)
 
-    return _run(lines.writeStream.foreachBatch(write), checkpoint, once)
+    query = _run(lines.writeStream.foreachBatch(write), checkpoint, once)
+    if once:
+        days.unpersist()
+    return query
 
 
 def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -102,10 +108,19 @@ def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
 # -- invoice lines -----------------------------------------------------------
 
 def stream_invoice_lines(db, lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Invoice lines appended to ``output`` as order lines arrive (stream-static joins
-    to the stored orders, customers, staff, products and shippers)."""
-    out = invoices(db, lines=lines)
-    return _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once)
+    """Invoice lines appended to ``output`` as order lines arrive.
+
+    The header-level joins (customer, salesperson, shipper) are made once when
+    the stream starts and kept cached, so each micro-batch only joins its lines
+    to the enriched headers and to products (stream-static joins). A lost
+    cached partition is recomputed from the stored tables.
+    """
+    headers = invoice_headers(db).persist(StorageLevel.MEMORY_AND_DISK)
+    out = invoice_lines(lines, headers, db.products)
+    query = _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once)
+    if once:
+        headers.unpersist()
+    return query
 
 
 # -- line validation ---------------------------------------------------------
