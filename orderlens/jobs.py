@@ -155,7 +155,7 @@ def dedupe_order_feed(spark: SparkSession, path: str) -> DataFrame:
     return feed.dedupe_order_feed(_db(spark, path))
 
 
-# -- reports (sixteen views, seven procedures) ---------------------------------
+# -- reports: sixteen standard reports and seven parameterised ones ----------
 
 def order_subtotals(spark: SparkSession, path: str) -> DataFrame:
     return orders.order_subtotals(_db(spark, path))

@@ -27,7 +27,7 @@ def current_product_list(db) -> DataFrame:
 def alphabetical_list_of_products(db) -> DataFrame:
     """Products still sold that have a known category, with the category name.
 
-    Not sorted: the name is historical.
+    Not sorted, despite the name.
     """
     categories = db.categories.select("category_id", "category_name").filter(F.col("category_id").isNotNull())
     return _still_sold(db.products).join(categories, "category_id").select(*PRODUCT_COLUMNS, "category_name")

@@ -83,7 +83,7 @@ def test_summaries(db):
     assert a == b == [1, 2, 3, 5]
 
 
-def test_procedures(db):
+def test_parameterised_reports(db):
     hist = customers.cust_order_hist(db, "aaaaa").collect()
     assert [(r.product_name.upper(), r.total) for r in hist] == [("HAMMER", 126)]
     assert [r.order_id for r in orders.cust_orders_orders(db, "AAAAAZ").collect()] == [1, 2]
