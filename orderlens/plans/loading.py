@@ -17,6 +17,7 @@ third of all rows costs no more than any other.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -227,13 +228,28 @@ def _load_employees(spark: SparkSession, raw: DataFrame, target: str, resume: bo
     return _store(spark, with_manager, "employees", target, resume=False)
 
 
-def load_tables(db, target: str, tables=LOAD_ORDER, resume: bool = True) -> dict[str, TableLoad]:
-    """Load ``tables`` (in load order, parents first) into ``target``.
+def load_levels(tables) -> list[list[str]]:
+    """``tables`` grouped by depth in the parent graph, parents' levels first."""
+    depth: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        parents = [p.parent for p in PARENTS.get(name, [])]
+        depth[name] = 1 + max((depth[p] for p in parents), default=-1)
+    levels: dict[int, list[str]] = {}
+    for name in LOAD_ORDER:
+        if name in tables:
+            levels.setdefault(depth[name], []).append(name)
+    return [levels[d] for d in sorted(levels)]
 
-    Children are checked against the stored (accepted) parents. With
-    ``resume``, tables whose stored and quarantine folders are already
-    complete are not loaded again, so a load that stopped partway can simply
-    be run again and ends as one uninterrupted run would.
+
+def load_tables(db, target: str, tables=LOAD_ORDER, resume: bool = True) -> dict[str, TableLoad]:
+    """Load ``tables`` (parents first) into ``target``.
+
+    Children are checked against the stored (accepted) parents. Tables at the
+    same depth of the parent graph do not depend on each other, so their loads
+    are submitted together from driver threads and Spark runs their jobs side
+    by side. With ``resume``, tables whose stored and quarantine folders are
+    already complete are not loaded again, so a load that stopped partway can
+    simply be run again and ends as one uninterrupted run would.
     """
     results: dict[str, TableLoad] = {}
     wanted = set(tables)
@@ -244,11 +260,15 @@ def load_tables(db, target: str, tables=LOAD_ORDER, resume: bool = True) -> dict
             if p.parent not in needed:
                 needed.add(p.parent)
                 frontier.append(p.parent)
-    for name in LOAD_ORDER:
-        if name not in needed:
-            continue
+
+    def one(name: str) -> TableLoad:
         parents = {p.parent: results[p.parent].accepted for p in PARENTS.get(name, []) if p.parent in results}
-        results[name] = load_table(db, name, target, parents, resume=resume)
+        return load_table(db, name, target, parents, resume=resume)
+
+    for level in load_levels(needed):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, load in zip(level, pool.map(one, level)):
+                results[name] = load
     return {n: r for n, r in results.items() if n in wanted}
 
 
