@@ -3,11 +3,15 @@
 import random
 
 import pandas as pd
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.hierarchy import management_chain, management_span
 from orderlens.operators.ranking import global_rank
 from orderlens.operators.sequence import with_previous
+from conftest import data_dir
+from orderlens.sources import open_tables
 from orderlens.sources.schema import SPECS
 from orderlens.sources.tables import Tables
 
@@ -103,3 +107,13 @@ def test_previous_row_across_day_buckets(spark):
     got = {r.id: r.prev_id for r in out}
     assert got[0] is None and got[100] is None
     assert all(got[i] == i - 1 for i in range(1, 12))
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01", "sf0.1"])
+def test_walks_on_staff_tables(spark, folder_name):
+    folder = data_dir(folder_name)
+    links = [(r["employee_id"], r["reports_to"])
+             for r in pq.read_table(f"{folder}/employees.parquet", columns=["employee_id", "reports_to"]).to_pylist()]
+    db = open_tables(spark, folder)
+    assert sorted(tuple(r) for r in management_chain(db).collect()) == brute_chain(links)
+    assert sorted(tuple(r) for r in management_span(db).collect()) == brute_span(links)
