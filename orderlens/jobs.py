@@ -330,6 +330,10 @@ def basket_product_pairs(spark: SparkSession, path: str) -> DataFrame:
     return basket.basket_product_pairs(_db(spark, path))
 
 
+def discount_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return sales.discount_by_category(_db(spark, path))
+
+
 def sales_by_region(spark: SparkSession, path: str) -> DataFrame:
     return staff.sales_by_region(_db(spark, path))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, guard_year, in_range, in_year, ts
-from orderlens.functions.money import MONEY
+from orderlens.functions.money import MONEY, line_amount
 from orderlens.functions.text import cut, text_key
 from orderlens.plans.common import (
     AMOUNT,
@@ -482,6 +482,51 @@ def freight_by_shipper_year(db) -> DataFrame:
 
 
 
+
+def discount_by_category(db) -> DataFrame:
+    """Discount given per category name and ship year: the list value of shipped
+    lines (price x quantity, exact), the amount charged (line amounts), their
+    difference and its share of the list value.
+
+    Lines are summed per (product id, year) first; categories join that small
+    result and names are regrouped ignoring case and trailing blanks.
+    """
+    headers = db.order_headers.filter(F.col("shipped_date").isNotNull()).select(
+        "order_id", F.year("shipped_date").cast("int").alias("year")
+    )
+    copies = header_copies(headers, "year")
+    lines = db.order_details.select(
+        "order_id",
+        "product_id",
+        (F.col("unit_price") * F.col("quantity")).alias("_gross"),
+        line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias(AMOUNT),
+    )
+    per_product = (
+        lines.join(copies, "order_id")
+        .groupBy("year", "product_id")
+        .agg(F.sum(weighted("_gross")).alias("gross"), F.sum(weighted(AMOUNT)).alias("net"))
+    )
+    per_cat = (
+        per_product.join(_products(db), "product_id")
+        .join(_categories(db), "category_id")
+        .groupBy(text_key("category_name").alias("_ck"), "year")
+        .agg(
+            F.min("category_name").alias("category_name"),
+            F.sum("gross").cast(MONEY).alias("list_value"),
+            F.sum("net").cast(MONEY).alias("charged"),
+        )
+    )
+    return per_cat.select(
+        "category_name",
+        "year",
+        "list_value",
+        "charged",
+        (F.col("list_value") - F.col("charged")).cast(MONEY).alias("discount_given"),
+        F.when(F.col("list_value") != 0,
+               (F.col("list_value") - F.col("charged")).cast("double") / F.col("list_value").cast("double"))
+        .alias("discount_share"),
+    )
+
 # Reference SQL (DuckDB) for the reports above, used by the tests.
 
 _LA = line_amount_sql("d.")
@@ -675,6 +720,7 @@ __all__ = [
     "category_sales_all_years",
     "category_sales_for_year",
     "category_sales_year_over_year",
+    "discount_by_category",
     "employee_sales_by_country",
     "employee_sales_totals",
     "freight_by_shipper_year",
@@ -694,3 +740,17 @@ __all__ = [
     "unshipped_backlog",
     "yearly_sales_totals",
 ]
+
+DISCOUNT_BY_CATEGORY_SQL = f"""
+WITH g AS (
+  SELECT min(c.category_name) AS category_name, CAST(year(o.shipped_date) AS INTEGER) AS year,
+         CAST(sum(d.unit_price * d.quantity) AS DECIMAL(19,4)) AS list_value,
+         CAST(sum({_LA}) AS DECIMAL(19,4)) AS charged
+  FROM {_LINES_JOIN_SQL}
+  WHERE o.shipped_date IS NOT NULL
+  GROUP BY {key_sql('c.category_name')}, year(o.shipped_date))
+SELECT category_name, year, list_value, charged, CAST(list_value - charged AS DECIMAL(19,4)) AS discount_given,
+       CASE WHEN list_value <> 0 THEN CAST(list_value - charged AS DOUBLE) / CAST(list_value AS DOUBLE) END
+           AS discount_share
+FROM g
+"""
