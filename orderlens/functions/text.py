@@ -9,7 +9,7 @@ name it shows one of the group's spellings: the binary minimum, so runs agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,18 @@ def cut(value: str | None, length: int) -> str | None:
 def one_spelling(c: Column | str) -> Column:
     """Aggregate showing one spelling of a group of equal-comparing texts."""
     return F.min(c)
+
+
+def spellings(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
+    """One spelling per comparison key: the binary-smallest ``value`` of each ``key``.
+
+    Distinct (key, value) pairs are counted first with a hash aggregate, so the
+    sort-based minimum over strings only sees the few spellings per key, never
+    every row of a fact-sized input. (The count and the filter on it keep the
+    optimizer from dropping the pre-aggregation as redundant before ``min``.)
+    """
+    return (
+        df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 0)
+        .groupBy(key).agg(F.min(value).alias(alias or value))
+    )
