@@ -5,7 +5,7 @@
     python -m orderlens invoices /data/orders --output /data/reports/invoices
 
 Without ``--output`` the first rows are shown; with it the whole result is
-written as Parquet. Loads and streams write their stored tables under the
+written as Parquet to a folder that must not exist yet. Loads and streams write their stored tables under the
 session's ``spark.checkpoint.dir``.
 """
 
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"orderlens-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -52,12 +52,11 @@ def upsert_orders(spark, stored: DataFrame, revisions: DataFrame, path: str) ->
 
     Stored orders without a revision are kept; revised orders take the latest
     revision (or stay as stored if the stored version is later). The merged
-    table is materialised by a checkpoint before it replaces the folder, so the
-    folder is not read while it is being overwritten. Returns the stored table
-    as read back.
+    table becomes the table's newest version; the version it was read from is
+    left untouched, so readers never see a half-written table. Returns the
+    stored table as read back.
     """
     base = stored.select(*ORDER_COLUMNS)
     merged = latest_per_order(base.unionByName(revisions.select(*ORDER_COLUMNS)))
-    merged = merged.checkpoint(eager=True)
-    store.write_table(merged, path)
+    store.write_version(merged, path)
     return store.read_table(spark, path)

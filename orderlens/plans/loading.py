@@ -166,8 +166,8 @@ def _store(spark: SparkSession, checked: DataFrame, name: str, target: str, resu
         # so a lost cached partition is simply recomputed.
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         accepted = conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True)
-        store.write_table(rejected_view(checked, name), rej_path)
-        store.write_table(accepted, acc_path)
+        store.write_version(rejected_view(checked, name), rej_path)
+        store.write_version(accepted, acc_path)
         checked.unpersist()
     return TableLoad(name, store.read_table(spark, acc_path), store.read_table(spark, rej_path))
 
@@ -330,7 +330,7 @@ def load_all_tables(db, target: str, resume: bool = True) -> DataFrame:
     summary = rejected_summary(loads)
     path = store.quarantine_path(target, "_all")
     if not (resume and store.is_complete(spark, path)):
-        store.write_table(summary, path)
+        store.write_version(summary, path)
     return store.read_table(spark, path)
 
 
@@ -340,7 +340,7 @@ def incremental_order_load(db, stored_orders: DataFrame, batch: DataFrame, targe
     The batch is checked by the order header rules on its own (repeats within
     the batch, parents accepted by their loads, lengths) plus ``stored``: its
     order id is already stored. Accepted rows are appended as batch
-    ``batch_id`` (a rerun replaces that batch rather than appending it twice);
+    ``batch_id`` (a rerun finds that batch complete and appends nothing);
     rejected rows go to the quarantine. Returns the rejected batch rows.
     """
     spark = db.spark
@@ -364,11 +364,11 @@ def incremental_order_load(db, stored_orders: DataFrame, batch: DataFrame, targe
     accepted = conform_table(checked.filter(F.size("rules") == 0), "order_headers", narrow=True)
     store.append_batch(accepted, store.stored_path(target, "order_headers_appended"), batch_id)
     rej_path = store.quarantine_path(target, f"order_headers_batch_{batch_id}")
-    store.write_table(rejected_view(checked, "order_headers"), rej_path)
+    store.write_version(rejected_view(checked, "order_headers"), rej_path)
     return store.read_table(spark, rej_path)
 
 
 def stored_with_appends(spark: SparkSession, target: str, base: DataFrame) -> DataFrame:
     """The stored order table: its base rows plus every appended batch."""
     appended = store.read_batches(spark, store.stored_path(target, "order_headers_appended"))
-    return base.unionByName(appended.drop("batch"))
+    return base.unionByName(appended)

@@ -1,10 +1,17 @@
-"""Stored tables: where loads write accepted and rejected rows.
+"""Stored tables: where loads, merges and streams write their results.
 
-A stored table is a Parquet folder. A folder is complete once Spark's job
-commit has written its ``_SUCCESS`` marker; a load that stopped partway left
-either no marker or an incomplete folder, which a rerun overwrites, so every
-accepted row is stored exactly once. Appends go to a folder per batch id, so a
-rerun of the same batch replaces it instead of adding it twice.
+A stored table is a folder of write-once versions. Every write goes to a new
+version folder ``v-<time>-<id>`` inside the table folder and never touches
+files already there; a version is complete once Spark's job commit has written
+its ``_SUCCESS`` marker, and readers take the newest complete version. A write
+that stopped partway leaves an incomplete version that no reader sees, so a
+rerun simply writes a new one: every accepted row is stored exactly once, and
+nothing is ever deleted (old versions can be removed by whoever owns the
+storage, once no reader needs them).
+
+Appended tables hold one sub-folder per batch id, each with its own versions;
+a batch that is already complete is not written again, so replaying a batch
+appends nothing twice.
 
 Run folders for jobs that need scratch space are made under the session's
 ``spark.checkpoint.dir``, the shared folder the cluster names for this.
@@ -12,11 +19,13 @@ Run folders for jobs that need scratch space are made under the session's
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 QUARANTINE = "quarantine"
+_VERSION = "v-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,31 +34,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [str(s.getPath().toString()) for s in found]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True once a Spark job has committed the folder (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The newest complete version folder of ``table``, or None."""
+    markers = _glob(spark, f"{table.rstrip('/')}/{_VERSION}*/_SUCCESS")
+    if not markers:
+        return None
+    return max(m.rsplit("/", 1)[0] for m in markers)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the folder with ``df`` (an incomplete earlier attempt is overwritten)."""
-    df.write.mode("overwrite").parquet(path)
+def is_complete(spark: SparkSession, table: str) -> bool:
+    return latest_version(spark, table) is not None
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def write_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as a new version of ``table``; returns the version folder."""
+    name = f"{_VERSION}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A stored (accepted) table in declared types."""
-    return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of ``table``."""
+    version = latest_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of {table}")
+    return spark.read.parquet(version)
 
 
 def stored_path(target: str, name: str) -> str:
@@ -60,18 +81,33 @@ def quarantine_path(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{QUARANTINE}/{name}"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
-    """Append ``df`` as batch ``batch_id`` of the table at ``path``; rerunning the
-    same batch id replaces that batch, so nothing is appended twice."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A stored (accepted) table in declared types."""
+    return read_table(spark, stored_path(target, name))
+
 
+def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
+    """Append ``df`` as batch ``batch_id`` of ``table`` unless that batch is
+    already complete, so a replayed batch is not appended twice."""
+    batch = f"{table.rstrip('/')}/batch={batch_id}"
+    if not is_complete(df.sparkSession, batch):
+        write_version(df, batch)
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All committed batches of an appended table (with their ``batch`` column)."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{path.rstrip('/')}/batch=*")
+
+def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """Every complete batch of an appended table, as one DataFrame."""
+    markers = _glob(spark, f"{table.rstrip('/')}/batch=*/{_VERSION}*/_SUCCESS")
+    newest: dict[str, str] = {}
+    for m in markers:
+        version = m.rsplit("/", 1)[0]
+        batch = version.rsplit("/", 1)[0]
+        newest[batch] = max(newest.get(batch, version), version)
+    if not newest:
+        if schema is None:
+            raise FileNotFoundError(f"no complete batch of {table}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*sorted(newest.values()))
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -89,4 +125,3 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the session's ``spark.checkpoint.dir`` for one run."""
     base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/orderlens/{purpose}-{uuid.uuid4().hex[:12]}"
-

@@ -4,8 +4,8 @@ Each job reads a folder of Parquet files as a stream with the declared schema
 and checkpoints its progress, so a restart after a stop resumes from the last
 committed micro-batch. Outputs are written either by Spark's file sink (which
 commits each batch once through its metadata log) or by ``foreachBatch``
-writing the batch into a folder named by the batch id: a replayed batch
-replaces its own folder, so no row is written twice.
+writing the batch into a folder named by the batch id: a replayed batch finds
+its folder complete and writes nothing, so no row is written twice.
 
 Running aggregates are kept as per-batch partial aggregates in a table rather
 than in the streaming state store: the state does not grow with the history,
@@ -147,14 +147,14 @@ def stream_line_validation(lines: DataFrame, products: DataFrame, target: str, c
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
-    return store.read_batches(spark, store.quarantine_path(target, "order_details")).drop("batch")
+    return store.read_batches(spark, store.quarantine_path(target, "order_details"))
 
 
 # -- order header load -------------------------------------------------------
 
 def stream_order_load(headers: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Land order headers as they arrive (one folder per batch, replayed batches
-    replace their folder). The stored and rejected orders are derived from all
+    """Land order headers as they arrive (one folder per batch; a replayed batch
+    is not landed twice). The stored and rejected orders are derived from all
     landed rows by ``current_order_load``, so a copy of an id arriving in a later
     batch rejects every copy, including those that arrived earlier."""
     landing = f"{target.rstrip('/')}/landing"
