@@ -183,6 +183,29 @@ def check_manager_references(db) -> DataFrame:
     return bad.select("employee_id", "reports_to")
 
 
+
+def already_stored(df: DataFrame, spec: TableSpec | str, existing: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose (normalised) key is already in the stored table ``existing``.
+
+    A left semi join on the key parts: only the distinct stored keys cross the
+    shuffle, and the batch keeps its own columns.
+    """
+    spec = SPECS[spec] if isinstance(spec, str) else spec
+    parts = key_columns(spec)
+    names = [f"_k{i}" for i in range(len(parts))]
+    stored = existing.select(*[p.alias(n) for p, n in zip(parts, names)]).distinct()
+    keyed = df.select("*", *[p.alias(n) for p, n in zip(parts, names)])
+    return keyed.join(stored, names, "left_semi").drop(*names)
+
+
+def unknown_managers(employees: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Employees whose manager id is neither in the batch nor in the stored staff
+    table ``existing`` (cycles of managers satisfy the rule)."""
+    known = employees.select("employee_id")
+    if existing is not None:
+        known = known.unionByName(existing.select("employee_id"))
+    return orphans(employees, SPECS["employees"], "reports_to", known, "employee_id", False)
+
 # Reference SQL (DuckDB) for the checks above, used by the tests.
 
 def _k(c: str) -> str:

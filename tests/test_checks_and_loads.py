@@ -163,3 +163,21 @@ def test_noon_on_last_day_is_outside_year(spark, when):
     from orderlens.functions.dates import in_year
     rows = db.order_headers.filter(in_year("shipped_date", 1997)).collect()
     assert 2 not in [r.order_id for r in rows] and 5 in [r.order_id for r in rows]
+
+
+def test_checks_against_stored_rows(spark):
+    batch = spark.createDataFrame(
+        [("aaaaa ", "New"), ("ZZZZZ", "Other")] + [(None, "x")],
+        "customer_id string, company_name string",
+    )
+    stored = spark.createDataFrame([("AAAAA", "Old")], "customer_id string, company_name string")
+    hits = integrity.already_stored(batch, "customers", stored).collect()
+    assert [r.company_name for r in hits] == ["New"]
+
+    def e(i, m):
+        return (i, "L", "F") + (None,) * 13 + (m,) + (None,)
+
+    staff = spark.createDataFrame([e(5, 1), e(6, 5), e(7, 99)], SPECS["employees"].schema)
+    stored_staff = spark.createDataFrame([e(1, None)], SPECS["employees"].schema)
+    assert [r.employee_id for r in integrity.unknown_managers(staff, stored_staff).collect()] == [7]
+    assert sorted(r.employee_id for r in integrity.unknown_managers(staff).collect()) == [5, 7]
