@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_part"
+from orderlens.operators.ranking import PARTITION_COLUMN, partition_offsets
 
 
 def assign_identity(df: DataFrame, id_col: str, existing: DataFrame | None = None) -> DataFrame:
@@ -30,15 +30,12 @@ def assign_identity(df: DataFrame, id_col: str, existing: DataFrame | None = Non
         ids = ids.unionByName(existing.select(id_col))
     top = ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_m")).scalar()
 
-    staged = new.withColumn(_PART, F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    staged = new.withColumn(PARTITION_COLUMN, F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     staged = staged.checkpoint(eager=True)
-    counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    local = F.row_number().over(Window.partitionBy(_PART).orderBy("_seq"))
+    local = F.row_number().over(Window.partitionBy(PARTITION_COLUMN).orderBy("_seq"))
     numbered = (
         staged.withColumn("_local", local)
-        .join(offsets, _PART)
+        .join(partition_offsets(staged), PARTITION_COLUMN)
         .withColumn(id_col, (top + F.col("_offset") + F.col("_local")).cast("bigint"))
         .select(*df.columns)
     )

@@ -17,30 +17,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_part"
+PARTITION_COLUMN = "_part"
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn(PARTITION_COLUMN, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
 
-def _offsets(ranged: DataFrame) -> DataFrame:
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return F.broadcast(counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+def partition_offsets(ranged: DataFrame) -> DataFrame:
+    """Per partition number: the number of rows in all earlier partitions.
+
+    One row per partition, so it is broadcast; the running sum is a window over
+    that small table only.
+    """
+    counts = ranged.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(counts.select(PARTITION_COLUMN, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = 1 + number of rows strictly ahead in ``order`` (ties share a rank)."""
     ranged = _ranged(df, order, partitions)
-    local = F.rank().over(Window.partitionBy(_PART).orderBy(*order))
+    local = F.rank().over(Window.partitionBy(PARTITION_COLUMN).orderBy(*order))
     return (
         ranged.withColumn("_local", local)
-        .join(_offsets(ranged), _PART)
+        .join(partition_offsets(ranged), PARTITION_COLUMN)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop(_PART, "_local", "_offset")
+        .drop(PARTITION_COLUMN, "_local", "_offset")
     )
 
 
@@ -48,10 +53,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
                       partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = 1, 2, ... in ``order`` (ties broken arbitrarily), as bigint."""
     ranged = _ranged(df, order, partitions)
-    local = F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
+    local = F.row_number().over(Window.partitionBy(PARTITION_COLUMN).orderBy(*order))
     return (
         ranged.withColumn("_local", local)
-        .join(_offsets(ranged), _PART)
+        .join(partition_offsets(ranged), PARTITION_COLUMN)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop(_PART, "_local", "_offset")
+        .drop(PARTITION_COLUMN, "_local", "_offset")
     )
