@@ -103,10 +103,11 @@ def test_global_rank_matches_pandas(spark):
 def test_previous_row_across_day_buckets(spark):
     rows = [("A", i, f"2020-01-{1 + i // 3:02d} 0{i % 3}:00:00") for i in range(12)] + [("B", 100, "2020-01-01 00:00:00")]
     df = spark.createDataFrame(rows, "g string, id long, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
-    out = with_previous(df, ["g"], ["ts", "id"], F.to_date("ts"), ["id"]).collect()
-    got = {r.id: r.prev_id for r in out}
-    assert got[0] is None and got[100] is None
-    assert all(got[i] == i - 1 for i in range(1, 12))
+    for share in (0.5, 0.001, 1.0):
+        out = with_previous(df, ["g"], ["ts", "id"], F.to_date("ts"), ["id"], hot_share=share).collect()
+        got = {r.id: r.prev_id for r in out}
+        assert len(out) == 13 and got[0] is None and got[100] is None
+        assert all(got[i] == i - 1 for i in range(1, 12))
 
 
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01", "sf0.1"])
