@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data", nargs="?", help="folder holding one <table>.parquet per raw table")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI for this run")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(job_names()))
@@ -39,7 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from 'list' and a data folder")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"orderlens-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"orderlens-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = getattr(jobs, args.job)(spark, args.data)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
