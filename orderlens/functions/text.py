@@ -25,6 +25,21 @@ def utf16_length(c: Column | str) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
+def longer_than(c: Column | str, limit: int) -> Column:
+    """True when ``c`` has more than ``limit`` UTF-16 code units (null for null).
+
+    UTF-16 units lie between the code-point count and the UTF-8 byte count, so
+    the string is only re-encoded when those two bounds disagree about the
+    limit; ASCII text never is.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return (
+        F.when(F.octet_length(c) <= limit, F.lit(False))
+        .when(F.length(c) > limit, F.lit(True))
+        .otherwise(utf16_length(c) > limit)
+    )
+
+
 def cut(value: str | None, length: int) -> str | None:
     """A text argument cut to its declared length, as a typed parameter is."""
     return None if value is None else value[:length]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import ts
-from orderlens.functions.text import text_key, utf16_length
+from orderlens.functions.text import longer_than, text_key
 from orderlens.sources.conform import SMALLINT_MAX, SMALLINT_MIN
 from orderlens.sources.schema import CHECK_ORDER, SPECS, TableSpec
 
@@ -51,7 +51,7 @@ def length_violations(spec: TableSpec) -> list[tuple[str, Column]]:
         if c.max_len is None:
             continue
         value = F.rtrim(F.col(c.name)) if c.fixed else F.col(c.name)
-        out.append((c.name, utf16_length(value) > F.lit(c.max_len)))
+        out.append((c.name, longer_than(value, c.max_len)))
     return out
 
 

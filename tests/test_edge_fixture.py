@@ -109,3 +109,15 @@ def test_year_guard():
     assert guard_year("1996") == "1996"
     assert guard_year("2005") == "1998"
     assert guard_year(None) is None
+
+
+def test_utf16_length_rule(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.text import longer_than
+
+    # Made-up strings: ASCII, accented, and characters outside the basic plane.
+    rows = [("abcde",), ("abcdef",), ("éééée",), ("ab\U0001F600c",), ("ab\U0001F600cd",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r.x for r in df.select(longer_than(F.col("s"), 5).alias("x")).collect()]
+    assert got == [False, True, False, False, True, None]
