@@ -25,6 +25,24 @@ def utf16_length(c: Column | str) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
+def key_equals(c: Column | str, value: str | None) -> Column:
+    """``c`` equals ``value`` ignoring case and trailing blanks; null selects nothing.
+
+    For an ASCII value a lower bound is added that every matching spelling
+    satisfies: upper-casing maps a character to itself or to a smaller one,
+    and non-ASCII characters sort above all ASCII ones, so no match sorts below
+    the upper-case value. Unlike the key comparison, the bound reaches the
+    Parquet scan as a pushed filter, so row groups wholly below the key are
+    skipped (stored tables are sorted by key). No upper bound is exact: some
+    non-ASCII letters upper-case to ASCII ones.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    test = text_key(c) == text_key(F.lit(value).cast("string"))
+    if value is not None and value.isascii():
+        test = (c >= F.lit(value.rstrip(" ").upper())) & test
+    return test
+
+
 def longer_than(c: Column | str, limit: int) -> Column:
     """True when ``c`` has more than ``limit`` UTF-16 code units (null for null).
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, in_year
 from orderlens.functions.money import MONEY
-from orderlens.functions.text import cut, spellings, text_key
+from orderlens.functions.text import cut, key_equals, spellings, text_key
 from orderlens.operators.ranking import global_rank
 from orderlens.operators.sequence import with_previous
 from orderlens.plans.common import SUBTOTALS_CTE_SQL, header_copies, key_sql, order_subtotals_frame, year_range_sql
@@ -87,8 +87,7 @@ def _by_product_name(units: DataFrame, products: DataFrame, *extra: str) -> Data
 def cust_order_hist(db, customer_id: str | None) -> DataFrame:
     """Units one customer has ever ordered, per product name (case and trailing
     blanks ignored). The argument is cut to five characters; null gives no rows."""
-    arg = F.lit(cut(customer_id, 5)).cast("string")
-    headers = db.order_headers.filter(text_key("customer_id") == text_key(arg)).select("order_id")
+    headers = db.order_headers.filter(key_equals("customer_id", cut(customer_id, 5))).select("order_id")
     return _by_product_name(_units_by_order_product(db, headers), db.products)
 
 

@@ -165,7 +165,11 @@ def _store(spark: SparkSession, checked: DataFrame, name: str, target: str, resu
         # Both outputs filter the same checked rows; the checks are deterministic,
         # so a lost cached partition is simply recomputed.
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True)
+        # Stored files are sorted by key so Parquet statistics skip row groups
+        # in key lookups (no indexes exist).
+        accepted = conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True).sortWithinPartitions(
+            *spec.key
+        )
         store.write_version(rejected_view(checked, name), rej_path)
         store.write_version(accepted, acc_path)
         checked.unpersist()

@@ -16,7 +16,7 @@ from orderlens.functions.money import (
     receipt_amount,
     round_price,
 )
-from orderlens.functions.text import cut, text_key
+from orderlens.functions.text import cut, key_equals, text_key
 from orderlens.plans.common import SUBTOTALS_CTE_SQL, key_sql, line_amount_sql, order_subtotals_frame
 
 ORDER_COLUMNS = [
@@ -139,10 +139,8 @@ def cust_orders_orders(db, customer_id: str | None) -> DataFrame:
     The argument is cut to the declared five characters and compared ignoring
     case and trailing blanks; null selects nothing.
     """
-    arg = cut(customer_id, 5)
-    key = F.lit(arg).cast("string")
     return (
-        db.order_headers.filter(text_key("customer_id") == text_key(key))
+        db.order_headers.filter(key_equals("customer_id", cut(customer_id, 5)))
         .select("order_id", "order_date", "required_date", "shipped_date")
         .orderBy("order_id")
     )

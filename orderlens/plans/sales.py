@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, guard_year, in_range, in_year, ts
 from orderlens.functions.money import MONEY, line_amount
-from orderlens.functions.text import cut, spellings, text_key
+from orderlens.functions.text import cut, key_equals, spellings, text_key
 from orderlens.plans.common import (
     AMOUNT,
     SUBTOTALS_CTE_SQL,
@@ -142,7 +142,7 @@ def category_product_sales(db, category_name: str | None, ord_year: str | None =
     if year is None or name is None:
         base = base.filter(F.lit(False))
     return (
-        base.filter(text_key("category_name") == text_key(F.lit(name).cast("string")))
+        base.filter(key_equals("category_name", name))
         .groupBy(text_key("product_name").alias("_pk"))
         .agg(F.min("product_name").alias("product_name"), F.sum("product_sales").cast(MONEY).alias("product_sales"))
         .select("product_name", "product_sales")

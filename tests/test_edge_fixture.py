@@ -121,3 +121,20 @@ def test_utf16_length_rule(spark):
     df = spark.createDataFrame(rows, "s string")
     got = [r.x for r in df.select(longer_than(F.col("s"), 5).alias("x")).collect()]
     assert got == [False, True, False, False, True, None]
+
+
+def test_key_lookup_bound_keeps_every_spelling(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.text import key_equals
+
+    # Made-up ids: case variants, trailing and leading blanks, and letters that
+    # upper-case to ASCII (dotless i, long s).
+    rows = [("IAGKS",), ("iagks",), ("IaGkS  ",), (" IAGKS",), ("ıagkſ",), ("IAGKT",), (None,)]
+    df = spark.createDataFrame(rows, "c string")
+    want = sorted(r.c for r in df.filter(F.upper(F.rtrim("c")) == "IAGKS").collect())
+    got = sorted(r.c for r in df.filter(key_equals("c", "iagks ")).collect())
+    assert got == want and "IaGkS  " in got and "ıagkſ" in got and " IAGKS" not in got
+    assert df.filter(key_equals("c", None)).count() == 0
+    plan = df.filter(key_equals("c", "IAGKS"))._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= IAGKS" in plan
