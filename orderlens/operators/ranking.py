@@ -21,7 +21,7 @@ PARTITION_COLUMN = "_part"
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn(PARTITION_COLUMN, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
