@@ -10,18 +10,21 @@ recomputation cannot change which partition a row is in between the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ranking import PARTITION_COLUMN, partition_offsets
+from orderlens.operators.ranking import PARTITION_COLUMN, global_row_number, partition_offsets
 
 
-def assign_identity(df: DataFrame, id_col: str, existing: DataFrame | None = None) -> DataFrame:
+def assign_identity(df: DataFrame, id_col: str, existing: DataFrame | None = None,
+                    order_by: list[Column] | None = None) -> DataFrame:
     """All rows of ``df``; those with a null ``id_col`` receive fresh ids.
 
     Fresh ids follow the largest id in ``df`` and in ``existing`` (a stored
-    table with the same id column), each used exactly once. Which new row gets
-    which id is not specified; the set of ids does not depend on partitioning.
+    table with the same id column), each used exactly once. With ``order_by``
+    new rows are numbered in that order (range-partitioned numbering);
+    otherwise which new row gets which id is not specified. The set of ids
+    does not depend on partitioning.
     """
     known = df.filter(F.col(id_col).isNotNull())
     new = df.filter(F.col(id_col).isNull())
@@ -30,6 +33,11 @@ def assign_identity(df: DataFrame, id_col: str, existing: DataFrame | None = Non
         ids = ids.unionByName(existing.select(id_col))
     top = ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_m")).scalar()
 
+    if order_by:
+        ranked = global_row_number(new, order_by, "_rn")
+        return known.unionByName(
+            ranked.withColumn(id_col, (top + F.col("_rn")).cast("bigint")).select(*df.columns)
+        )
     staged = new.withColumn(PARTITION_COLUMN, F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     staged = staged.checkpoint(eager=True)
     local = F.row_number().over(Window.partitionBy(PARTITION_COLUMN).orderBy("_seq"))

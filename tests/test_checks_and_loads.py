@@ -181,3 +181,10 @@ def test_checks_against_stored_rows(spark):
     stored_staff = spark.createDataFrame([e(1, None)], SPECS["employees"].schema)
     assert [r.employee_id for r in integrity.unknown_managers(staff, stored_staff).collect()] == [7]
     assert sorted(r.employee_id for r in integrity.unknown_managers(staff).collect()) == [5, 7]
+
+
+def test_identity_in_a_given_order(spark):
+    rows = [(None, "c"), (None, "a"), (7, "z"), (None, "b")]
+    df = spark.createDataFrame(rows, "id bigint, name string").repartition(3)
+    got = {r.name: r.id for r in assign_identity(df, "id", order_by=[F.col("name")]).collect()}
+    assert got == {"a": 8, "b": 9, "c": 10, "z": 7}
