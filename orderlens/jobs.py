@@ -334,6 +334,10 @@ def discount_by_category(spark: SparkSession, path: str) -> DataFrame:
     return sales.discount_by_category(_db(spark, path))
 
 
+def customer_retention_by_cohort(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_retention_by_cohort(_db(spark, path))
+
+
 def sales_by_region(spark: SparkSession, path: str) -> DataFrame:
     return staff.sales_by_region(_db(spark, path))
 

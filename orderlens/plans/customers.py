@@ -189,6 +189,38 @@ def customers_by_demographic(db) -> DataFrame:
     )
 
 
+
+def customer_retention_by_cohort(db) -> DataFrame:
+    """Customers grouped by the month of their first order (their cohort), and
+    for every later month how many of them ordered in it.
+
+    Orders with a customer and an order date count; customer ids compare
+    ignoring case and trailing blanks. Each customer is reduced to its distinct
+    order months first, so the cohort join and counts run on at most one row
+    per customer and month.
+    """
+    months = (
+        db.order_headers.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select(text_key("customer_id").alias("customer_id"),
+                F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
+        .distinct()
+    )
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (
+        months.join(cohorts, "customer_id")
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
 # Reference SQL (DuckDB) for the reports above, used by the tests.
 
 CUSTOMER_AND_SUPPLIERS_BY_CITY_SQL = f"""
@@ -258,3 +290,16 @@ l AS (SELECT {key_sql('x.customer_type_id')} AS customer_type_id, count(DISTINCT
 SELECT t.customer_type_id, t.customer_desc, CAST(coalesce(l.n, 0) AS BIGINT) AS customers
 FROM t LEFT JOIN l ON l.customer_type_id = t.customer_type_id
 """
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""
+WITH m AS (SELECT DISTINCT {key_sql('customer_id')} AS customer_id, date_trunc('month', order_date)::DATE AS month
+           FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month,
+       CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+       count(*) AS customers, min(s.cohort_size) AS cohort_size,
+       count(*) / min(s.cohort_size) AS retention
+FROM m JOIN c ON c.customer_id = m.customer_id JOIN s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, months_since
+"""

@@ -64,6 +64,8 @@ CASES = {
     "management_span": (jobs.management_span, staff.MANAGEMENT_SPAN_SQL),
     "sales_by_region": (jobs.sales_by_region, staff.SALES_BY_REGION_SQL),
     "discount_by_category": (jobs.discount_by_category, sales.DISCOUNT_BY_CATEGORY_SQL),
+    "customer_retention_by_cohort": (jobs.customer_retention_by_cohort,
+                                     customers.CUSTOMER_RETENTION_BY_COHORT_SQL),
     "check_not_null": (jobs.check_not_null, integrity.CHECK_NOT_NULL_SQL),
     "check_domains": (jobs.check_domains, integrity.CHECK_DOMAINS_SQL),
     "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
