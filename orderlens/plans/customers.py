@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, in_year
 from orderlens.functions.money import MONEY
-from orderlens.functions.text import cut, key_equals, spellings, text_key
+from orderlens.functions.text import cut, key_equals, text_key
 from orderlens.operators.ranking import global_rank
 from orderlens.operators.sequence import with_previous
 from orderlens.plans.common import SUBTOTALS_CTE_SQL, header_copies, key_sql, order_subtotals_frame, year_range_sql
@@ -72,14 +72,13 @@ def _units_by_order_product(db, headers: DataFrame, *extra: str) -> DataFrame:
 
 
 def _by_product_name(units: DataFrame, products: DataFrame, *extra: str) -> DataFrame:
-    p = products.filter(F.col("product_id").isNotNull()).select(
-        "product_id", "product_name", text_key("product_name").alias("_pkey")
-    )
+    """Units regrouped by product name; the spelling shown is the smallest among
+    the group's own rows. Runs on units already summed per product id."""
+    p = products.filter(F.col("product_id").isNotNull()).select("product_id", "product_name")
     return (
-        units.join(p.select("product_id", "_pkey"), "product_id")
-        .groupBy(*extra, "_pkey")
-        .agg(F.sum("units").alias("total"))
-        .join(spellings(p, "_pkey", "product_name"), "_pkey", "left")
+        units.join(p, "product_id")
+        .groupBy(*extra, text_key("product_name").alias("_pkey"))
+        .agg(F.min("product_name").alias("product_name"), F.sum("units").alias("total"))
         .select(*extra, "product_name", "total")
     )
 

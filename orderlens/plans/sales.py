@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, guard_year, in_range, in_year, ts
 from orderlens.functions.money import MONEY, line_amount
-from orderlens.functions.text import cut, key_equals, spellings, text_key
+from orderlens.functions.text import cut, key_equals, text_key
 from orderlens.plans.common import (
     AMOUNT,
     SUBTOTALS_CTE_SQL,
@@ -299,14 +299,22 @@ def sales_by_ship_country(db) -> DataFrame:
     """Shipped sales per destination country (case and trailing blanks ignored) and ship year."""
     sub = order_subtotals_frame(db.order_details)
     shipped = db.order_headers.filter(F.col("shipped_date").isNotNull()).select(
-        "order_id", "ship_country", text_key("ship_country").alias("_ck"),
-        F.year("shipped_date").cast("int").alias("year"),
+        "order_id", "ship_country", F.year("shipped_date").cast("int").alias("year"),
     )
-    return (
+    # Summed per exact spelling first (hash aggregation over all rows), then
+    # per comparison key over the few spellings, showing the smallest.
+    per_spelling = (
         shipped.join(sub, "order_id")
-        .groupBy("_ck", "year")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("subtotal").cast(MONEY).alias("sales"))
-        .join(spellings(shipped, "_ck", "ship_country"), "_ck", "left")
+        .groupBy("ship_country", "year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("subtotal").alias("_s"))
+    )
+    return (
+        per_spelling.groupBy(text_key("ship_country").alias("_ck"), "year")
+        .agg(
+            F.min("ship_country").alias("ship_country"),
+            F.sum("_n").alias("orders"),
+            F.sum("_s").cast(MONEY).alias("sales"),
+        )
         .select("ship_country", "year", "orders", "sales")
     )
 
@@ -319,23 +327,20 @@ def sales_rollup(db) -> DataFrame:
     that small result.
     """
     headers = db.order_headers.filter(F.col("shipped_date").isNotNull()).select(
-        "order_id",
-        text_key("ship_country").alias("_country_key"),
-        F.year("shipped_date").cast("int").alias("year"),
-        "ship_country",
+        "order_id", "ship_country", F.year("shipped_date").cast("int").alias("year"),
     )
-    copies = header_copies(headers.drop("ship_country"), "_country_key", "year")
+    copies = header_copies(headers, "ship_country", "year")
     per_product = (
         priced_lines(db.order_details, "order_id", "product_id")
         .join(copies, "order_id")
-        .groupBy("product_id", "_country_key", "year")
+        .groupBy("product_id", "ship_country", "year")
         .agg(F.sum(weighted(AMOUNT)).alias("sales"))
     )
     base = (
         per_product.join(_products(db), "product_id")
         .join(_categories(db), "category_id")
         .withColumn("_cat_key", text_key("category_name"))
-        .join(spellings(headers, "_country_key", "ship_country"), "_country_key", "left")
+        .withColumn("_country_key", text_key("ship_country"))
     )
     rolled = base.rollup("_cat_key", "_country_key", "year").agg(
         F.grouping_id().alias("_gid"),
