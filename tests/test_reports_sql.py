@@ -101,3 +101,18 @@ def test_sorted_reports_keep_their_order(spark, sf001):
     assert ids == sorted(ids)
     prices = [r.unit_price for r in jobs.ten_most_expensive_products(spark, sf001).collect()]
     assert prices == sorted(prices, reverse=True)
+
+
+SPELLING_SENSITIVE = [
+    "customer_order_history_all", "sales_by_ship_country", "sales_rollup", "product_sales_for_year",
+    "customer_and_suppliers_by_city", "quarterly_orders", "category_sales_year_over_year",
+]
+
+
+@pytest.mark.parametrize("name", SPELLING_SENSITIVE)
+def test_name_grouped_reports_at_larger_scale(spark, name):
+    """Names repeat in more spellings at larger scale; each group must show one of its own."""
+    folder = data_dir("sf0.1")
+    job, sql = CASES[name]
+    extra, missing = multiset_diff(rows_of_spark(job(spark, folder)), rows_of_duck(_con(folder), sql))
+    assert not extra and not missing, (name, list(extra)[:3], list(missing)[:3])
