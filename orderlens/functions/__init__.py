@@ -9,7 +9,7 @@ from orderlens.functions.money import (
     round_price,
     sum_money,
 )
-from orderlens.functions.text import cut, one_spelling, text_key, utf16_length
+from orderlens.functions.text import cut, key_equals, longer_than, one_spelling, text_key, utf16_length
 
 __all__ = [
     "MONEY",
@@ -19,7 +19,9 @@ __all__ = [
     "guard_year",
     "in_range",
     "in_year",
+    "key_equals",
     "line_amount",
+    "longer_than",
     "one_spelling",
     "receipt_amount",
     "round_price",
