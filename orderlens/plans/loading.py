@@ -122,10 +122,10 @@ def _parent_flag(df: DataFrame, p: Parent, accepted: DataFrame, text: bool, i: i
 
 
 def check_batch(batch: DataFrame, name: str, parents: dict[str, DataFrame] | None = None,
-                key_rule: bool = True) -> DataFrame:
-    """``batch`` (declared columns, raw types) with a ``rules`` array per row."""
+                key_rule: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``batch`` (declared columns, raw types, plus ``keep``) with a ``rules`` array per row."""
     spec = SPECS[name]
-    df = batch.select(*spec.column_names)
+    df = batch.select(*spec.column_names, *keep)
     tests: list[tuple[str, Column]] = []
     if key_rule:
         df, repeated = _repeated_flag(df, spec)
@@ -140,7 +140,7 @@ def check_batch(batch: DataFrame, name: str, parents: dict[str, DataFrame] | Non
             continue
         df, missing = _parent_flag(df, p, parents[p.parent], spec.col(p.column).text_key, i)
         tests.append((p.rule, missing))
-    helper = [c for c in df.columns if c.startswith("_")]
+    helper = [c for c in df.columns if c.startswith("_") and c not in keep]
     return df.withColumn("rules", rules_array(tests)).drop(*helper)
 
 
@@ -184,16 +184,17 @@ def load_table(db, name: str, target: str, parents: dict[str, DataFrame] | None
     raw = db[name] if batch is None else batch
     if name == "employees":
         return _load_employees(spark, raw, target, resume)
-    checked = check_batch(raw, name, parents)
-    if spec.identity and not raw.filter(F.col(spec.key[0]).isNull()).isEmpty():
-        # New rows (no id) get ids after the largest present id; their rejected
-        # rows keep the null id, their stored rows the new one.
-        id_col = spec.key[0]
-        original = checked.withColumn("_was_new", F.col(id_col).isNull())
-        numbered = assign_identity(original, id_col)
-        checked = numbered.withColumn(
-            "_shown", F.when(F.col("_was_new") & (F.size("rules") > 0), F.lit(None).cast("bigint")).otherwise(F.col(id_col))
-        ).drop(id_col, "_was_new").withColumnRenamed("_shown", id_col).select(*spec.column_names, "rules")
+    id_col = spec.key[0]
+    if spec.identity and not raw.filter(F.col(id_col).isNull()).isEmpty():
+        # New rows (no id) get ids after the largest present id before the
+        # checks; their rejected rows show the null id, their stored rows the
+        # new one. New ids never collide, so they break no key rule.
+        numbered = assign_identity(raw.withColumn("_was_new", F.col(id_col).isNull()), id_col)
+        checked = check_batch(numbered, name, parents, keep=("_was_new",))
+        shown = F.when(F.col("_was_new") & (F.size("rules") > 0), F.lit(None).cast("bigint")).otherwise(F.col(id_col))
+        checked = checked.withColumn(id_col, shown).select(*spec.column_names, "rules")
+    else:
+        checked = check_batch(raw, name, parents)
     return _store(spark, checked, name, target, resume)
 
 

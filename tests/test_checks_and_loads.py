@@ -127,6 +127,14 @@ def test_load_all_tables_laws(spark, odd, scratch):
         checked = loading.check_batch(stored_db[name], name, parents)
         assert checked.filter(F.size("rules") > 0).count() == 0, name
     assert integrity.check_manager_references(stored_db).count() == 0
+    # New products were stored with fresh ids after the largest raw id.
+    products = stored_db.products
+    assert products.filter("product_id is null").count() == 0
+    assert products.select("product_id").distinct().count() == products.count()
+    top = db.products.agg(F.max("product_id")).first()[0]
+    new_rows = db.products.filter("product_id is null").count()
+    new_ids = {r.product_id for r in products.filter(F.col("product_id") > top).collect()}
+    assert new_ids <= set(range(top + 1, top + 1 + new_rows))
 
 
 def test_resumed_load_equals_one_run(spark, odd, scratch):
