@@ -19,12 +19,20 @@ def _split(folder, table, target, parts):
 
 
 def test_stream_subtotals_equal_batch_and_restart_counts_nothing_twice(spark, sf001, scratch):
+    staged = f"{scratch}/staged"
+    _split(sf001, "order_details", staged, 4)
     src = f"{scratch}/src"
-    _split(sf001, "order_details", src, 4)
+    os.makedirs(src)
+    # First run sees half of the files and stops; the rest arrive later.
+    for i in (0, 1):
+        os.link(f"{staged}/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
     lines = streams.read_stream(spark, src, "order_details", files_per_batch=1)
     streams.stream_order_subtotals(lines, f"{scratch}/out", f"{scratch}/ck")
-    again = streams.read_stream(spark, src, "order_details", files_per_batch=1)
-    streams.stream_order_subtotals(again, f"{scratch}/out", f"{scratch}/ck")
+    for i in (2, 3):
+        os.link(f"{staged}/part-{i:03d}.parquet", f"{src}/part-{i:03d}.parquet")
+    for _ in range(2):
+        again = streams.read_stream(spark, src, "order_details", files_per_batch=1)
+        streams.stream_order_subtotals(again, f"{scratch}/out", f"{scratch}/ck")
     got = streams.current_order_subtotals(spark, f"{scratch}/out")
     want = orders.order_subtotals(open_tables(spark, sf001))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
