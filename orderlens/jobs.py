@@ -377,7 +377,9 @@ def _stream_source(path: str, name: str) -> str:
 
 
 def _line_stream(spark: SparkSession, path: str) -> DataFrame:
-    return streams.read_stream(spark, _stream_source(path, "order_details"), "order_details", files_per_batch=STREAM_FILES_PER_BATCH)
+    return streams.read_stream(
+        spark, _stream_source(path, "order_details"), "order_details", files_per_batch=STREAM_FILES_PER_BATCH
+    )
 
 
 def stream_order_subtotals(spark: SparkSession, path: str) -> DataFrame:
@@ -409,7 +411,9 @@ def stream_line_validation(spark: SparkSession, path: str) -> DataFrame:
 def stream_order_load(spark: SparkSession, path: str) -> DataFrame:
     run = store.run_folder(spark, "stream-orders")
     db = _db(spark, path)
-    headers = streams.read_stream(spark, _stream_source(path, "order_headers"), "order_headers", files_per_batch=STREAM_FILES_PER_BATCH)
+    headers = streams.read_stream(
+        spark, _stream_source(path, "order_headers"), "order_headers", files_per_batch=STREAM_FILES_PER_BATCH
+    )
     streams.stream_order_load(headers, f"{run}/out", f"{run}/checkpoint")
     parents = {p: loading.load_tables(db, f"{run}/parents", (p,))[p].accepted
                for p in ("customers", "employees", "shippers")}
