@@ -417,4 +417,4 @@ def stream_order_load(spark: SparkSession, path: str) -> DataFrame:
     streams.stream_order_load(headers, f"{run}/out", f"{run}/checkpoint")
     parents = {p: loading.load_tables(db, f"{run}/parents", (p,))[p].accepted
                for p in ("customers", "employees", "shippers")}
-    return streams.current_order_load(spark, f"{run}/out", parents)[1]
+    return streams.publish_order_load(spark, f"{run}/out", parents)

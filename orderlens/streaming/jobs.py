@@ -172,3 +172,14 @@ def current_order_load(spark: SparkSession, target: str, parents: dict[str, Data
     checked = check_batch(landed, "order_headers", parents)
     accepted = conform_table(checked.filter(F.size("rules") == 0), "order_headers", narrow=True)
     return accepted, rejected_view(checked, "order_headers")
+
+
+def publish_order_load(spark: SparkSession, target: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Store the current accepted and rejected order headers of a streamed load
+    as new versions of its stored and quarantine tables; returns the rejected
+    rows as stored. Run it after a stream run (or on a schedule): earlier
+    versions stay readable until then."""
+    accepted, rejected = current_order_load(spark, target, parents)
+    store.write_version(rejected, store.quarantine_path(target, "order_headers"))
+    store.write_version(accepted.sortWithinPartitions("order_id"), store.stored_path(target, "order_headers"))
+    return store.read_table(spark, store.quarantine_path(target, "order_headers"))
