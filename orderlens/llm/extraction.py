@@ -48,7 +48,7 @@ class Token:
 
 
 def tokens(page: str) -> list[Token]:
-    """The page's tags and texts in order. Of elements that aren't part of an article only the tags remain."""
+    """The page's tags and texts in order. Elements that aren't part of an article are left out."""
     found, at, depth, skipped, level = [], 0, 0, "", 0
     for m in [*MARKUP.finditer(page), None]:
         text = page[at:m.start() if m else len(page)]
@@ -63,18 +63,16 @@ def tokens(page: str) -> list[Token]:
         closing, name = bool(tag[1]), tag[2].lower()
         if skipped:
             level += (name == skipped) * (-1 if closing else 1)
-            if level == 0:
-                found.append(Token(tag="/" + name, inside=False))
-                skipped = ""
+            skipped = skipped if level else ""
+            continue
+        names = " ".join(filter(None, (x for g in NAMED.findall(m[0]) for x in g)))
+        other = name in OTHER_ELEMENTS or name == "header" and not depth
+        if not closing and name not in VOID and (other or name not in {"html", "body"} | ARTICLE and OTHER_NAMES.search(names)):
+            skipped, level = name, 1
             continue
         if name in ARTICLE:
             depth = max(0, depth + (-1 if closing else 1))
         found.append(Token(tag="/" * closing + name, inside=depth > 0 or name in ARTICLE))
-        names = " ".join(filter(None, (x for g in NAMED.findall(m[0]) for x in g)))
-        other = name in OTHER_ELEMENTS or name == "header" and not depth or name not in {"html", "body"} | ARTICLE and OTHER_NAMES.search(names)
-        if other and not closing and name not in VOID:
-            found[-1].inside = False
-            skipped, level = name, 1
     return found
 
 
