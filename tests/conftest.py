@@ -2,16 +2,12 @@ import os
 import tempfile
 
 import pytest
+from data_folders import data_dir
 from pyspark.sql import SparkSession
 
-
-def data_dir(name: str) -> str:
-    """A folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1) or the odd copy next to it."""
-    base = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(base.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(base, "odd")) else os.path.join(base, "odd")
-    return os.path.join(base, name)
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -23,15 +19,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderlens-test-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="orderlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    elif session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.hierarchy import management_chain, management_span
 from orderlens.operators.ranking import global_rank
 from orderlens.operators.sequence import with_previous
-from conftest import data_dir
+from data_folders import data_dir
 from orderlens.sources import open_tables
 from orderlens.sources.schema import SPECS
 from orderlens.sources.tables import Tables

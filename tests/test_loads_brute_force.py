@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from orderlens.plans import loading
 from orderlens.sources import open_tables, store
 

@@ -5,7 +5,7 @@ repeated rows and repeated keys)."""
 import pytest
 
 from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from data_folders import data_dir
 from orderlens import jobs
 from orderlens.operators import integrity
 from orderlens.plans import basket, customers, orders, products, sales, staff
