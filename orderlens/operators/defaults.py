@@ -15,19 +15,13 @@ from orderlens.sources.schema import SPECS, TableSpec
 def apply_defaults(df: DataFrame, spec: TableSpec | str, narrow: bool = True) -> DataFrame:
     """``df`` with every omitted declared column added: its default, or null.
 
-    Columns come out in declared order and declared types; with ``narrow``,
-    columns declared as 16-bit integers are returned as ``smallint``.
+    Columns come out in declared order. Those that ``df`` carries stay as they
+    are, so applying the defaults again changes nothing; added ones have their
+    declared type, ``smallint`` for 16-bit columns with ``narrow``.
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
-    present = set(df.columns)
     cols = []
     for c in spec.columns:
-        target = "smallint" if (narrow and c.smallint) else c.dtype
-        if c.name in present:
-            value = F.col(c.name).cast(c.dtype)
-            if narrow and c.smallint:
-                value = F.when(value.between(-32768, 32767), value.cast("smallint"))
-        else:
-            value = F.lit(c.default).cast(c.dtype) if c.default is not None else F.lit(None).cast(c.dtype)
-        cols.append(value.cast(target).alias(c.name))
+        dtype = "smallint" if narrow and c.smallint else c.dtype
+        cols.append(F.col(c.name) if c.name in df.columns else F.lit(c.default).cast(dtype).alias(c.name))
     return df.select(*cols)

@@ -103,11 +103,11 @@ def invoice_headers(db) -> DataFrame:
 
 
 def invoice_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines joined once by order id to ``invoice_headers`` and by product id to products."""
+    """Lines joined to products, while they are narrow, and then to ``invoice_headers``."""
     p = products.select("product_id", "product_name").filter(F.col("product_id").isNotNull())
     return (
-        lines.join(headers, "order_id")
-        .join(p, "product_id")
+        lines.join(p, "product_id")
+        .join(headers, "order_id")
         .withColumn("extended_price", line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")))
         .select(*INVOICE_COLUMNS)
     )

@@ -138,12 +138,15 @@ def category_product_sales(db, category_name: str | None, ord_year: str | None =
     """
     year = guard_year(ord_year)
     name = cut(category_name, 15)
-    base = sales_by_category(db, int(year) if year is not None else 1998)
-    if year is None or name is None:
+    wanted = db.categories.filter(key_equals("category_name", name) if name is not None else F.lit(False))
+    products = db.products.join(wanted.select("category_id"), "category_id", "left_semi").select(*db.products.columns)
+    lines = db.order_details.join(products.select("product_id"), "product_id", "left_semi")
+    chosen = db.with_tables(categories=wanted, products=products, order_details=lines)
+    base = sales_by_category(chosen, int(year) if year is not None else 1998)
+    if year is None:
         base = base.filter(F.lit(False))
     return (
-        base.filter(key_equals("category_name", name))
-        .groupBy(text_key("product_name").alias("_pk"))
+        base.groupBy(text_key("product_name").alias("_pk"))
         .agg(F.min("product_name").alias("product_name"), F.sum("product_sales").cast(MONEY).alias("product_sales"))
         .select("product_name", "product_sales")
     )
@@ -489,7 +492,8 @@ def freight_by_shipper_year(db) -> DataFrame:
 def discount_by_category(db) -> DataFrame:
     """Discount given per category name and ship year: the list value of shipped
     lines (price x quantity, exact), the amount charged (line amounts), their
-    difference and its share of the list value.
+    difference and its share of the list value. Lines whose amount is unknown
+    (a null price, quantity or discount) count in neither.
 
     Lines are summed per (product id, year) first; categories join that small
     result and names are regrouped ignoring case and trailing blanks.
@@ -503,7 +507,7 @@ def discount_by_category(db) -> DataFrame:
         "product_id",
         (F.col("unit_price") * F.col("quantity")).alias("_gross"),
         line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias(AMOUNT),
-    )
+    ).filter(F.col(AMOUNT).isNotNull())
     per_product = (
         lines.join(copies, "order_id")
         .groupBy("year", "product_id")
@@ -750,7 +754,7 @@ WITH g AS (
          CAST(sum(d.unit_price * d.quantity) AS DECIMAL(19,4)) AS list_value,
          CAST(sum({_LA}) AS DECIMAL(19,4)) AS charged
   FROM {_LINES_JOIN_SQL}
-  WHERE o.shipped_date IS NOT NULL
+  WHERE o.shipped_date IS NOT NULL AND {_LA} IS NOT NULL
   GROUP BY {key_sql('c.category_name')}, year(o.shipped_date))
 SELECT category_name, year, list_value, charged, CAST(list_value - charged AS DECIMAL(19,4)) AS discount_given,
        CASE WHEN list_value <> 0 THEN CAST(list_value - charged AS DOUBLE) / CAST(list_value AS DOUBLE) END
