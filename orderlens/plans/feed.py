@@ -10,53 +10,41 @@ from orderlens.plans.orders import ORDER_COLUMNS
 from orderlens.sources import store
 
 
-def current_version_order() -> list:
-    """How versions of one order are ranked, latest last.
-
-    A revision carries a new ship date and freight, so a shipped version
-    supersedes an unshipped one and a later ship date an earlier one; exact
-    resent copies tie and are interchangeable. Remaining columns break ties
-    so the choice is deterministic.
-    """
-    return [
-        F.col("shipped_date"),
-        F.col("freight"),
-        F.col("required_date"),
-        F.col("order_date"),
-    ]
+def with_arrival(headers: DataFrame) -> DataFrame:
+    """Rows read from files with ``_arrival``, which orders them by file time, file name and place in the file."""
+    place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_name", "row_index")]
+    return headers.select(*ORDER_COLUMNS, F.struct(*place).alias("_arrival"))
 
 
 def latest_per_order(headers: DataFrame) -> DataFrame:
-    """One row per order id: its latest version (see ``current_version_order``).
+    """One row per order id: the one that arrived last, by ``_arrival``.
 
     A ``max_by`` aggregate with map-side partial aggregation: an order resent
     many times is reduced on every mapper before the shuffle.
     """
     row = F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"])
-    rank = F.struct(*current_version_order(), row)
     return (
         headers.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max_by(row, rank).alias("_r"))
+        .agg(F.max_by(row, "_arrival").alias("_r"))
         .select("order_id", *[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
     )
 
 
 def dedupe_order_feed(db) -> DataFrame:
     """The raw order feed reduced to one current row per order id."""
-    return latest_per_order(db.order_headers)
+    return latest_per_order(with_arrival(db.order_headers))
 
 
-def upsert_orders(spark, stored: DataFrame, revisions: DataFrame, path: str) -> DataFrame:
-    """Merge revised headers into the stored order table at ``path``.
+def upsert_orders(spark, revisions: DataFrame, path: str) -> DataFrame:
+    """Merge revised headers (with ``_arrival``) into the stored order table at ``path``.
 
-    Stored orders without a revision are kept; revised orders take the latest
-    revision (or stay as stored if the stored version is later). The merged
-    table becomes the table's newest version; the version it was read from is
-    left untouched, so readers never see a half-written table. Returns the
-    stored table as read back.
+    An order's last revision replaces its stored row, whatever either says;
+    orders without a revision are kept. The merged table becomes the table's
+    newest version; the version it was read from is left untouched, so readers
+    never see a half-written table. Returns the stored table as read back.
     """
-    base = stored.select(*ORDER_COLUMNS)
-    merged = latest_per_order(base.unionByName(revisions.select(*ORDER_COLUMNS)))
-    store.write_version(merged, path)
+    latest = latest_per_order(revisions)
+    kept = store.read_table(spark, path).select(*ORDER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti")
+    store.write_version(kept.select(*ORDER_COLUMNS).unionByName(latest.select(*ORDER_COLUMNS)), path)
     return store.read_table(spark, path)

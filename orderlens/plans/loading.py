@@ -9,7 +9,7 @@ rejected order rejects its lines too.
 
 Every rule of a table is one Column expression; all of them are evaluated in
 one pass and collected into a ``rules`` array, and the checked batch is
-checkpointed once so that the accepted and rejected outputs are two filters of
+persisted once so that the accepted and rejected outputs are two filters of
 the same materialised result. Key repeats are found with a grouped count
 (map-side partial counts) joined back to the rows, so a key repeated in a
 third of all rows costs no more than any other.
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import text_key
+from orderlens.operators.defaults import apply_defaults
 from orderlens.operators.identity import assign_identity
 from orderlens.operators.integrity import key_columns, length_violations, range_violations
 from orderlens.sources import store
@@ -181,7 +182,7 @@ def load_table(db, name: str, target: str, parents: dict[str, DataFrame] | None
     """Check, store and quarantine one raw table (identity ids assigned first)."""
     spark = db.spark
     spec = SPECS[name]
-    raw = db[name] if batch is None else batch
+    raw = db[name] if batch is None else apply_defaults(batch, spec, narrow=False)
     if name == "employees":
         return _load_employees(spark, raw, target, resume)
     id_col = spec.key[0]
@@ -209,28 +210,27 @@ def _load_employees(spark: SparkSession, raw: DataFrame, target: str, resume: bo
     acc_path, rej_path = store.stored_path(target, "employees"), store.quarantine_path(target, "employees")
     if resume and store.is_complete(spark, acc_path) and store.is_complete(spark, rej_path):
         return TableLoad("employees", store.read_table(spark, acc_path), store.read_table(spark, rej_path))
-    checked = check_batch(raw, "employees").withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return _store(spark, _manager_rule(check_batch(raw, "employees")), "employees", target, resume=False)
+
+
+def _manager_rule(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``checked`` staff with the rule ``manager``: no accepted row, nor one of ``stored``, has the manager's id."""
+    checked = checked.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     candidates = checked.filter(F.size("rules") == 0).select("_row", "employee_id", "reports_to").checkpoint(eager=True)
+
+    def accepted() -> DataFrame:
+        ids = candidates.select("employee_id")
+        return (ids if stored is None else ids.unionByName(stored)).select(F.col("employee_id").alias("reports_to")).distinct()
+
     while True:
-        ids = candidates.select(F.col("employee_id").alias("reports_to")).distinct()
-        dropped = candidates.filter(F.col("reports_to").isNotNull()).join(ids, "reports_to", "left_anti")
+        dropped = candidates.filter(F.col("reports_to").isNotNull()).join(accepted(), "reports_to", "left_anti")
         if dropped.isEmpty():
             break
         candidates = candidates.join(dropped.select("_row"), "_row", "left_anti").checkpoint(eager=True)
-    final_ids = candidates.select(F.col("employee_id").alias("_mgr")).distinct().withColumn("_ok", F.lit(True))
-    with_manager = (
-        checked.join(final_ids, F.col("reports_to") == F.col("_mgr"), "left")
-        .withColumn(
-            "rules",
-            F.array_sort(F.array_distinct(F.concat(
-                "rules",
-                F.when(F.col("reports_to").isNotNull() & F.col("_ok").isNull(), F.array(F.lit("manager")))
-                .otherwise(F.array().cast("array<string>")),
-            ))),
-        )
-        .drop("_mgr", "_ok", "_row")
-    )
-    return _store(spark, with_manager, "employees", target, resume=False)
+    known = accepted().select(F.col("reports_to").alias("_manager"))
+    broken = F.when(F.col("reports_to").isNotNull() & F.col("_manager").isNull(), F.array(F.lit("manager")))
+    joined = checked.join(known, F.col("reports_to") == F.col("_manager"), "left").withColumn("_broken", broken)
+    return _with_rule(joined).drop("_manager", "_row")
 
 
 def load_levels(tables) -> list[list[str]]:
@@ -339,41 +339,42 @@ def load_all_tables(db, target: str, resume: bool = True) -> DataFrame:
     return store.read_table(spark, path)
 
 
-def incremental_order_load(db, stored_orders: DataFrame, batch: DataFrame, target: str, batch_id: str) -> DataFrame:
-    """Append a batch of order headers to a stored order table.
+def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str) -> DataFrame:
+    """Append a batch of rows to the stored table ``name`` in ``target``.
 
-    The batch is checked by the order header rules on its own (repeats within
-    the batch, parents accepted by their loads, lengths) plus ``stored``: its
-    order id is already stored. Accepted rows are appended as batch
-    ``batch_id`` (a rerun finds that batch complete and appends nothing);
-    rejected rows go to the quarantine. Returns the rejected batch rows.
+    The batch is checked by the table's load rules on its own, against the
+    stored parents, plus ``stored``: its key is stored already, by the load or
+    by another batch. New rows get ids after the largest stored one. Accepted
+    rows are appended as ``batch_id`` and show in every later read of the
+    table; rejected rows go to the quarantine. A rerun of a batch that is
+    complete appends nothing and rejects the same rows. Returns the rejected
+    rows of the batch.
     """
-    spark = db.spark
-    parents = {
-        p: load_tables(db, target, (p,))[p].accepted for p in ("customers", "employees", "shippers")
-    }
-    checked = check_batch(batch, "order_headers", parents)
-    stored_ids = stored_orders.select(F.col("order_id").alias("_sid")).distinct().withColumn("_stored", F.lit(True))
-    checked = (
-        checked.join(stored_ids, F.col("order_id") == F.col("_sid"), "left")
-        .withColumn(
-            "rules",
-            F.array_sort(F.array_distinct(F.concat(
-                "rules",
-                F.when(F.col("_stored").isNotNull(), F.array(F.lit("stored"))).otherwise(F.array().cast("array<string>")),
-            ))),
-        )
-        .drop("_sid", "_stored")
-        .checkpoint(eager=True)
-    )
-    accepted = conform_table(checked.filter(F.size("rules") == 0), "order_headers", narrow=True)
-    store.append_batch(accepted, store.stored_path(target, "order_headers_appended"), batch_id)
-    rej_path = store.quarantine_path(target, f"order_headers_batch_{batch_id}")
-    store.write_version(rejected_view(checked, "order_headers"), rej_path)
-    return store.read_table(spark, rej_path)
+    spark, spec = db.spark, SPECS[name]
+    path, rejected = store.stored_path(target, name), store.quarantine_path(target, name)
+    stored = store.read_table(spark, path, but=batch_id)
+    batch = apply_defaults(batch, spec, narrow=False)
+    parents = {p.parent: store.read_stored(spark, target, p.parent) for p in PARENTS.get(name, [])}
+    if spec.identity:
+        batch = assign_identity(batch, spec.key[0], stored.select(F.col(spec.key[0]).cast("bigint")))
+    checked = check_batch(batch, name, parents)
+    names = [f"_key{i}" for i in range(len(spec.key))]
+    keys = [k.alias(n) for k, n in zip(key_columns(spec), names)]
+    held = stored.select(*keys).distinct().withColumn("_broken", F.array(F.lit("stored")))
+    checked = _with_rule(checked.select("*", *keys).join(held, names, "left")).drop(*names).checkpoint(eager=True)
+    if name == "employees":
+        checked = _manager_rule(checked, stored.select("employee_id"))
+    store.append_batch(rejected_view(checked, name), rejected, batch_id)
+    store.append_batch(conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True), path, batch_id)
+    return store.read_batch(spark, rejected, batch_id)
+
+
+def _with_rule(checked: DataFrame) -> DataFrame:
+    """``rules`` with those of ``_broken`` (null: none), which is dropped."""
+    more = F.coalesce("_broken", F.array().cast("array<string>"))
+    return checked.withColumn("rules", F.array_sort(F.array_distinct(F.concat("rules", more)))).drop("_broken")
 
 
-def stored_with_appends(spark: SparkSession, target: str, base: DataFrame) -> DataFrame:
-    """The stored order table: its base rows plus every appended batch."""
-    appended = store.read_batches(spark, store.stored_path(target, "order_headers_appended"))
-    return base.unionByName(appended)
+def incremental_order_load(db, batch: DataFrame, target: str, batch_id: str) -> DataFrame:
+    """Append a batch of order headers to the stored orders; the rejected rows with their rules."""
+    return append_rows(db, "order_headers", batch, target, batch_id)

@@ -9,9 +9,10 @@ rerun simply writes a new one: every accepted row is stored exactly once, and
 nothing is ever deleted (old versions can be removed by whoever owns the
 storage, once no reader needs them).
 
-Appended tables hold one sub-folder per batch id, each with its own versions;
-a batch that is already complete is not written again, so replaying a batch
-appends nothing twice.
+Batches appended to a table lie in sub-folders of it, one per batch id, each
+with its own versions. Readers of the table see its newest complete version and
+every complete batch appended since. A batch that is already complete is not
+written again, so replaying a batch appends nothing twice.
 
 Run folders for jobs that need scratch space are made under the session's
 ``spark.checkpoint.dir``, the shared folder the cluster names for this.
@@ -40,11 +41,6 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [str(s.getPath().toString()) for s in found]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest complete version folder of ``table``, or None."""
     markers = _glob(spark, f"{table.rstrip('/')}/{_VERSION}*/_SUCCESS")
@@ -65,12 +61,16 @@ def write_version(df: DataFrame, table: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of ``table``."""
+def read_table(spark: SparkSession, table: str, but: str | int | None = None) -> DataFrame:
+    """The rows of ``table``: its newest complete version and what was appended
+    since, without the batch ``but``."""
     version = latest_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no complete version of {table}")
-    return spark.read.parquet(version)
+    since = "" if version is None else version.rsplit("/", 1)[1]
+    batches = [v for name, v in _batches(spark, table).items() if name != f"batch={but}" and v.rsplit("/", 1)[1] > since]
+    found = [version] * (version is not None) + sorted(batches)
+    if not found:
+        raise FileNotFoundError(f"nothing is stored in {table}")
+    return spark.read.parquet(*found)
 
 
 def stored_path(target: str, name: str) -> str:
@@ -94,14 +94,23 @@ def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
         write_version(df, batch)
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: str | int) -> DataFrame:
+    """The rows appended to ``table`` as ``batch_id``."""
+    return spark.read.parquet(_batches(spark, table)[f"batch={batch_id}"])
+
+
+def _batches(spark: SparkSession, table: str) -> dict[str, str]:
+    """The newest complete version folder of every appended batch, by batch folder."""
+    newest: dict[str, str] = {}
+    for marker in _glob(spark, f"{table.rstrip('/')}/batch=*/{_VERSION}*/_SUCCESS"):
+        batch, version, _ = marker.rsplit("/", 2)
+        newest[batch.rsplit("/", 1)[1]] = max(newest.get(batch.rsplit("/", 1)[1], ""), f"{batch}/{version}")
+    return newest
+
+
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     """Every complete batch of an appended table, as one DataFrame."""
-    markers = _glob(spark, f"{table.rstrip('/')}/batch=*/{_VERSION}*/_SUCCESS")
-    newest: dict[str, str] = {}
-    for m in markers:
-        version = m.rsplit("/", 1)[0]
-        batch = version.rsplit("/", 1)[0]
-        newest[batch] = max(newest.get(batch, version), version)
+    newest = _batches(spark, table)
     if not newest:
         if schema is None:
             raise FileNotFoundError(f"no complete batch of {table}")

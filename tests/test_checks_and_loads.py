@@ -10,7 +10,7 @@ from edge_tables import edge_tables
 from orderlens.operators import integrity
 from orderlens.operators.defaults import apply_defaults
 from orderlens.operators.identity import assign_identity
-from orderlens.plans import loading
+from orderlens.plans import feed, loading
 from orderlens.sources import open_tables, store
 from orderlens.sources.conform import conform_order_details, conform_order_headers, conform_table
 from orderlens.sources.schema import LOAD_ORDER, SPECS
@@ -152,17 +152,55 @@ def test_resumed_load_equals_one_run(spark, odd, scratch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_incremental_load_rejects_stored_ids(spark, scratch):
+def test_appended_orders_reach_the_stored_table(spark, scratch):
+    """A batch is read back with the stored orders, a replay changes nothing, and no id is stored twice."""
     db = edge_tables(spark)
-    stored = conform_table(db.order_headers.filter(F.col("order_id") <= 3), "order_headers")
+    parents = {p: loading.load_tables(db, scratch, (p,))[p].accepted for p in ("customers", "employees", "shippers")}
+    loading.load_table(db, "order_headers", scratch, parents, batch=db.order_headers.filter(F.col("order_id") <= 3))
     batch = db.order_headers.filter(F.col("order_id") >= 3)
-    rejected = {r.order_id: r.rules for r in loading.incremental_order_load(db, stored, batch, scratch, "b1").collect()}
-    assert rejected == {3: ["stored"]}
-    again = loading.incremental_order_load(db, stored, batch, scratch, "b1")
-    assert again.count() == 1
-    appended = loading.stored_with_appends(spark, scratch, stored)
-    assert appended.groupBy("order_id").count().filter("count > 1").count() == 0
-    assert sorted(r.order_id for r in appended.collect()) == [1, 2, 3, 4, 5, 6]
+    for _ in range(2):
+        rejected = {r.order_id: r.rules for r in loading.incremental_order_load(db, batch, scratch, "b1").collect()}
+        assert rejected == {3: ["stored"]}
+        assert sorted(r.order_id for r in store.read_stored(spark, scratch, "order_headers").collect()) == [1, 2, 3, 4, 5, 6]
+    new = batch.limit(1).withColumn("order_id", F.lit(None).cast("bigint"))
+    again = loading.incremental_order_load(db, batch.unionByName(new), scratch, "b2")
+    assert {tuple(r.rules) for r in again.collect()} == {("stored",)}
+    assert sorted(r.order_id for r in store.read_stored(spark, scratch, "order_headers").collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_appended_staff_may_report_to_stored_staff(spark, scratch):
+    def e(i, m):
+        return (i, "L", "F") + (None,) * 13 + (m,) + (None,)
+
+    schema = SPECS["employees"].schema
+    db = edge_tables(spark).with_tables(employees=spark.createDataFrame([e(1, None), e(2, 1)], schema))
+    loading.load_employees(db, scratch)
+    batch = spark.createDataFrame([e(3, 2), e(4, 3), e(5, 99), e(6, 5), e(2, 1)], schema)
+    rejected = loading.append_rows(db, "employees", batch, scratch, "b1")
+    assert {r.employee_id: r.rules for r in rejected.collect()} == {5: ["manager"], 6: ["manager"], 2: ["stored"]}
+    assert {r.employee_id for r in store.read_stored(spark, scratch, "employees").collect()} == {1, 2, 3, 4}
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    lines = spark.createDataFrame([(1, 2, 40000), (1, 3, None)], "order_id long, product_id long, quantity int")
+    filled = apply_defaults(lines, "order_details")
+    assert [r.quantity for r in filled.collect()] == [40000, None]
+    assert [r.quantity for r in apply_defaults(lines.drop("quantity"), "order_details").collect()] == [1, 1]
+    assert apply_defaults(filled, "order_details").schema == filled.schema
+
+
+def test_the_last_revision_wins(spark, scratch):
+    """The later revision has an earlier ship date and a lower freight than the one before."""
+    def order(day, freight):
+        return (1, "AAAAA", 1, None, None, dt.datetime(1997, 8, day), 1, Decimal(freight)) + (None,) * 6
+
+    schema = SPECS["order_headers"].schema
+    for n, row in enumerate([order(3, 5), order(11, 9), order(2, 4)]):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/feed/{n}")
+    feeds = spark.read.schema(schema).parquet(*[f"{scratch}/feed/{n}" for n in range(3)])
+    assert [r.shipped_date.day for r in feed.latest_per_order(feed.with_arrival(feeds)).collect()] == [2]
+    store.write_version(spark.createDataFrame([order(20, 20)], schema), f"{scratch}/stored")
+    assert [r.shipped_date.day for r in feed.upsert_orders(spark, feed.with_arrival(feeds), f"{scratch}/stored").collect()] == [2]
 
 
 @pytest.mark.parametrize("when", [dt.datetime(1997, 12, 31)])
