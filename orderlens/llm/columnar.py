@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,18 @@ from ..sources.store import checkpoint_base
 BATCH_BYTES = 8 << 20
 
 
+#: What this Python worker keeps from one task to the next: one thing at a time, as workers serve many kinds of tasks.
+_KEPT: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], object]):
+    """The object that ``make`` gave for ``key`` in this process, unless another took its place since."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder: computed once, safe from lost executors."""
     checkpoint_base(df.sparkSession)

@@ -25,11 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columnar import by_bytes, extended, with_columns, without, word_codes
+from .columnar import by_bytes, extended, kept, with_columns, without, word_codes
 
 UNKNOWN = "und"
 #: Words remembered per worker; beyond that the memory starts anew, which changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def features(word: str) -> list[str]:
@@ -103,17 +103,9 @@ class LanguageModel:
         return names, np.clip(np.where(lengths > 0, shares.max(1, initial=0), 0.0), 0, 1).astype(float)
 
 
-#: The model last used by this Python worker, with the words it remembers.
-_IN_USE: dict[bytes, LanguageModel] = {}
-
-
 def in_use(model: LanguageModel) -> LanguageModel:
-    """``model``, or its equal that earlier tasks of this worker have used."""
-    key = hashlib.sha1(model.weights.tobytes() + model.transitions.tobytes()).digest()
-    if key not in _IN_USE:
-        _IN_USE.clear()
-        _IN_USE[key] = model
-    return _IN_USE[key]
+    """``model``, or its equal that earlier tasks of this worker have used, with the words it remembers."""
+    return kept(hashlib.sha1(model.weights.tobytes() + model.transitions.tobytes()).digest(), lambda: model)
 
 
 def posterior_sums(codes: np.ndarray, emit: np.ndarray, starts: np.ndarray, lengths: np.ndarray, move: np.ndarray,
@@ -258,7 +250,7 @@ def learn(docs: DataFrame, texts: int = 300, words: int = 100) -> LanguageModel
     parts = F.split("text", r"\s+")
     begin = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size(parts) - words))
     drawn = F.array_join(F.slice(parts, begin.cast("int"), words), " ").alias("words")
-    rows = known.where(draw < share).select("lang", drawn).orderBy("lang", "words").collect()
+    rows = sorted(known.where(draw < share).select("lang", drawn).collect())
     samples: dict[str, list[list[str]]] = {}
     for row, text in zip(rows, letters(pa.array([r["words"] for r in rows], pa.string())).to_pylist()):
         if text.strip():

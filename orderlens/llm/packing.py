@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .columnar import by_bytes, stored, word_codes
+from .columnar import by_bytes, kept, stored, word_codes
 
 END_ID = 1
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 #: Words whose ids a worker remembers; beyond that the memory starts anew, which changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def spaced(texts: pa.Array) -> pa.Array:
@@ -43,48 +43,37 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def remember(self, words: list[str]) -> None:
-        """Learn the ids of ``words``, which hold no space; equal parts of words are looked up once."""
+        """Learn the ids of ``words``, which hold no space, as bytes."""
         plain = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
         if len(plain) != len(words):
             plain = [self.tokenizer.normalizer.normalize_str(w) for w in words]
         split, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
         for word, text in zip(words, plain):
-            ids: list[int] = []
-            for part in [text] if text.isascii() and text.isalpha() else [p for p, _ in split(text)]:
-                if part not in self.parts:
-                    self.parts[part] = [t.id for t in model.tokenize(part)]
-                ids += self.parts[part]
-            self.known[word] = ids
+            parts = [text] if text.isascii() and text.isalpha() else [p for p, _ in split(text)]
+            self.known[word] = array("I", [t.id for part in parts for t in model.tokenize(part)]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids begin (and the last one's end), and all ids in a row."""
         starts, codes, words = word_codes(spaced(texts), lambda x: pc.split_pattern(x, " "))
         if len(self.known) > REMEMBERED:
-            self.known, self.parts = {}, {}
+            self.known = {}
         if new := [w for w in words if w not in self.known]:
             self.remember(new)
         ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = np.frombuffer(b"".join(ids), np.uint32)
         lengths = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
         return ends[starts], table[np.arange(ends[-1]) + np.repeat(shift, lengths)]
 
 
-#: The tokenizer last used by this Python worker, with the words it remembers.
-_IN_USE: dict[str, WordIds] = {}
-
-
 def tokenizer(path: str) -> WordIds:
-    if path not in _IN_USE:
-        _IN_USE.clear()
-        _IN_USE[path] = WordIds(path)
-    return _IN_USE[path]
+    """The tokenizer at ``path`` with the words that this worker remembers."""
+    return kept(path, lambda: WordIds(path))
 
 
 def cut(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
