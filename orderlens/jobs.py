@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import identity, integrity
 from orderlens.operators.defaults import apply_defaults
-from orderlens.plans import approx, basket, customers, feed, loading, orders, products, sales, staff, views
+from orderlens.plans import (
+    approx,
+    basket,
+    costs,
+    customers,
+    feed,
+    loading,
+    mart,
+    orders,
+    products,
+    sales,
+    staff,
+    stock,
+    views,
+)
 from orderlens.sources import open_tables, store
 from orderlens.sources.conform import conform_customers as _conform_customers
 from orderlens.sources.conform import conform_order_details as _conform_order_details
@@ -32,6 +46,28 @@ def _db(spark: SparkSession, path: str):
     return open_tables(spark, path)
 
 
+def _report(report, steps: bool = False):
+    """``report``, which takes tables, as a job over a data folder; with ``steps`` it stores some on its way."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        if steps:
+            store.checkpoint_base(spark)
+        return report(_db(spark, path))
+
+    job.__doc__ = report.__doc__
+    return job
+
+
+def _load(load):
+    """``load``, which takes tables and a target, as a job that stores into a fresh run folder."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return load(_db(spark, path), store.run_folder(spark, "load"))
+
+    job.__doc__ = load.__doc__
+    return job
+
+
 # -- typed reads, defaults and ids ---------------------------------------------
 
 def conform_order_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -52,175 +88,62 @@ def apply_line_defaults(spark: SparkSession, path: str, batch: DataFrame | None
     return apply_defaults(lines, "order_details")
 
 
-def assign_product_ids(spark: SparkSession, path: str) -> DataFrame:
-    store.checkpoint_base(spark)
-    return identity.assign_product_ids(_db(spark, path))
+assign_product_ids = _report(identity.assign_product_ids, steps=True)
 
 
 # -- checks ------------------------------------------------------------------
 
-def check_not_null(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.check_not_null(_db(spark, path))
-
-
-def check_domains(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.check_domains(_db(spark, path))
-
-
-def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.check_primary_keys(_db(spark, path))
-
-
-def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.check_foreign_keys(_db(spark, path))
-
-
-def check_manager_references(spark: SparkSession, path: str) -> DataFrame:
-    return integrity.check_manager_references(_db(spark, path))
-
-
-def management_chain(spark: SparkSession, path: str) -> DataFrame:
-    store.checkpoint_base(spark)
-    return staff.management_chain(_db(spark, path))
-
-
-def management_span(spark: SparkSession, path: str) -> DataFrame:
-    store.checkpoint_base(spark)
-    return staff.management_span(_db(spark, path))
-
-
-def territory_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return staff.territory_coverage(_db(spark, path))
+check_not_null = _report(integrity.check_not_null)
+check_domains = _report(integrity.check_domains)
+check_primary_keys = _report(integrity.check_primary_keys)
+check_foreign_keys = _report(integrity.check_foreign_keys)
+check_manager_references = _report(integrity.check_manager_references)
+management_chain = _report(staff.management_chain, steps=True)
+management_span = _report(staff.management_span, steps=True)
+territory_coverage = _report(staff.territory_coverage)
 
 
 # -- approximate summaries ---------------------------------------------------
 
-def approx_distinct_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_month(_db(spark, path))
-
-
-def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_order_value_quantiles(_db(spark, path))
-
-
-def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_top_products(_db(spark, path))
-
-
-def approx_ship_days_percentiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_ship_days_percentiles(_db(spark, path))
+approx_distinct_customers_by_month = _report(approx.approx_distinct_customers_by_month)
+approx_order_value_quantiles = _report(approx.approx_order_value_quantiles)
+approx_top_products = _report(approx.approx_top_products)
+approx_ship_days_percentiles = _report(approx.approx_ship_days_percentiles)
 
 
 # -- loads -------------------------------------------------------------------
 
-def _load(spark: SparkSession, path: str, fn) -> DataFrame:
-    return fn(_db(spark, path), store.run_folder(spark, "load"))
-
-
-def load_order_headers(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_order_headers)
-
-
-def load_order_details(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_order_details)
-
-
-def load_customers(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_customers)
-
-
-def load_products(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_products)
-
-
-def load_employees(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_employees)
-
-
-def load_catalog_tables(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_catalog_tables)
-
-
-def load_territory_tables(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_territory_tables)
-
-
-def load_customer_demographics(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_customer_demographics)
-
-
-def load_all_tables(spark: SparkSession, path: str) -> DataFrame:
-    return _load(spark, path, loading.load_all_tables)
-
-
-def dedupe_order_feed(spark: SparkSession, path: str) -> DataFrame:
-    return feed.dedupe_order_feed(_db(spark, path))
+load_order_headers = _load(loading.load_order_headers)
+load_order_details = _load(loading.load_order_details)
+load_customers = _load(loading.load_customers)
+load_products = _load(loading.load_products)
+load_employees = _load(loading.load_employees)
+load_catalog_tables = _load(loading.load_catalog_tables)
+load_territory_tables = _load(loading.load_territory_tables)
+load_customer_demographics = _load(loading.load_customer_demographics)
+load_all_tables = _load(loading.load_all_tables)
+build_sales_mart = _load(mart.build_sales_mart)
+dedupe_order_feed = _report(feed.dedupe_order_feed)
 
 
 # -- reports: sixteen standard reports and seven parameterised ones ----------
 
-def order_subtotals(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_subtotals(_db(spark, path))
-
-
-def order_details_extended(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_details_extended(_db(spark, path))
-
-
-def orders_qry(spark: SparkSession, path: str) -> DataFrame:
-    return orders.orders_qry(_db(spark, path))
-
-
-def invoices(spark: SparkSession, path: str) -> DataFrame:
-    return orders.invoices(_db(spark, path))
-
-
-def current_product_list(spark: SparkSession, path: str) -> DataFrame:
-    return products.current_product_list(_db(spark, path))
-
-
-def alphabetical_list_of_products(spark: SparkSession, path: str) -> DataFrame:
-    return products.alphabetical_list_of_products(_db(spark, path))
-
-
-def products_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return products.products_by_category(_db(spark, path))
-
-
-def products_above_average_price(spark: SparkSession, path: str) -> DataFrame:
-    return products.products_above_average_price(_db(spark, path))
-
-
-def customer_and_suppliers_by_city(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_and_suppliers_by_city(_db(spark, path))
-
-
-def product_sales_for_year(spark: SparkSession, path: str) -> DataFrame:
-    return sales.product_sales_for_year(_db(spark, path))
-
-
-def category_sales_for_year(spark: SparkSession, path: str) -> DataFrame:
-    return sales.category_sales_for_year(_db(spark, path))
-
-
-def sales_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.sales_by_category(_db(spark, path))
-
-
-def quarterly_orders(spark: SparkSession, path: str) -> DataFrame:
-    return customers.quarterly_orders(_db(spark, path))
-
-
-def sales_totals_by_amount(spark: SparkSession, path: str) -> DataFrame:
-    return sales.sales_totals_by_amount(_db(spark, path))
-
-
-def summary_of_sales_by_quarter(spark: SparkSession, path: str) -> DataFrame:
-    return sales.summary_of_sales_by_quarter(_db(spark, path))
-
-
-def summary_of_sales_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return sales.summary_of_sales_by_year(_db(spark, path))
+order_subtotals = _report(orders.order_subtotals)
+order_details_extended = _report(orders.order_details_extended)
+orders_qry = _report(orders.orders_qry)
+invoices = _report(orders.invoices)
+current_product_list = _report(products.current_product_list)
+alphabetical_list_of_products = _report(products.alphabetical_list_of_products)
+products_by_category = _report(products.products_by_category)
+products_above_average_price = _report(products.products_above_average_price)
+customer_and_suppliers_by_city = _report(customers.customer_and_suppliers_by_city)
+product_sales_for_year = _report(sales.product_sales_for_year)
+category_sales_for_year = _report(sales.category_sales_for_year)
+sales_by_category = _report(sales.sales_by_category)
+quarterly_orders = _report(customers.quarterly_orders)
+sales_totals_by_amount = _report(sales.sales_totals_by_amount)
+summary_of_sales_by_quarter = _report(sales.summary_of_sales_by_quarter)
+summary_of_sales_by_year = _report(sales.summary_of_sales_by_year)
 
 
 def cust_order_hist(spark: SparkSession, path: str, customer_id: str = SAMPLE_CUSTOMER) -> DataFrame:
@@ -254,119 +177,46 @@ def category_product_sales(spark: SparkSession, path: str, category_name: str =
     return sales.category_product_sales(_db(spark, path), category_name, ord_year)
 
 
-def register_report_views(spark: SparkSession, path: str) -> DataFrame:
-    return views.register_report_views(_db(spark, path))
+register_report_views = _report(views.register_report_views)
 
 
 # -- bulk forms and further reports ------------------------------------------------
 
-def customer_order_history_all(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_order_history_all(_db(spark, path))
-
-
-def order_receipts_all(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_receipts_all(_db(spark, path))
-
-
-def employee_sales_totals(spark: SparkSession, path: str) -> DataFrame:
-    return sales.employee_sales_totals(_db(spark, path))
-
-
-def yearly_sales_totals(spark: SparkSession, path: str) -> DataFrame:
-    return sales.yearly_sales_totals(_db(spark, path))
-
-
-def quarterly_sales_totals(spark: SparkSession, path: str) -> DataFrame:
-    return sales.quarterly_sales_totals(_db(spark, path))
-
-
-def category_sales_all_years(spark: SparkSession, path: str) -> DataFrame:
-    return sales.category_sales_all_years(_db(spark, path))
-
-
-def invoice_totals(spark: SparkSession, path: str) -> DataFrame:
-    return orders.invoice_totals(_db(spark, path))
-
-
-def late_shipments_by_shipper(spark: SparkSession, path: str) -> DataFrame:
-    return sales.late_shipments_by_shipper(_db(spark, path))
-
-
-def freight_by_shipper_year(spark: SparkSession, path: str) -> DataFrame:
-    return sales.freight_by_shipper_year(_db(spark, path))
-
-
-def products_to_reorder(spark: SparkSession, path: str) -> DataFrame:
-    return products.products_to_reorder(_db(spark, path))
-
-
-def supplier_sales(spark: SparkSession, path: str) -> DataFrame:
-    return sales.supplier_sales(_db(spark, path))
-
-
-def top_products_per_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.top_products_per_category(_db(spark, path))
-
-
-def customer_first_last_orders(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_first_last_orders(_db(spark, path))
-
-
-def days_between_orders(spark: SparkSession, path: str) -> DataFrame:
-    return customers.days_between_orders(_db(spark, path))
-
-
-def running_daily_sales(spark: SparkSession, path: str) -> DataFrame:
-    return sales.running_daily_sales(_db(spark, path))
-
-
-def sales_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return sales.sales_rollup(_db(spark, path))
-
-
-def category_sales_year_over_year(spark: SparkSession, path: str) -> DataFrame:
-    return sales.category_sales_year_over_year(_db(spark, path))
-
-
-def basket_product_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return basket.basket_product_pairs(_db(spark, path))
-
-
-def discount_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return sales.discount_by_category(_db(spark, path))
-
-
-def customer_retention_by_cohort(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_retention_by_cohort(_db(spark, path))
-
-
-def sales_by_region(spark: SparkSession, path: str) -> DataFrame:
-    return staff.sales_by_region(_db(spark, path))
-
-
-def customers_by_demographic(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customers_by_demographic(_db(spark, path))
-
-
-def duplicate_product_names(spark: SparkSession, path: str) -> DataFrame:
-    return products.duplicate_product_names(_db(spark, path))
-
-
-def customer_revenue_ranking(spark: SparkSession, path: str) -> DataFrame:
-    store.checkpoint_base(spark)
-    return customers.customer_revenue_ranking(_db(spark, path))
-
-
-def sales_by_ship_country(spark: SparkSession, path: str) -> DataFrame:
-    return sales.sales_by_ship_country(_db(spark, path))
-
-
-def unshipped_backlog(spark: SparkSession, path: str) -> DataFrame:
-    return sales.unshipped_backlog(_db(spark, path))
-
-
-def line_price_audit(spark: SparkSession, path: str) -> DataFrame:
-    return products.line_price_audit(_db(spark, path))
+customer_order_history_all = _report(customers.customer_order_history_all)
+order_receipts_all = _report(orders.order_receipts_all)
+employee_sales_totals = _report(sales.employee_sales_totals)
+yearly_sales_totals = _report(sales.yearly_sales_totals)
+quarterly_sales_totals = _report(sales.quarterly_sales_totals)
+category_sales_all_years = _report(sales.category_sales_all_years)
+invoice_totals = _report(orders.invoice_totals)
+late_shipments_by_shipper = _report(sales.late_shipments_by_shipper)
+freight_by_shipper_year = _report(sales.freight_by_shipper_year)
+products_to_reorder = _report(products.products_to_reorder)
+supplier_sales = _report(sales.supplier_sales)
+top_products_per_category = _report(sales.top_products_per_category)
+customer_first_last_orders = _report(customers.customer_first_last_orders)
+days_between_orders = _report(customers.days_between_orders)
+running_daily_sales = _report(sales.running_daily_sales)
+sales_rollup = _report(sales.sales_rollup)
+category_sales_year_over_year = _report(sales.category_sales_year_over_year)
+basket_product_pairs = _report(basket.basket_product_pairs)
+discount_by_category = _report(sales.discount_by_category)
+customer_retention_by_cohort = _report(customers.customer_retention_by_cohort)
+sales_by_region = _report(staff.sales_by_region)
+team_sales_by_manager = _report(staff.team_sales_by_manager, steps=True)
+order_line_margin = _report(costs.order_line_margin)
+shipper_cost_per_kg = _report(costs.shipper_cost_per_kg)
+allocate_stock_to_backlog = _report(stock.allocate_stock_to_backlog, steps=True)
+customers_by_demographic = _report(customers.customers_by_demographic)
+duplicate_product_names = _report(products.duplicate_product_names)
+customer_revenue_ranking = _report(customers.customer_revenue_ranking, steps=True)
+sales_by_ship_country = _report(sales.sales_by_ship_country)
+unshipped_backlog = _report(sales.unshipped_backlog)
+line_price_audit = _report(products.line_price_audit)
+
+
+def product_demand_forecast(spark: SparkSession, path: str, month: dt.date = dt.date(1998, 12, 1)) -> DataFrame:
+    return stock.product_demand_forecast(_db(spark, path), month)
 
 
 # -- streams -----------------------------------------------------------------

@@ -1,15 +1,13 @@
 """Walks over the manager hierarchy (each employee row links to its manager).
 
-Both walks are iterative DataFrame jobs whose number of rounds is the height
-of the hierarchy, not its size; each round joins only the current frontier to
-the link table, and the frontier is checkpointed so lineage stays short.
-
-* ``management_chain``: labels propagate down from the seeds of every walk's
-  end (employees without manager, links to missing managers, links to a
-  repeated id); employees never reached lie on or lead into a cycle.
-* ``management_span``: leaves are peeled bottom-up (Kahn's order), each
-  passing ``1 + its own total`` to its manager; what is never peeled is a
-  cycle, whose members share the cycle and everything hanging below it.
+Both walks double the distance they have followed in every round, so a chain of
+a thousand managers takes about ten rounds, each a join on the employee id. The
+result of a round is checkpointed, which keeps lineage short.
+
+* ``management_chain``: every employee jumps ahead until it meets the end of
+  its walk; those that never do lie on a cycle or lead into one.
+* ``team_sums``: sums move up towards the top, from twice as far below in every
+  round. The members of a cycle report to each other, so a cycle counts as one.
 """
 
 from __future__ import annotations
@@ -18,126 +16,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _nodes(employees: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(unique ids with their manager, repeated ids)."""
-    counts = employees.filter(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("reports_to", ignorenulls=False).alias("reports_to")
-    )
-    unique = counts.filter(F.col("_rows") == 1).select(F.col("employee_id").alias("id"), F.col("reports_to").alias("parent"))
-    repeated = counts.filter(F.col("_rows") > 1).select(F.col("employee_id").alias("id"))
-    return unique, repeated
-
+def management_chain(db) -> DataFrame:
+    """Per employees row: status ('top', 'missing', 'cycle' or 'ambiguous'),
+    depth to the top manager and the top manager's id (both only for 'top').
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
+    A walk that comes to an id of several rows is ambiguous.
+    """
+    rows = db.employees.select("employee_id", "reports_to")
+    ids = rows.filter(F.col("employee_id").isNotNull()).groupBy(F.col("employee_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("reports_to").alias("parent")
+    ).checkpoint(eager=True)
+    known = ids.select(F.col("id").alias("parent"), F.col("_rows").alias("_parents"))
 
+    def first_step(links: DataFrame, own: str) -> DataFrame:
+        """``links`` with where the walk stands after one link, and how it ended if it did."""
+        status = (F.when(F.col("parent").isNull(), "top").when(F.col("_parents").isNull(), "missing")
+                  .when(F.col("_parents") > 1, "ambiguous"))
+        return links.join(known, "parent", "left").select(
+            own,
+            F.when(status.isNull(), F.col("parent")).alias("at"),
+            F.col("parent").isNotNull().cast("bigint").alias("depth"),
+            status.alias("status"),
+            F.when(status == "top", F.col(own)).alias("top"),
+        )
 
-def management_chain(db) -> DataFrame:
-    """Per employees row: status ('top', 'missing', 'cycle' or 'ambiguous'),
-    depth to the top manager and the top manager's id (both only for 'top')."""
-    employees = db.employees
-    unique, repeated = _nodes(employees)
-    unique = unique.checkpoint(eager=True)
-    all_ids = employees.select(F.col("employee_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
-
-    tops = unique.filter(F.col("parent").isNull()).select(
-        "id", F.lit("top").alias("status"), F.lit(0).alias("depth"), F.col("id").alias("top")
-    )
-    linked = unique.filter(F.col("parent").isNotNull())
-    missing = linked.join(all_ids.withColumnRenamed("id", "parent"), "parent", "left_anti").select(
-        "id", F.lit("missing").alias("status"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("bigint").alias("top")
-    )
-    ambiguous = linked.join(repeated.withColumnRenamed("id", "parent"), "parent", "left_semi").select(
-        "id", F.lit("ambiguous").alias("status"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("bigint").alias("top")
-    )
-    frontier = tops.unionByName(missing).unionByName(ambiguous).checkpoint(eager=True)
-    labelled = [frontier]
-    while not _is_empty(frontier):
-        frontier = (
-            linked.join(frontier.select(F.col("id").alias("parent"), "status", "depth", "top"), "parent")
-            .select("id", "status", (F.col("depth") + 1).alias("depth"), "top")
-            .checkpoint(eager=True)
+    def jumped(walks: DataFrame, ahead: DataFrame, own: str) -> DataFrame:
+        """Every walk continued by that of the employee where it stands."""
+        further = ahead.select(F.col("id").alias("at"), *[F.col(c).alias(f"_{c}") for c in ("at", "depth", "status", "top")])
+        return walks.join(further, "at", "left").select(
+            own,
+            F.col("_at").alias("at"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.coalesce("status", "_status").alias("status"),
+            F.coalesce("top", "_top").alias("top"),
         )
-        labelled.append(frontier)
-    labels = labelled[0]
-    for f in labelled[1:]:
-        labels = labels.unionByName(f)
-
-    # Each row's walk: its own link, then the walk of its manager's id.
-    rows = employees.select("employee_id", "reports_to")
-    via = labels.select(F.col("id").alias("reports_to"), F.col("status").alias("_s"), F.col("depth").alias("_d"),
-                        F.col("top").alias("_t"))
-    rep = repeated.select(F.col("id").alias("reports_to"), F.lit(True).alias("_rep"))
-    known = all_ids.select(F.col("id").alias("reports_to"), F.lit(True).alias("_known"))
-    j = rows.join(via, "reports_to", "left").join(rep, "reports_to", "left").join(known, "reports_to", "left")
-    status = (
-        F.when(F.col("reports_to").isNull(), F.lit("top"))
-        .when(F.col("_known").isNull(), F.lit("missing"))
-        .when(F.col("_rep").isNotNull(), F.lit("ambiguous"))
-        .when(F.col("_s").isNotNull(), F.col("_s"))
-        .otherwise(F.lit("cycle"))
-    )
-    is_top = status == F.lit("top")
-    depth = F.when(F.col("reports_to").isNull(), F.lit(0)).when(is_top, F.col("_d") + 1)
-    top = F.when(F.col("reports_to").isNull(), F.col("employee_id")).when(is_top, F.col("_t"))
-    return j.select(
+
+    walks = first_step(ids.filter(F.col("_rows") == 1), "id").checkpoint(eager=True)
+    going, before = walks.filter(F.col("status").isNull()).count(), -1
+    # If no walk ends within a round, the rest go in circles.
+    while going not in (0, before):
+        walks = jumped(walks, walks, "id").checkpoint(eager=True)
+        going, before = walks.filter(F.col("status").isNull()).count(), going
+    ended = jumped(first_step(rows.withColumnRenamed("reports_to", "parent"), "employee_id"), walks, "employee_id")
+    top = F.col("status") == "top"
+    return ended.select(
         "employee_id",
-        status.alias("status"),
-        depth.cast("int").alias("depth"),
-        top.cast("bigint").alias("top_manager_id"),
+        F.coalesce("status", F.lit("cycle")).alias("status"),
+        F.when(top, F.col("depth")).cast("int").alias("depth"),
+        F.when(top, F.col("top")).cast("bigint").alias("top_manager_id"),
     )
 
 
+def manager_links(employees: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` of every employee. A manager who isn't an employee counts as none; an id
+    of several rows follows the smallest of its managers."""
+    links = employees.filter(F.col("employee_id").isNotNull()).groupBy(F.col("employee_id").alias("id")).agg(
+        F.min("reports_to").alias("_manager"))
+    known = links.select(F.col("id").alias("parent"))
+    return links.join(known, F.col("_manager") == F.col("parent"), "left").select("id", "parent")
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` twice as far away; without those that have none."""
+    ahead = steps.select(F.col("id").alias("parent"), F.col("parent").alias("_next"))
+    return steps.join(ahead, "parent").select("id", F.col("_next").alias("parent")).checkpoint(eager=True)
+
+
+def cycles(links: DataFrame) -> DataFrame:
+    """``id`` and ``cycle``, the smallest id on the same cycle, of everyone on a cycle of ``links``."""
+    steps = links.filter(F.col("parent").isNotNull())
+    reached, before = steps.select("parent").distinct().count(), -1
+    # Employees that others reach over ever longer ways are on cycles once they stop getting fewer.
+    while reached not in (0, before):
+        steps = _doubled(steps)
+        reached, before = steps.select("parent").distinct().count(), reached
+    members = steps.select(F.col("parent").alias("id")).distinct()
+    labels = links.join(members, "id", "left_semi").withColumn("cycle", F.col("id")).checkpoint(eager=True)
+    while reached:
+        ahead = labels.select(F.col("id").alias("parent"), F.col("parent").alias("_next"), F.col("cycle").alias("_cycle"))
+        labels = labels.join(ahead, "parent").select(
+            "id", F.col("_next").alias("parent"), F.least("cycle", "_cycle").alias("cycle"), (F.col("_cycle") < F.col("cycle")).alias("_lower")
+        ).checkpoint(eager=True)
+        reached = not labels.filter("_lower").isEmpty()
+    return labels.select("id", "cycle")
+
+
+def team_sums(links: DataFrame, values: DataFrame, by: list[str], sums: list[str]) -> DataFrame:
+    """Per ``id`` and ``by`` the ``sums`` of ``values`` over the id's team: itself and everyone who
+    reports to it, directly or through others, each once.
+
+    ``links`` are those of ``manager_links``; ``values`` has ``id``, ``by`` and ``sums``.
+    """
+    links = links.checkpoint(eager=True)
+    circles = cycles(links)
+    groups = links.join(circles, "id", "left").select("id", "parent", "cycle", F.coalesce("cycle", "id").alias("group")).checkpoint(eager=True)
+    leads = groups.select(F.col("id").alias("parent"), F.col("group").alias("_lead"))
+    steps = groups.filter(F.col("cycle").isNull()).select("id", "parent").join(leads, "parent").select("id", F.col("_lead").alias("parent"))
+    added = [F.sum(c).alias(c) for c in sums]
+    totals = values.join(groups.select("id", "group"), "id").groupBy("group", *by).agg(*added).withColumnRenamed("group", "id")
+    totals = totals.checkpoint(eager=True)
+    while not steps.isEmpty():
+        risen = totals.join(steps, "id").select(F.col("parent").alias("id"), *by, *sums)
+        totals = totals.unionByName(risen).groupBy("id", *by).agg(*added).checkpoint(eager=True)
+        steps = _doubled(steps)
+    return groups.select("id", "group").join(totals.withColumnRenamed("id", "group"), "group").select("id", *by, *sums)
+
+
 def management_span(db) -> DataFrame:
     """Per distinct employee id: direct reports and everyone reporting to them
     through any number of managers (cycle members count their whole cycle)."""
-    e = db.employees.filter(F.col("employee_id").isNotNull())
-    links = e.select(F.col("employee_id").alias("id"), F.col("reports_to").alias("parent")).distinct()
-    ids = e.select(F.col("employee_id").alias("id")).distinct()
-    direct = (
-        links.filter(F.col("parent").isNotNull())
-        .groupBy("parent")
-        .agg(F.countDistinct("id").alias("direct"))
-        .withColumnRenamed("parent", "id")
-    )
-    # Links to missing managers count for nobody.
-    live = links.join(ids.withColumnRenamed("id", "parent"), "parent", "left_semi")
-    nodes = ids.join(live, "id", "left").select("id", "parent", F.lit(0).cast("bigint").alias("acc"))
-    nodes = nodes.checkpoint(eager=True)
-    totals = []
-    while True:
-        has_child = nodes.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("id")).distinct()
-        leaves = nodes.join(has_child, "id", "left_anti").checkpoint(eager=True)
-        if _is_empty(leaves):
-            break
-        totals.append(leaves.select("id", F.col("acc").alias("total")))
-        passed = leaves.filter(F.col("parent").isNotNull()).groupBy("parent").agg(
-            F.sum(F.col("acc") + 1).alias("_add")
-        ).withColumnRenamed("parent", "id")
-        nodes = (
-            nodes.join(leaves.select("id"), "id", "left_anti")
-            .join(passed, "id", "left")
-            .select("id", "parent", (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0))).alias("acc"))
-            .checkpoint(eager=True)
-        )
-    # What remains are cycle members; label each cycle by its smallest id.
-    cyc = nodes.withColumn("label", F.col("id"))
-    while True:
-        succ = cyc.select(F.col("id").alias("parent"), F.col("label").alias("_pl"))
-        nxt = cyc.join(succ, "parent", "left").select(
-            "id", "parent", "acc", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = nxt.join(cyc.select("id", F.col("label").alias("_old")), "id").filter(F.col("label") != F.col("_old"))
-        cyc = nxt
-        if _is_empty(changed):
-            break
-    per_cycle = cyc.groupBy("label").agg(F.count(F.lit(1)).alias("_size"), F.sum("acc").alias("_below"))
-    cycle_totals = cyc.join(per_cycle, "label").select("id", (F.col("_size") - 1 + F.col("_below")).alias("total"))
-    all_totals = cycle_totals
-    for t in totals:
-        all_totals = all_totals.unionByName(t)
-    return ids.join(direct, "id", "left").join(all_totals, "id", "left").select(
+    links = manager_links(db.employees)
+    direct = links.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("direct"))
+    teams = team_sums(links, links.select("id", F.lit(1).cast("bigint").alias("members")), [], ["members"])
+    return teams.join(direct, "id", "left").select(
         F.col("id").alias("employee_id"),
-        F.coalesce(F.col("direct"), F.lit(0)).cast("bigint").alias("direct"),
-        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce("direct", F.lit(0)).cast("bigint").alias("direct"),
+        (F.col("members") - 1).cast("bigint").alias("total"),
     )

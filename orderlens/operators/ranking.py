@@ -60,3 +60,24 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop(PARTITION_COLUMN, "_local", "_offset")
     )
+
+
+def sum_before(df: DataFrame, group: str, order: list[str], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows of the same ``group`` that come earlier in ``order``.
+
+    ``order`` must tell the rows of a group apart. A group of any size spreads
+    over the range partitions; each adds what earlier partitions hold of it.
+    """
+    ranged = _ranged(df, [F.col(group), *map(F.col, order)], partitions)
+    earlier = Window.partitionBy(PARTITION_COLUMN, group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(F.col(PARTITION_COLUMN).alias("_of"), F.col(group).alias("_group")).agg(F.sum(value).alias("_sum"))
+    ahead = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    held = parts.withColumn("_held", F.sum("_sum").over(ahead)).filter(F.col("_held").isNotNull()).drop("_sum")
+    same = (F.col(PARTITION_COLUMN) == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group"))
+    return (
+        ranged.withColumn("_local", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+        .join(held, same, "left")
+        .withColumn(name, F.col("_local") + F.coalesce("_held", F.lit(0)))
+        .drop(PARTITION_COLUMN, "_local", "_of", "_group", "_held")
+    )

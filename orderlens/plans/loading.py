@@ -188,17 +188,20 @@ def load_table(db, name: str, target: str, parents: dict[str, DataFrame] | None
     id_col = spec.key[0]
     if spec.identity and not raw.filter(F.col(id_col).isNull()).isEmpty():
         # New rows (no id) get ids after the largest present id before the
-        # checks; their rejected rows show the null id, their stored rows the
-        # new one. New ids never collide, so they break no key rule.
+        # checks. New ids never collide, so they break no key rule.
         numbered = assign_identity(raw.withColumn("_was_new", F.col(id_col).isNull()), id_col)
-        checked = check_batch(numbered, name, parents, keep=("_was_new",))
-        shown = F.when(F.col("_was_new") & (F.size("rules") > 0), F.lit(None).cast("bigint")).otherwise(F.col(id_col))
-        checked = checked.withColumn(id_col, shown).select(*spec.column_names, "rules")
+        checked = _without_unused_ids(check_batch(numbered, name, parents, keep=("_was_new",)), id_col)
     else:
         checked = check_batch(raw, name, parents)
     return _store(spark, checked, name, target, resume)
 
 
+def _without_unused_ids(checked: DataFrame, id_col: str) -> DataFrame:
+    """``checked`` less ``_was_new``; new rows that are rejected show no id again."""
+    unused = F.col("_was_new") & (F.size("rules") > 0)
+    return checked.withColumn(id_col, F.when(~unused, F.col(id_col))).drop("_was_new")
+
+
 def _load_employees(spark: SparkSession, raw: DataFrame, target: str, resume: bool) -> TableLoad:
     """Staff load: row rules, then the manager rule repeated until nothing more drops.
 
@@ -339,29 +342,33 @@ def load_all_tables(db, target: str, resume: bool = True) -> DataFrame:
     return store.read_table(spark, path)
 
 
-def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str) -> DataFrame:
+def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str,
+                parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Append a batch of rows to the stored table ``name`` in ``target``.
 
     The batch is checked by the table's load rules on its own, against the
-    stored parents, plus ``stored``: its key is stored already, by the load or
-    by another batch. New rows get ids after the largest stored one. Accepted
-    rows are appended as ``batch_id`` and show in every later read of the
-    table; rejected rows go to the quarantine. A rerun of a batch that is
-    complete appends nothing and rejects the same rows. Returns the rejected
-    rows of the batch.
+    stored parents (or those in ``parents``), plus ``stored``: its key is stored
+    already, by the load or by another batch. New rows get ids after the largest
+    stored one. Accepted rows are appended as ``batch_id`` and show in every
+    later read of the table; rejected rows go to the quarantine. A rerun of a
+    batch that is complete does nothing. Returns the rejected rows of the batch.
     """
     spark, spec = db.spark, SPECS[name]
     path, rejected = store.stored_path(target, name), store.quarantine_path(target, name)
+    if store.has_batch(spark, path, batch_id) and store.has_batch(spark, rejected, batch_id):
+        return store.read_batch(spark, rejected, batch_id)
     stored = store.read_table(spark, path, but=batch_id)
     batch = apply_defaults(batch, spec, narrow=False)
-    parents = {p.parent: store.read_stored(spark, target, p.parent) for p in PARENTS.get(name, [])}
+    known = {p.parent: store.read_stored(spark, target, p.parent) for p in PARENTS.get(name, [])} | (parents or {})
+    id_col, keep = spec.key[0], ("_was_new",) if spec.identity else ()
     if spec.identity:
-        batch = assign_identity(batch, spec.key[0], stored.select(F.col(spec.key[0]).cast("bigint")))
-    checked = check_batch(batch, name, parents)
+        batch = assign_identity(batch.withColumn("_was_new", F.col(id_col).isNull()), id_col, stored.select(F.col(id_col).cast("bigint")))
+    checked = check_batch(batch, name, known, keep=keep)
     names = [f"_key{i}" for i in range(len(spec.key))]
     keys = [k.alias(n) for k, n in zip(key_columns(spec), names)]
     held = stored.select(*keys).distinct().withColumn("_broken", F.array(F.lit("stored")))
-    checked = _with_rule(checked.select("*", *keys).join(held, names, "left")).drop(*names).checkpoint(eager=True)
+    checked = _with_rule(checked.select("*", *keys).join(held, names, "left")).drop(*names)
+    checked = (_without_unused_ids(checked, id_col) if spec.identity else checked).checkpoint(eager=True)
     if name == "employees":
         checked = _manager_rule(checked, stored.select("employee_id"))
     store.append_batch(rejected_view(checked, name), rejected, batch_id)
@@ -369,6 +376,26 @@ def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str) ->
     return store.read_batch(spark, rejected, batch_id)
 
 
+def load_delivery(db, target: str, batch_id: str, tables: tuple[str, ...]) -> DataFrame:
+    """Append a delivery of several ``tables`` to those stored in ``target``; every rejected row with its rules.
+
+    Parents are appended first, so rows may refer to others of the delivery.
+    Only order lines can't name a product that gets its id in this delivery:
+    whoever wrote them can't have known it. A delivery that stopped partway is
+    run again with the same ``batch_id``.
+    """
+    loads = {}
+    for name in (t for t in LOAD_ORDER if t in tables):
+        parents = {}
+        if name == "order_details" and "products" in tables:
+            path = store.stored_path(target, "products")
+            given = db.products.select("product_id").unionByName(store.read_table(db.spark, path, but=batch_id).select("product_id"))
+            parents["products"] = store.read_table(db.spark, path).join(given.distinct(), "product_id", "left_semi")
+        rejected = append_rows(db, name, db[name], target, batch_id, parents)
+        loads[name] = TableLoad(name, store.read_stored(db.spark, target, name), rejected)
+    return rejected_summary(loads)
+
+
 def _with_rule(checked: DataFrame) -> DataFrame:
     """``rules`` with those of ``_broken`` (null: none), which is dropped."""
     more = F.coalesce("_broken", F.array().cast("array<string>"))

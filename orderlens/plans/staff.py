@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import MONEY
 from orderlens.functions.text import text_key
-from orderlens.operators.hierarchy import management_chain, management_span
+from orderlens.operators.hierarchy import management_chain, management_span, manager_links, team_sums
 from orderlens.plans.common import SUBTOTALS_CTE_SQL, order_subtotals_frame
 
 
@@ -79,7 +79,34 @@ def sales_by_region(db) -> DataFrame:
     )
 
 
-__all__ = ["management_chain", "management_span", "sales_by_region", "territory_coverage"]
+def team_sales_by_manager(db) -> DataFrame:
+    """Yearly sales of every employee and of the employee's whole team: themselves
+    and everyone who reports to them, directly or through other managers.
+
+    Orders are summed per employee and ship year before teams are added up.
+    Orders of unknown employees belong to nobody.
+    """
+    links = manager_links(db.employees)
+    own = (
+        db.order_headers.filter(F.col("shipped_date").isNotNull() & F.col("employee_id").isNotNull())
+        .select("order_id", F.col("employee_id").alias("id"), F.year("shipped_date").cast("int").alias("year"))
+        .join(order_subtotals_frame(db.order_details), "order_id")
+        .groupBy("id", "year")
+        .agg(F.count(F.lit(1)).alias("team_orders"), F.coalesce(F.sum("subtotal"), F.lit(0)).cast("decimal(38,4)").alias("team_sales"))
+        .checkpoint(eager=True)
+    )
+    teams = team_sums(links, own, ["year"], ["team_orders", "team_sales"])
+    alone = own.select("id", "year", F.col("team_sales").alias("_own"))
+    return teams.join(alone, ["id", "year"], "left").select(
+        F.col("id").alias("employee_id"),
+        "year",
+        F.coalesce("_own", F.lit(0)).cast(MONEY).alias("own_sales"),
+        F.col("team_orders").cast("bigint").alias("team_orders"),
+        F.col("team_sales").cast(MONEY).alias("team_sales"),
+    )
+
+
+__all__ = ["management_chain", "management_span", "sales_by_region", "team_sales_by_manager", "territory_coverage"]
 
 
 # Reference SQL (DuckDB) for the reports above, used by the tests.
@@ -120,3 +147,17 @@ FROM order_headers o JOIN sub s ON s.order_id = o.order_id JOIN b ON b.employee_
 WHERE o.shipped_date IS NOT NULL
 GROUP BY b.region_id, year(o.shipped_date)
 """
+
+TEAM_SALES_BY_MANAGER_SQL = f"""
+WITH RECURSIVE {SUBTOTALS_CTE_SQL},
+e AS (SELECT DISTINCT employee_id, reports_to FROM employees WHERE employee_id IS NOT NULL),
+team(boss, member) AS (
+    SELECT employee_id, employee_id FROM e
+    UNION
+    SELECT m.employee_id, team.member FROM team JOIN e b ON b.employee_id = team.boss JOIN e m ON m.employee_id = b.reports_to)
+SELECT t.boss AS employee_id, CAST(year(o.shipped_date) AS INTEGER) AS year,
+       coalesce(sum(s.subtotal) FILTER (t.boss = t.member), 0) AS own_sales, count(*) AS team_orders,
+       coalesce(sum(s.subtotal), 0) AS team_sales
+FROM team t JOIN order_headers o ON o.employee_id = t.member JOIN sub s ON s.order_id = o.order_id
+WHERE o.shipped_date IS NOT NULL GROUP BY t.boss, year(o.shipped_date)
+"""

@@ -276,6 +276,17 @@ ORDER_DETAILS = TableSpec(
     ),
 )
 
+# Purchase prices and packed weights: a feed of the warehouse that loads and checks leave alone.
+PRODUCT_COSTS = TableSpec(
+    "product_costs",
+    (
+        Col("product_id", BIGINT),
+        Col("cost_price", MONEY),
+        Col("unit_weight", MONEY),
+    ),
+    key=("product_id",),
+)
+
 # Parents before children: the order in which a bulk load stores the tables.
 LOAD_ORDER = (
     "categories",
@@ -307,6 +318,7 @@ SPECS: dict[str, TableSpec] = {
         PRODUCTS,
         ORDER_HEADERS,
         ORDER_DETAILS,
+        PRODUCT_COSTS,
     )
 }
 

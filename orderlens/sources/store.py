@@ -89,9 +89,12 @@ def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
 def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
     """Append ``df`` as batch ``batch_id`` of ``table`` unless that batch is
     already complete, so a replayed batch is not appended twice."""
-    batch = f"{table.rstrip('/')}/batch={batch_id}"
-    if not is_complete(df.sparkSession, batch):
-        write_version(df, batch)
+    if not has_batch(df.sparkSession, table, batch_id):
+        write_version(df, f"{table.rstrip('/')}/batch={batch_id}")
+
+
+def has_batch(spark: SparkSession, table: str, batch_id: str | int) -> bool:
+    return is_complete(spark, f"{table.rstrip('/')}/batch={batch_id}")
 
 
 def read_batch(spark: SparkSession, table: str, batch_id: str | int) -> DataFrame:

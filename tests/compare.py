@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "categories", "shippers", "suppliers", "customers", "customer_demographics", "customer_customer_demo",
     "employees", "employee_territories", "territories", "products", "order_headers", "order_details",
+    "product_costs",
 )
 
 

@@ -8,7 +8,7 @@ from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from data_folders import data_dir
 from orderlens import jobs
 from orderlens.operators import integrity
-from orderlens.plans import basket, customers, orders, products, sales, staff
+from orderlens.plans import basket, costs, customers, orders, products, sales, staff, stock
 from orderlens.sources import conform
 
 CASES = {
@@ -66,6 +66,10 @@ CASES = {
     "discount_by_category": (jobs.discount_by_category, sales.DISCOUNT_BY_CATEGORY_SQL),
     "customer_retention_by_cohort": (jobs.customer_retention_by_cohort,
                                      customers.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    "team_sales_by_manager": (jobs.team_sales_by_manager, staff.TEAM_SALES_BY_MANAGER_SQL),
+    "order_line_margin": (jobs.order_line_margin, costs.ORDER_LINE_MARGIN_SQL),
+    "shipper_cost_per_kg": (jobs.shipper_cost_per_kg, costs.SHIPPER_COST_PER_KG_SQL),
+    "allocate_stock_to_backlog": (jobs.allocate_stock_to_backlog, stock.ALLOCATE_STOCK_TO_BACKLOG_SQL),
     "check_not_null": (jobs.check_not_null, integrity.CHECK_NOT_NULL_SQL),
     "check_domains": (jobs.check_domains, integrity.CHECK_DOMAINS_SQL),
     "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
