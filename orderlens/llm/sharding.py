@@ -1,11 +1,11 @@
 """A uniform shuffle into shards of exact size, through a drawn communication matrix.
 
-How many rows each input partition sends to each output block follows a
-multivariate hypergeometric law when all rows are shuffled uniformly. These
-counts are drawn first, exactly; then every partition permutes its rows and
-deals them out by its counts, and every block permutes what it received. The
-result is a uniform permutation of all rows, though no task ever sees more than
-its own partition or block. A shard is a run of blocks.
+How many rows each input partition sends to each shard follows a multivariate
+hypergeometric law when all rows are shuffled uniformly. These counts are drawn
+first; then every partition permutes its rows and deals them out by its counts,
+and every shard permutes what it received. The result is a uniform permutation
+of all rows. A shard of any size is permuted by many tasks: its rows are spread
+by ranges of their random keys.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.ranking import global_row_number
 from .columnar import stored, without
 
 
-def communication(partitions: list[int], blocks: list[int], seed: int) -> list[np.ndarray]:
-    """How many rows each partition sends to each block, drawn as a uniform shuffle would."""
-    rng, room, rows = np.random.default_rng(seed), np.array(blocks, np.int64), []
+def communication(partitions: list[int], shards: list[int], seed: int) -> list[np.ndarray]:
+    """How many rows each partition sends to each shard, drawn as a uniform shuffle would."""
+    rng, room, rows = np.random.default_rng(seed), np.array(shards, np.int64), []
     for size in partitions:
         sent, left, rest = np.zeros(len(room), np.int64), size, int(room.sum())
         for j, free in enumerate(room.tolist()):
@@ -32,7 +33,7 @@ def communication(partitions: list[int], blocks: list[int], seed: int) -> list[n
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """Good ones among ``drawn`` of all; the generator takes up to a billion, so larger pools are drawn by halves."""
+    """Good ones among ``drawn`` of all; the generator takes up to a billion, larger pools follow the normal law."""
     if not good or not drawn:
         return 0
     if not bad:
@@ -53,37 +54,26 @@ def order(seed: int, step: str) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(step), "_part", "_place")
 
 
-def shuffled(rows: DataFrame, shards: int = 16, seed: int = 0, block_rows: int = 1_000_000) -> DataFrame:
+def shuffled(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in it); shard sizes are at most one apart.
 
-    Blocks hold about ``block_rows`` rows at most, so a shard of any size is
-    permuted by many tasks. An empty table stays empty.
+    Columns of ``rows`` named as these are replaced. Repeated rows and nulls are
+    rows like any other, and an empty table stays empty.
     """
-    rows = without(rows, "shard", "slot", "_part", "_place")
+    rows = without(rows, "shard", "slot", "_part", "_place", "_rank", "_ends", "_settle", "_number")
     placed = stored(rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()))
-    counts = {r["_part"]: r["count"] for r in placed.groupBy("_part").count().collect()}
-    total = sum(counts.values())
-    sizes = even(total, shards)
-    per_shard = max(1, -(-total // (shards * block_rows)))
-    blocks = [(s, size) for s, n in enumerate(sizes) for size in even(n, per_shard)]
-    parts = sorted(counts)
-    begins, slot = [], 0
-    for i, (shard, size) in enumerate(blocks):
-        slot = 0 if i % per_shard == 0 else slot
-        begins.append((i, shard, slot))
-        slot += size
-    limits = []
-    for part, sent in zip(parts, communication([counts[p] for p in parts], [b for _, b in blocks], seed)):
-        ends = np.cumsum(sent)
-        limits += [(part, int(e - n), int(e), i) for i, (n, e) in enumerate(zip(sent.tolist(), ends.tolist())) if n]
-    spark = rows.sparkSession
-    dealt = spark.createDataFrame(limits, "_part int, _from long, _to long, _block int")
-    starts = spark.createDataFrame(begins, "_block int, shard int, _begin long")
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(order(seed, "deal"), "_place")) - 1
-    sent = placed.withColumn("_rank", local).join(dealt, "_part").where("_rank >= _from AND _rank < _to")
-    again = F.row_number().over(Window.partitionBy("_block").orderBy(order(seed, "settle"), "_place")) - 1
-    settled = sent.withColumn("_again", again).join(starts, "_block")
-    return settled.select(*rows.columns, "shard", (F.col("_begin") + F.col("_again")).cast("long").alias("slot"))
+    counts = sorted((r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect())
+    sizes = even(sum(n for _, n in counts), shards)
+    sent = communication([n for _, n in counts], sizes, seed)
+    plan = rows.sparkSession.createDataFrame(
+        [(part, np.cumsum(row).tolist()) for (part, _), row in zip(counts, sent)], "_part int, _ends array<long>")
+    rank = F.row_number().over(Window.partitionBy("_part").orderBy(order(seed, "deal"), "_place")) - 1
+    dealt = placed.withColumn("_rank", rank).join(plan, "_part").select(
+        *rows.columns, F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))).alias("shard"),
+        order(seed, "settle").alias("_settle"), "_place")
+    settled = global_row_number(dealt, [F.col("shard"), F.col("_settle"), F.col("_place")], "_number")
+    begins = F.array(*[F.lit(sum(sizes[:i])).cast("long") for i in range(shards)])
+    return settled.select(*rows.columns, "shard", (F.col("_number") - 1 - F.get(begins, F.col("shard"))).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,7 +201,7 @@ def test_one_document_of_each_group_stays(spark, odd, odd_rows):
 
 
 def test_shards_are_even_and_mixed(spark, odd, odd_rows):
-    rows = sharding.shuffled(odd, shards=5, block_rows=7).collect()
+    rows = sharding.shuffled(odd, shards=5).collect()
     slots = defaultdict(list)
     for r in rows:
         slots[r["shard"]].append(r["slot"])
