@@ -17,7 +17,9 @@ def test_mart_has_one_row_per_line_and_dimension_rows_for_all(spark, sf001, scra
     db = open_tables(spark, sf001)
     facts = mart.build_sales_mart(db, scratch)
     n = facts.count()
-    assert n > 0.9 * db.order_details.count() and facts.select("order_id", "product_id").distinct().count() == n
+    given = db.products.select("product_id").distinct()
+    assert n == store.read_stored(spark, f"{scratch}/loaded", "order_details").join(given, "product_id", "left_semi").count() > 0
+    assert facts.select("order_id", "product_id").distinct().count() == n
     for name, key, column in [("customers", "customer_id", "customer_id"), ("employees", "employee_id", "employee_id"),
                               ("shippers", "shipper_id", "shipper_id"), ("products", "product_id", "product_id"),
                               ("categories", "category_id", "category_id"), ("suppliers", "supplier_id", "supplier_id")]:
