@@ -55,15 +55,15 @@ def keyed(docs: DataFrame, quality: DataFrame | None = None, seed: int = 0) -> D
     is scaled as if it were up to four times as likely to come early as a bad
     one, and documents without a mark lie between.
     """
-    docs = without(docs, "size", "_key", "_quality")
+    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed), "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    docs = without(docs, "size", "_key", "_quality").withColumn("size", words(F.col("text"))).withColumn("_key", -F.log(uniform))
     if quality is not None:
         marks = quality.groupBy(F.col("doc_id").alias("_doc")).agg(F.avg("quality").alias("_quality"))
         docs = docs.join(marks, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     else:
         docs = docs.withColumn("_quality", F.lit(None).cast("double"))
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed), "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.pow(F.lit(4.0), F.coalesce("_quality", F.lit(0.5)))
-    return docs.withColumn("size", words(F.col("text"))).withColumn("_key", -F.log(uniform) / weight).drop("_quality")
+    return docs.withColumn("_key", F.col("_key") / weight).drop("_quality")
 
 
 def budgets(sized: DataFrame, total: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
