@@ -181,7 +181,7 @@ def test_appended_staff_may_report_to_stored_staff(spark, scratch):
     assert {r.employee_id for r in store.read_stored(spark, scratch, "employees").collect()} == {1, 2, 3, 4}
 
 
-def test_defaults_fill_only_omitted_columns(spark):
+def test_defaults_leave_present_columns_alone(spark):
     lines = spark.createDataFrame([(1, 2, 40000), (1, 3, None)], "order_id long, product_id long, quantity int")
     filled = apply_defaults(lines, "order_details")
     assert [r.quantity for r in filled.collect()] == [40000, None]
