@@ -25,7 +25,7 @@ def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the base rules and come from hosts whose documents mostly do."""
+    """Documents that pass the rules and come from hosts whose documents mostly do."""
     rates = quality.host_rates(quality.measure(docs, ["source"]))
     return quality.judge(quality.measure(docs, docs.columns), rates).where("kept").select(*docs.columns)
 

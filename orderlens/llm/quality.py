@@ -1,7 +1,8 @@
 """Quality rules for texts, and for the hosts that they come from.
 
-A text fails the base rules if it has few words or repeats itself. A host
-whose texts mostly fail is given up as a whole. Rates of small hosts are
+A text fails the base rules if it has few words or repeats itself, and it also
+fails if symbols are strewn among its words. A host whose texts mostly fail is
+given up as a whole. Rates of small hosts are
 uncertain, so each is shrunk towards the rate of all hosts by a beta prior,
 which is fitted to the hosts' own rates (empirical Bayes).
 """
@@ -64,6 +65,14 @@ def failed_base(least_words: int = 50, most_repeated: int = 50) -> Column:
     return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
 
 
+def failed(most_symbols: int = 20) -> Column:
+    """Whether a measured text fails by itself: the base rules, or more than ``most_symbols`` symbols per 100 words.
+
+    Prose with prices and percentages stays below that.
+    """
+    return F.col("base_failed") | (100 * F.col("n_symbols") > most_symbols * F.col("n_words"))
+
+
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     """Per host its number of documents, of failures, and the shrunk failure rate ``rate``.
 
@@ -72,7 +81,7 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     a host form a host of their own.
     """
     hosts = stored(measured.groupBy(F.col(host).alias("_host")).agg(
-        F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")))
+        F.count(F.lit(1)).alias("documents"), F.sum(failed().cast("long")).alias("failures")))
     rate = F.col("failures") / F.col("documents")
     mean, spread, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
     mean = mean or 0.0
@@ -86,7 +95,7 @@ def judge(measured: DataFrame, rates: DataFrame, most_failures: float = 0.5, hos
     """``measured`` with ``kept``: false for documents that fail themselves or whose host's rate is above ``most_failures``."""
     bad = rates.where(F.col("rate") > most_failures).select("_host", F.lit(True).alias("_bad"))
     joined = measured.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("_bad").isNull()).drop("_host", "_bad")
+    return joined.withColumn("kept", ~failed() & F.col("_bad").isNull()).drop("_host", "_bad")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

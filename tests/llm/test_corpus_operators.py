@@ -158,6 +158,19 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     assert quality.judge(empty, quality.host_rates(empty)).count() == 0
 
 
+def test_symbol_junk_fails_with_its_host(spark):
+    """The junk is made up for this test."""
+    words = [f"w{i}" for i in range(60)]
+    junk = ["&&& ".join(words), " | ".join(words)]
+    priced = " ".join(words) + " $5 and 3 % of R&D"
+    rows = [(i, junk[i % 2] if i % 10 else priced, "en", "junk") for i in range(100)]
+    rows += [(100 + i, priced if i % 10 else junk[0], "en", "good") for i in range(100)]
+    measured = quality.measure(documents(spark, rows), ["doc_id", "source"])
+    found = quality.judge(measured, quality.host_rates(measured)).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == {100 + i for i in range(100) if i % 10}
+
+
 def plain_simhash(text):
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
