@@ -4,7 +4,7 @@ Every word scores one and every tag a negative weight, learned from pages whose
 markup names their article. One linear scan finds the run of words and tags
 with the highest sum: the region of the page that is mostly text. Elements that
 say they are something else (menus, adverts, comments and so on) are left out,
-inside that region too.
+inside that region too, unless they hold the article or most of the text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,15 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
              "sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in the names of classes, that aren't part of an article.
+#: Elements, and whole names of classes, ids and roles, that aren't part of an article.
 OTHER_ELEMENTS = set("nav aside footer form button select dialog menu".split())
-OTHER_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|menu|nav\w*|"
-                         r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+OTHER_NAMES = re.compile(r"(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|menu|"
+                         r"nav|navbar|navigation|newsletter|notices?|popup|promos?|promotions?|related|share|sharing|sidebar|social|sponsors?|"
+                         r"sponsored|subscribe|toolbar|widget)(?:[-_](?:area|banner|box|container|links|list|section|wrapper))?", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Open elements that end where one of the key's kind begins. Any block ends a paragraph.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+            "option": {"option"}}
 ARTICLE = {"article", "main"}
 
 
@@ -47,12 +53,53 @@ class Token:
     inside: bool = False
 
 
+class Elements:
+    """The open elements while a page is read, each with the place of its first token if it may be left out."""
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, int | None]] = []
+        self.blocks: list[int] = []
+        self.count: Counter = Counter()
+        self.others: list[tuple[int, int]] = []
+
+    def begin(self, name: str, at: int, other: bool) -> None:
+        if name not in INLINE:
+            while self.blocks and self.open[self.blocks[-1]][0] in {"p"} | ENDED_BY.get(name, set()):
+                self.end_from(self.blocks[-1], at)
+            self.blocks.append(len(self.open))
+        self.open.append((name, at if other else None))
+        self.count[name] += 1
+
+    def end(self, name: str, at: int) -> None:
+        """End the innermost element ``name``, whose closing tag is at ``at``, and all that is open inside it."""
+        if not self.count[name]:
+            return
+        place = len(self.open) - 1
+        while self.open[place][0] != name:
+            place -= 1
+        self.end_from(place + 1, at)
+        self.end_from(place, at + 1)
+
+    def end_from(self, place: int, at: int) -> None:
+        while len(self.open) > place:
+            name, first = self.open.pop()
+            self.count[name] -= 1
+            if first is not None:
+                self.others.append((first, at))
+        while self.blocks and self.blocks[-1] >= place:
+            self.blocks.pop()
+
+
 def tokens(page: str) -> list[Token]:
-    """The page's tags and texts in order. Elements that aren't part of an article are left out."""
-    found, at, depth, skipped, level = [], 0, 0, "", 0
+    """The page's tags and texts in order, without the elements that aren't part of an article.
+
+    An element without a closing tag ends with its parent.
+    """
+    found, at, elements = [], 0, Elements()
     for m in [*MARKUP.finditer(page), None]:
         text = page[at:m.start() if m else len(page)]
-        if text and not skipped:
+        depth = elements.count["article"] + elements.count["main"]
+        if text:
             found.append(Token(text=text, words=len(text.split()), inside=depth > 0))
         if m is None:
             break
@@ -61,25 +108,37 @@ def tokens(page: str) -> list[Token]:
         if m[1] or not tag:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
-        if skipped:
-            level += (name == skipped) * (-1 if closing else 1)
-            skipped = skipped if level else ""
-            continue
-        names = " ".join(filter(None, (x for g in NAMED.findall(m[0]) for x in g)))
-        other = name in OTHER_ELEMENTS or name == "header" and not depth
-        if not closing and name not in VOID and (other or name not in {"html", "body"} | ARTICLE and OTHER_NAMES.search(names)):
-            skipped, level = name, 1
-            continue
-        if name in ARTICLE:
-            depth = max(0, depth + (-1 if closing else 1))
+        if closing:
+            elements.end(name, len(found))
+        elif name not in VOID:
+            names = " ".join(filter(None, (x for g in NAMED.findall(m[0]) for x in g))).split()
+            other = name in OTHER_ELEMENTS or name == "header" and not depth or any(map(OTHER_NAMES.fullmatch, names))
+            elements.begin(name, len(found), other and name not in {"html", "body"} | ARTICLE | HEADINGS)
         found.append(Token(tag="/" * closing + name, inside=depth > 0 or name in ARTICLE))
-    return found
+    elements.end_from(0, len(found))
+    return without_others(found, elements.others)
+
+
+def without_others(found: list[Token], others: list[tuple[int, int]]) -> list[Token]:
+    """``found`` less the ranges ``others``, except those that hold an article or most of the page's words.
+
+    Where the page marks articles, only the words inside them count for that.
+    """
+    marked = any(t.tag in ARTICLE for t in found)
+    words = [0, *accumulate(t.words * (t.inside or not marked) for t in found)]
+    articles = [0, *accumulate(t.tag in ARTICLE for t in found)]
+    kept, at = [], 0
+    for begin, end in sorted(others):
+        if begin >= at and articles[begin] == articles[end] and 2 * (words[end] - words[begin]) <= words[-1]:
+            kept += found[at:begin]
+            at = end
+    return kept + found[at:]
 
 
 def fit(pages: list[str]) -> dict[str, float]:
     """Weights of tags from pages with an article element; the empty tag's is for unknown ones.
 
-    A tag costs a tenth of a word, and the more it occurs outside articles the more:
+    A tag costs a tenth of a word, also an unknown one, and the more it occurs outside articles the more:
     up to twice the longest text found outside one.
     """
     inside: Counter = Counter()
@@ -92,7 +151,7 @@ def fit(pages: list[str]) -> dict[str, float]:
             elif not t.inside:
                 longest = max(longest, t.words)
     weights = {t: -0.1 - 2 * longest * outside[t] / (inside[t] + outside[t]) for t in inside | outside}
-    return {"": -2.0} | weights
+    return {"": -0.1} | weights
 
 
 def region(found: list[Token], weights: dict[str, float]) -> tuple[int, int]:

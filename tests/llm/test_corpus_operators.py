@@ -339,3 +339,23 @@ def test_main_text(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in extraction.extract(pages, extraction.learn(pages), ["page_id", "url"]).collect()}
     assert found == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("", 0), None: ("a < b", 5)}
+
+
+def test_text_inside_misleading_elements_stays():
+    weights = extraction.fit([PAGE.format("article")] * 3)
+    body = "<p>Some words of a text that goes on for a while.</p>"
+    text = "Some words of a text that goes on for a while."
+    menu = "<nav><a>Home page</a></nav>"
+    pages = {
+        f"<body>{menu}<div class='layout has-sidebar'>{body}</div></body>": text,
+        f"<body>{menu}<div class='sidebar'>{body}</div></body>": text,
+        f"<body><form>{menu}<article>{body}</article></form></body>": text,
+        f"<body><form>{menu}{body}</form></body>": text,
+        f"<article>{body}<h2 id='related-work'>Related work</h2><h2 id='related'>More</h2>{body}</article>": f"{text}\n\nRelated work\n\nMore\n\n{text}",
+        f"<body><div><nav><a>Home page</a></div>{body}</body>": text,
+        f"<body><nav><a>Home page</a>{body}</body>": f"Home page\n\n{text}",
+        f"<article>{body}<p class=ad>Buy this<p>Last words.</article>": f"{text}\n\nLast words.",
+        f"<article>{body}<ul><li>One</li><li>Two of them</li></ul></article>": f"{text}\n\nOne\n\nTwo of them",
+        f"<article>{body}</article><div class='comments'>{body * 3}</div>": text,
+    }
+    assert {page: extraction.main_text(page, weights) for page in pages} == pages
