@@ -134,10 +134,10 @@ def components(prints: DataFrame, distance: int = 3) -> DataFrame:
 def distinct_documents(docs: DataFrame, distance: int = 3, width: int = 3) -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Of repeated rows with that id one stays. ``docs`` should be a stored table,
-    whose rows come in the same order each time they are read.
+    Of repeated rows with that id one stays. Rows are stored with their numbers,
+    as a second read of ``docs`` may split and number them differently.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     prints = stored(fingerprints(rows, ["doc_id", "_row"], width))
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_best")
     firsts = (prints.groupBy("fingerprint").agg(best).join(components(prints, distance), "fingerprint")

@@ -104,12 +104,14 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64,
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     values = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    rows = vectors.select("vec_id", values.alias("_values"), F.monotonically_increasing_id().alias("_row"), is_query.alias("_asks"),
-                          finite.alias("_finite")).where("_finite AND vec_id IS NOT NULL")
+    # Stored with their numbers, as a second read may split and number the rows differently.
+    numbered = stored(vectors.select("vec_id", "embedding", is_query.alias("_asks"), F.monotonically_increasing_id().alias("_row"))
+                      .where(finite & F.col("vec_id").isNotNull()))
+    rows = numbered.select("vec_id", "_row", "_asks", values.alias("_values"))
     asked = stored(index(rows.where("_asks"), block_rows))
     groups = asked.count()
-    numbered = asked.withColumn("_group", F.row_number().over(Window.orderBy("_rows")) - 1)
-    questions = numbered.select("_group", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_lane"),
+    grouped = asked.withColumn("_group", F.row_number().over(Window.orderBy("_rows")) - 1)
+    questions = grouped.select("_group", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_lane"),
                                 *[F.col(c).alias(f"q{c}") for c in asked.columns])
     lanes = index(rows, block_rows).withColumn("_lane", F.pmod(F.hash("_rows"), F.lit(spread)))
     spread_out = lanes.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))))

@@ -213,6 +213,24 @@ def test_one_document_of_each_group_stays(spark, odd, odd_rows):
     assert near_duplicates.distinct_documents(odd.where("false")).count() == 0
 
 
+@pytest.fixture()
+def split_anew(spark):
+    """Makes later reads of files split them one by one instead of together."""
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    yield lambda: spark.conf.set(name, str(1 << 30))
+    spark.conf.set(name, before)
+
+
+def test_duplicates_go_when_files_are_split_anew(spark, scratch, split_anew):
+    texts = [" ".join(f"w{i % 50}x{j}" for j in range(20)) for i in range(100)]
+    documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]).repartition(16).write.parquet(f"{scratch}/docs")
+    kept = near_duplicates.distinct_documents(spark.read.parquet(f"{scratch}/docs"))
+    split_anew()
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(50))
+
+
 def test_shards_are_even_and_mixed(spark, odd, odd_rows):
     rows = sharding.shuffled(odd, shards=5).collect()
     slots = defaultdict(list)
@@ -323,6 +341,17 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(frame.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_no_query_finds_itself_when_files_are_split_anew(spark, scratch, split_anew):
+    rows = [(i, [float(i == j) for j in range(40)]) for i in range(40)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(16).write.parquet(f"{scratch}/vectors")
+    hits = nearest.top_k(spark.read.parquet(f"{scratch}/vectors"), F.lit(True), k=39)
+    split_anew()
+    found = defaultdict(set)
+    for r in hits.collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert found == {i: set(range(40)) - {i} for i in range(40)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T of the page</title><script>x="</p>"</script></head><body><nav><a href="/">Home page</a></nav>
 <div class="ad">Buy this now</div><{0}><h1>Title &amp; more</h1><p><b>First  text</b> is
 here.<br><p>Second one&nbsp;of them with words.</p><aside>Not this</aside><p>Les.</p><div class="comments">I disagree with all</div></{0}>
