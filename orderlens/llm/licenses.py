@@ -1,13 +1,15 @@
-"""Known licence texts in documents, found by the digest of their canonical form.
+"""Known licence texts in documents, found by their canonical form.
 
 Copies of a licence differ in case, punctuation, line breaks, copyright lines
-and spelling. With these normalised, equal texts have equal digests, and a hash
-join with the digests of known licences finds them. The whole text is looked
-up, and so is every paragraph or line that states a licence by itself.
+and spelling. With these normalised, a licence is found wherever a document
+holds its whole text, alone or among other paragraphs. Lines that state a
+licence by themselves are found by their digests in a hash join.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,29 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+
+NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+
+"""
+
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
 #: Whole licence texts, without title and copyright line.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -60,9 +85,23 @@ hereby granted, provided that the above copyright notice and this permission not
 hereby granted.
 
 """ + ISC_WARRANTY,
+    "BSD-2-Clause": CONDITIONS + BSD_WARRANTY,
+    "BSD-3-Clause": CONDITIONS + NO_ENDORSEMENT + BSD_WARRANTY,
+}
+
+TITLES = {"MIT": "MIT License", "ISC": "ISC License", "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License",
+          "BSD-3-Clause": "BSD 3-Clause License"}
+
+#: Longer texts lie in files. Between these marks their copies agree; titles, addresses and appendices differ.
+FILES = {
+    "Apache-2.0": ("1. Definitions.", "END OF TERMS"), "GPL-2.0": ("Preamble", "END OF TERMS"), "GPL-3.0": ("Preamble", "END OF TERMS"),
+    "LGPL-2.1": ("Preamble", "END OF TERMS"), "LGPL-3.0": ("This version of the GNU Lesser", None),
+    "MPL-2.0": ("1. Definitions", "Exhibit A - "), "CC0-1.0": ("Statement of Purpose", None),
 }
 
-TITLES = {"MIT": "MIT License", "ISC": "ISC License", "0BSD": "BSD Zero Clause License"}
+#: What follows the word in sentences about copyright, whose lines stay wherever they break.
+ABOUT = (r"\W*(?:also|and|are|disclaimers?|doctrines|holders?|if|interests?|laws?|license|like|line|notices?|on|or|owner\w*|patent|"
+         r"permission|statements?|the\s+(?:software|library)|those|treaty)\b")
 
 
 def canonical(text: Column) -> Column:
@@ -71,7 +110,7 @@ def canonical(text: Column) -> Column:
     A copyright line begins with the word or sign and names a year or a holder
     ("Copyright (c) 2020 A. Author"); a sentence about copyright stays.
     """
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|©|\(c\)\s)[^\n]*$", " ")
+    plain = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n©]*(?:copyright\b(?!{ABOUT})|©|\(c\)\s(?!you\b|under\b))[^\n]*$", " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for known, spelling in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {known} "), F.lit(f" {spelling} "))
@@ -82,28 +121,53 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
+def without_holders(plain: Column) -> Column:
+    """A canonical text whose BSD conditions have neither numbers nor the names of their holders."""
+    named = plain
+    for pattern, same in [
+        (r"\ball rights reserved (?=redistribution and use)", ""),
+        (r"\b\d (?=redistributions (?:of source|in binary)|neither the name of)", ""),
+        (r"\bneither the name of .{1,200}? nor the names of (?:its|their|any) contributors", "neither the name of the holder nor its contributors"),
+        (r"\bsoftware is provided by .{1,200}? as is and any", "software is provided by the holder as is and any"),
+        (r"\bin no event shall .{1,200}? be liable for any direct", "in no event shall the holder be liable for any direct"),
+    ]:
+        named = F.regexp_replace(named, pattern, same)
+    return F.when(F.contains(plain, F.lit("redistribution and use in source")), named).otherwise(plain)
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """``digest`` and ``license_id`` of the known texts, each with and without its title."""
-    rows = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    rows += [(name, text) for name, body in TEXTS.items() for text in (body, f"{TITLES[name]}\n\n{body}")]
-    return (spark.createDataFrame(rows, "license_id string, text string")
-            .select(digest(F.col("text")).alias("digest"), "license_id").dropDuplicates(["digest"]))
+    """The known texts: ``digest``, ``license_id``, the canonical ``known`` and ``titled`` text, and whether it is ``whole``.
+
+    A notice isn't whole: it counts only as a line or document of its own.
+    """
+    rows = [(name, notice, notice, False) for name, notices in NOTICES.items() for notice in notices]
+    rows += [(name, body, f"{TITLES[name]}\n\n{body}", True) for name, body in TEXTS.items()]
+    for name, (begin, end) in FILES.items():
+        text = files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+        rows.append((name, text[text.index(begin):text.index(end) if end else None], text, True))
+    plain = spark.createDataFrame(rows, "license_id string, known string, titled string, whole boolean").select(
+        "license_id", canonical(F.col("known")).alias("known"), canonical(F.col("titled")).alias("titled"), "whole")
+    named = plain.select("license_id", *[without_holders(F.col(c)).alias(c) for c in ("known", "titled")], "whole")
+    return named.withColumn("digest", F.sha2(F.col("known").cast("binary"), 256)).dropDuplicates(["digest"])
 
 
 def scan(docs: DataFrame, known: DataFrame, key: str = "doc_id") -> DataFrame:
     """A row per licence text found: ``key``, ``scope``, ``line``, ``license_id``, ``digest``.
 
-    ``scope`` is ``text`` for a document that is a licence and ``line`` for a
-    line that is one, numbered from 1. Null and empty texts have none.
-    Repeated rows are looked up each for itself.
+    ``scope`` is ``text`` for a document that is a licence, ``part`` for one that
+    holds the whole text of a licence among other text, and ``line`` for a line
+    that is one, numbered from 1. Null and empty texts have none. Repeated rows
+    are looked up each for itself.
     """
+    there = docs.where("text IS NOT NULL")
+    plain = there.select(key, canonical(F.col("text")).alias("_plain")).select(key, without_holders(F.col("_plain")).alias("_plain"))
+    alone = (F.col("_plain") == F.col("known")) | (F.col("_plain") == F.col("titled"))
+    texts = plain.join(F.broadcast(known), alone | F.col("whole") & F.contains(F.col("_plain"), F.col("known"))).select(
+        key, F.when(alone, "text").otherwise("part").alias("scope"), F.lit(None).cast("long").alias("line"), "license_id", "digest")
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).cast("long").alias("line"), x.alias("part")))
-    whole = F.array(F.struct(F.lit(None).cast("long").alias("line"), F.col("text").alias("part")))
-    several = F.when(F.size(lines) > 1, F.concat(whole, lines)).otherwise(whole)
-    parts = docs.where("text IS NOT NULL").select(F.col(key), F.explode(several).alias("_part"))
+    parts = there.where(F.contains(F.col("text"), F.lit("\n"))).select(F.col(key), F.explode(lines).alias("_part"))
     looked = parts.select(key, F.col("_part.line").alias("line"), digest(F.col("_part.part")).alias("digest"))
-    return looked.join(known, "digest").select(
-        key, F.when(F.col("line").isNull(), "text").otherwise("line").alias("scope"), "line", "license_id", "digest")
+    return texts.union(looked.join(known, "digest").select(key, F.lit("line").alias("scope"), "line", "license_id", "digest"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ The texts are made up for these tests; many are odd on purpose.
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
+from importlib.resources import files
 from itertools import product
 
 import numpy as np
@@ -299,6 +301,22 @@ def test_licences(spark):
     assert found == {(1, "text", None, "MIT"), (2, "line", 2, "MIT"), (6, "text", None, "CC-BY-NC-4.0")}
 
 
+def test_whole_licences_are_found_alone_and_in_documents(spark):
+    """The holders' names are made up for this test."""
+    texts = {name: (files("orderlens.llm") / "license_texts" / f"{name}.txt").read_text() for name in licenses.FILES}
+    bsd = licenses.TEXTS["BSD-3-Clause"].replace("the copyright holder", "Some Lab").replace("THE COPYRIGHT HOLDERS", "SOME LAB").replace("\n3.", "\n*")
+    texts |= {"BSD-2-Clause": licenses.TEXTS["BSD-2-Clause"], "MIT": licenses.TEXTS["MIT"],
+              "BSD-3-Clause": "Copyright (c) 2001 Some Lab\nAll rights reserved.\n\n" + bsd}
+    narrow = {name: "\n\n".join(textwrap.fill(p, 50) for p in text.split("\n\n")) for name, text in texts.items()}
+    rows = [(name, text, None, None) for name, text in texts.items()]
+    rows += [(f"in {name}", f"A program.\n\n{text}\n\nThe end.", None, None) for name, text in narrow.items()]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    found = {(r["doc_id"], r["scope"], r["license_id"]) for r in licenses.scan(docs, licenses.known_digests(spark)).collect()}
+    # The appendix of Apache-2.0 holds its notice, which fills a line here.
+    assert found == {(name, "text", name) for name in texts} | {(f"in {name}", "part", name) for name in texts} | {
+        ("in Apache-2.0", "line", "Apache-2.0")}
+
+
 def test_archives_are_a_round_trip(spark, scratch):
     pages = [(1, "http://a/é x", "<p>ä</p>"), (5, None, "<p>ä</p>"), (3, "http://b", "<p>ä</p>"), (4, "http://c\r\nX: 1", None), (2, "", ""),
              (9, "http://d", "\r\n\r\n<b>" * 9000), (None, "http://e", "alone"), (5, None, "<p>ä</p>")]
