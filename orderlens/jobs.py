@@ -240,15 +240,14 @@ def stream_order_subtotals(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     run = store.run_folder(spark, "stream-daily")
-    db = _db(spark, path)
-    streams.stream_daily_sales(_line_stream(spark, path), db.order_headers, f"{run}/out", f"{run}/checkpoint")
+    streams.stream_daily_sales(_db(spark, path), _line_stream(spark, path), f"{run}/out", f"{run}/checkpoint")
     return streams.current_daily_sales(spark, f"{run}/out")
 
 
 def stream_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     run = store.run_folder(spark, "stream-invoices")
     streams.stream_invoice_lines(_db(spark, path), _line_stream(spark, path), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return streams.current_invoice_lines(spark, f"{run}/out")
 
 
 def stream_line_validation(spark: SparkSession, path: str) -> DataFrame:

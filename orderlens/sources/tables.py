@@ -39,6 +39,7 @@ class Tables:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SPECS:
@@ -57,6 +58,10 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.base, merged)
 
+    def anew(self) -> "Tables":
+        """The same tables with the files that exist now; tables that were given stay as they are."""
+        return Tables(self.spark, self.base, {name: self._frames[name] for name in self._given})
+
     def names(self) -> Iterable[str]:
         return SPECS.keys()
 

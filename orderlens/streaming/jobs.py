@@ -2,10 +2,9 @@
 
 Each job reads a folder of Parquet files as a stream with the declared schema
 and checkpoints its progress, so a restart after a stop resumes from the last
-committed micro-batch. Outputs are written either by Spark's file sink (which
-commits each batch once through its metadata log) or by ``foreachBatch``
-writing the batch into a folder named by the batch id: a replayed batch finds
-its folder complete and writes nothing, so no row is written twice.
+committed micro-batch. Outputs are written by ``foreachBatch`` into a folder
+named by the batch id: a replayed batch finds its folder complete and writes
+nothing, so no row is written twice.
 
 Running aggregates are kept as per-batch partial aggregates in a table rather
 than in the streaming state store: the state does not grow with the history,
@@ -68,38 +67,43 @@ def current_order_subtotals(spark: SparkSession, target: str) -> DataFrame:
 
 # -- daily sales -------------------------------------------------------------
 
-def stream_daily_sales(lines: DataFrame, headers: DataFrame, target: str, checkpoint: str,
-                       once: bool = True) -> StreamingQuery:
+def stream_daily_sales(db, lines: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Sales per order day as lines arrive, each line joined to its stored header rows.
 
-    Late lines for old days simply add to those days' partials; nothing is
-    dropped for arriving late.
+    Every batch reads the headers anew. Lines whose order has no dated header yet
+    wait, summed per order, and the next batch joins them again. They are stored
+    with the batch's partials, so that a replay can't lose or repeat any. Late
+    lines for old days simply add to those days' partials.
     """
     partials = f"{target.rstrip('/')}/partials"
-    # Header copies per (order, day) are computed once per stream start and
-    # cached for every micro-batch; a lost partition is recomputed.
-    days = header_copies(
-        headers.filter(F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("order_day")),
-        "order_day",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        headers = db.anew().order_headers.filter(F.col("order_date").isNotNull())
+        days = header_copies(headers.select("order_id", F.to_date("order_date").alias("order_day")), "order_day")
+        arrived = (priced_lines(batch, "order_id").filter(F.col("order_id").isNotNull())
+                   .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(AMOUNT).alias("sales")))
+        before = _previous(db.spark, partials, batch_id)
+        if before is not None:
+            arrived = arrived.unionByName(before.filter(F.col("order_day").isNull()).select("order_id", "lines", "sales"))
+        copies = F.coalesce("copies", F.lit(1))
         part = (
-            priced_lines(batch, "order_id")
-            .join(days, "order_id")
-            .groupBy("order_day")
-            .agg(F.sum("copies").alias("lines"), F.sum(weighted(AMOUNT)).alias("sales"))
+            arrived.join(days, "order_id", "left")
+            .groupBy("order_day", F.when(F.col("order_day").isNull(), F.col("order_id")).alias("order_id"))
+            .agg(F.sum(F.col("lines") * copies).alias("lines"), F.sum(weighted("sales", copies)).alias("sales"))
         )
         store.append_batch(part, partials, batch_id)
 
-    query = _run(lines.writeStream.foreachBatch(write), checkpoint, once)
-    if once:
-        days.unpersist()
-    return query
+    return _run(lines.writeStream.foreachBatch(write), checkpoint, once)
+
+
+def _previous(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` stored in ``table``, with the rows that wait."""
+    return store.read_batch(spark, table, batch_id - 1) if store.has_batch(spark, table, batch_id - 1) else None
 
 
 def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    partials = store.read_batches(spark, f"{target.rstrip('/')}/partials")
+    """Sales per day over all lines that have found their headers."""
+    partials = store.read_batches(spark, f"{target.rstrip('/')}/partials").filter(F.col("order_day").isNotNull())
     return partials.groupBy("order_day").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("sales").cast(MONEY).alias("sales")
     )
@@ -108,19 +112,36 @@ def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
 # -- invoice lines -----------------------------------------------------------
 
 def stream_invoice_lines(db, lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Invoice lines appended to ``output`` as order lines arrive.
+    """Invoice lines appended to ``output`` as order lines arrive; ``current_invoice_lines`` reads them.
 
-    The header-level joins (customer, salesperson, shipper) are made once when
-    the stream starts and kept cached, so each micro-batch only joins its lines
-    to the enriched headers and to products (stream-static joins). A lost
-    cached partition is recomputed from the stored tables.
+    Every batch reads the stored tables anew and joins the headers (customer,
+    salesperson, shipper) once. Lines without an invoice header or product wait
+    in the column ``waiting`` of the batch's own rows, and the next batch joins
+    them again, so that a replay can't lose or repeat any.
     """
-    headers = invoice_headers(db).persist(StorageLevel.MEMORY_AND_DISK)
-    out = invoice_lines(lines, headers, db.products)
-    query = _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once)
-    if once:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = db.anew()
+        headers = invoice_headers(now).persist(StorageLevel.MEMORY_AND_DISK)
+        arrived = batch.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        before = _previous(db.spark, output, batch_id)
+        if before is not None:
+            arrived = arrived.unionByName(before.filter(F.col("waiting").isNotNull()).select("waiting.*"))
+        arrived = arrived.persist(StorageLevel.MEMORY_AND_DISK)
+        orders, products = headers.select("order_id"), now.products.select("product_id")
+        waiting = arrived.join(orders, "order_id", "left_anti").unionByName(
+            arrived.join(orders, "order_id", "left_semi").join(products, "product_id", "left_anti"))
+        rows = invoice_lines(arrived, headers, now.products).unionByName(
+            waiting.select(F.struct(*batch.columns).alias("waiting")), allowMissingColumns=True)
+        store.append_batch(rows, output, batch_id)
+        arrived.unpersist()
         headers.unpersist()
-    return query
+
+    return _run(lines.writeStream.foreachBatch(write), checkpoint, once)
+
+
+def current_invoice_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The invoice lines of all order lines that have found their headers and products."""
+    return store.read_batches(spark, output).filter(F.col("waiting").isNull()).drop("waiting")
 
 
 # -- line validation ---------------------------------------------------------

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from orderlens import jobs
@@ -44,11 +45,38 @@ def test_stream_invoice_lines_equal_invoices(spark, sf001, scratch):
     db = open_tables(spark, sf001)
     streams.stream_invoice_lines(db, streams.read_stream(spark, src, "order_details", 1), f"{scratch}/out",
                                  f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/out")
+    got = streams.current_invoice_lines(spark, f"{scratch}/out")
     want = orders.invoices(db)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_lines_wait_for_headers_that_arrive_later(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/db")
+    for name in ("customers", "employees", "shippers", "products"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch}/db/{name}.parquet")
+    headers = pq.read_table(f"{sf001}/order_headers.parquet")
+    even = pc.equal(pc.bit_wise_and(pc.fill_null(headers["order_id"], 0), 1), 0)
+    os.makedirs(f"{scratch}/headers")
+    pq.write_table(headers.filter(even), f"{scratch}/headers/part-000.parquet")
+    pq.write_table(headers.filter(pc.invert(even)), f"{scratch}/headers/part-001.parquet")
+    _split(sf001, "order_details", f"{scratch}/lines", 2)
+    db = open_tables(spark, f"{scratch}/db")
+    for folder in ("db/order_headers.parquet", "src"):
+        os.makedirs(f"{scratch}/{folder}")
+    for part in ("part-000.parquet", "part-001.parquet"):
+        os.link(f"{scratch}/headers/{part}", f"{scratch}/db/order_headers.parquet/{part}")
+        os.link(f"{scratch}/lines/{part}", f"{scratch}/src/{part}")
+        if part == "part-000.parquet":
+            assert db.order_headers.count() > 0
+        lines = streams.read_stream(spark, f"{scratch}/src", "order_details", 1)
+        streams.stream_invoice_lines(db, lines, f"{scratch}/invoices", f"{scratch}/ck1")
+        streams.stream_daily_sales(db, lines, f"{scratch}/daily", f"{scratch}/ck2")
+    got, want = streams.current_invoice_lines(spark, f"{scratch}/invoices"), orders.invoices(open_tables(spark, sf001))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got, want = streams.current_daily_sales(spark, f"{scratch}/daily"), jobs.stream_daily_sales(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_daily_sales_and_validation(spark, sf001):
     daily = jobs.stream_daily_sales(spark, sf001)
     assert daily.count() > 0
