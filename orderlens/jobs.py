@@ -96,8 +96,8 @@ assign_product_ids = _report(identity.assign_product_ids, steps=True)
 check_not_null = _report(integrity.check_not_null)
 check_domains = _report(integrity.check_domains)
 check_primary_keys = _report(integrity.check_primary_keys)
-check_foreign_keys = _report(integrity.check_foreign_keys)
-check_manager_references = _report(integrity.check_manager_references)
+check_foreign_keys = _report(integrity.check_foreign_keys, steps=True)
+check_manager_references = _report(integrity.check_manager_references, steps=True)
 management_chain = _report(staff.management_chain, steps=True)
 management_span = _report(staff.management_span, steps=True)
 territory_coverage = _report(staff.territory_coverage)

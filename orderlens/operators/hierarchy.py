@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 
 
 def management_chain(db) -> DataFrame:
-    """Per employees row: status ('top', 'missing', 'cycle' or 'ambiguous'),
+    """Per employees row how its chain of managers ends; see ``chain_ends``."""
+    return chain_ends(db.employees)
+
+
+def chain_ends(employees: DataFrame) -> DataFrame:
+    """Per row of ``employees``: status ('top', 'missing', 'cycle' or 'ambiguous'),
     depth to the top manager and the top manager's id (both only for 'top').
 
     A walk that comes to an id of several rows is ambiguous.
     """
-    rows = db.employees.select("employee_id", "reports_to")
+    rows = employees.select("employee_id", "reports_to")
     ids = rows.filter(F.col("employee_id").isNotNull()).groupBy(F.col("employee_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_rows"), F.first("reports_to").alias("parent")
     ).checkpoint(eager=True)

@@ -3,9 +3,9 @@
 Parquet tables accept anything, so the declared rules (required columns,
 declared lengths and ranges, unique keys, references to parents) are checked
 in bulk. Each check returns a DataFrame of offending rows, one row per row and
-broken rule, and scans every table once: the per-row rule tests are built as
-one array of (column, rule) structs that is exploded, so adding rules adds no
-passes over the data.
+broken rule. The per-row rule tests of a table are built as one array of
+(column, rule) structs that is exploded, so adding rules adds no passes over the
+data. References are checked by their distinct values.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from orderlens.functions.dates import ts
 from orderlens.functions.text import longer_than, text_key
 from orderlens.sources.conform import SMALLINT_MAX, SMALLINT_MIN
 from orderlens.sources.schema import CHECK_ORDER, SPECS, TableSpec
+from orderlens.sources.store import checkpoint_base
 
 EARLIEST = "1753-01-01 00:00:00"
 
@@ -126,14 +127,35 @@ def repeated_keys(df: DataFrame, spec: TableSpec | str) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame, parent_column: str,
-            text: bool) -> DataFrame:
-    """Child rows whose non-null ``column`` matches no ``parent_column`` value."""
+#: Key values up to this many bytes are sent to every task; more are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
+
+
+def measured_broadcast(keys: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``keys``, stored once and measured, as a broadcast if they take at most ``most`` bytes."""
+    checkpoint_base(keys.sparkSession)
+    keys = keys.checkpoint(eager=True)
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in keys.columns), F.lit(0))
+    return F.broadcast(keys) if (keys.agg(F.sum(width)).first()[0] or 0) <= most else keys
+
+
+def unknown_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str, text: bool, name: str) -> DataFrame:
+    """The distinct values of ``column`` (as ``name``, in comparison form) that are no ``parent_column`` value.
+
+    Only distinct values are compared, so a value on a third of all rows counts
+    once and no whole row is shuffled. What is left is usually small enough to
+    be sent to the rows.
+    """
     ck = text_key(column) if text else F.col(column)
     pk = text_key(parent_column) if text else F.col(parent_column)
-    keys = parent.select(pk.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    c = child.filter(F.col(column).isNotNull()).withColumn("_ck", ck)
-    return c.join(keys, c["_ck"] == keys["_pk"], "left_anti").drop("_ck")
+    values = child.select(ck.alias(name)).filter(F.col(name).isNotNull()).distinct()
+    return measured_broadcast(values.join(parent.select(pk.alias(name)), name, "left_anti"))
+
+
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, text: bool) -> DataFrame:
+    """Child rows whose non-null ``column`` matches no ``parent_column`` value."""
+    unknown = unknown_values(child, column, parent, parent_column, text, "_unknown")
+    return child.join(unknown, (text_key(column) if text else F.col(column)) == F.col("_unknown"), "left_semi")
 
 
 def check_not_null(db) -> DataFrame:
@@ -160,7 +182,7 @@ def check_foreign_keys(db) -> DataFrame:
         spec = SPECS[t]
         for fk in spec.foreign_keys:
             text = spec.col(fk.column).text_key
-            bad = orphans(db[t], spec, fk.column, db[fk.parent], fk.parent_column, text)
+            bad = orphans(db[t], fk.column, db[fk.parent], fk.parent_column, text)
             frames.append(
                 bad.select(
                     F.lit(t).alias("table_name"),
@@ -179,33 +201,10 @@ def check_manager_references(db) -> DataFrame:
     reported employee are not reported unless their own manager is missing.
     """
     e = db.employees
-    bad = orphans(e, SPECS["employees"], "reports_to", e, "employee_id", False)
+    bad = orphans(e, "reports_to", e, "employee_id", False)
     return bad.select("employee_id", "reports_to")
 
 
-
-def already_stored(df: DataFrame, spec: TableSpec | str, existing: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose (normalised) key is already in the stored table ``existing``.
-
-    A left semi join on the key parts: only the distinct stored keys cross the
-    shuffle, and the batch keeps its own columns.
-    """
-    spec = SPECS[spec] if isinstance(spec, str) else spec
-    parts = key_columns(spec)
-    names = [f"_k{i}" for i in range(len(parts))]
-    stored = existing.select(*[p.alias(n) for p, n in zip(parts, names)]).distinct()
-    keyed = df.select("*", *[p.alias(n) for p, n in zip(parts, names)])
-    return keyed.join(stored, names, "left_semi").drop(*names)
-
-
-def unknown_managers(employees: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Employees whose manager id is neither in the batch nor in the stored staff
-    table ``existing`` (cycles of managers satisfy the rule)."""
-    known = employees.select("employee_id")
-    if existing is not None:
-        known = known.unionByName(existing.select("employee_id"))
-    return orphans(employees, SPECS["employees"], "reports_to", known, "employee_id", False)
-
 # Reference SQL (DuckDB) for the checks above, used by the tests.
 
 def _k(c: str) -> str:

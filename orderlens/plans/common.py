@@ -65,21 +65,21 @@ def product_sales_by_id(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the reports
-# independently of their DataFrame plans. The raw tables are views under
-# their own names.
+# SQL over the raw tables under their own names. The reports that are published
+# as views are defined by it, and the tests check the reports' DataFrame plans
+# against it in another engine, so it keeps to what both understand.
 
 def line_amount_sql(a: str = "") -> str:
-    """The line amount in DuckDB SQL for columns of alias ``a``."""
+    """The line amount for columns of alias ``a``."""
     return (
-        f"(100 * CAST(CAST(CAST(CAST({a}unit_price * {a}quantity AS FLOAT) "
-        f"* (CAST(1 AS FLOAT) - {a}discount) AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT) AS DECIMAL(19,4)))"
+        f"CAST(100 * CAST(CAST(CAST(CAST({a}unit_price * {a}quantity AS FLOAT) "
+        f"* (CAST(1 AS FLOAT) - {a}discount) AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT) AS DECIMAL(19,4)) AS DECIMAL(19,4))"
     )
 
 
 def key_sql(c: str) -> str:
-    """Comparison key of a text value in DuckDB SQL."""
-    return f"upper(rtrim({c}, ' '))"
+    """Comparison key of a text value."""
+    return f"upper(trim(TRAILING ' ' FROM {c}))"
 
 
 SUBTOTALS_CTE_SQL = (
@@ -89,4 +89,4 @@ SUBTOTALS_CTE_SQL = (
 
 
 def year_range_sql(c: str, year: int) -> str:
-    return f"{c} BETWEEN TIMESTAMP '{year:04d}-01-01 00:00:00' AND TIMESTAMP '{year:04d}-12-31 00:00:00'"
+    return f"{c} BETWEEN DATE '{year:04d}-01-01' AND DATE '{year:04d}-12-31'"

@@ -231,7 +231,7 @@ GROUP BY {key_sql('city')}, {key_sql('company_name')}, {key_sql('contact_name')}
 """
 
 QUARTERLY_ORDERS_SQL = f"""
-SELECT min(c.customer_id), min(c.company_name), min(c.city), min(c.country)
+SELECT min(c.customer_id) AS customer_id, min(c.company_name) AS company_name, min(c.city) AS city, min(c.country) AS country
 FROM order_headers o LEFT JOIN customers c ON {key_sql('c.customer_id')} = {key_sql('o.customer_id')}
 WHERE {year_range_sql('o.order_date', 1997)}
 GROUP BY {key_sql('c.customer_id')}, {key_sql('c.company_name')}, {key_sql('c.city')}, {key_sql('c.country')}

@@ -50,14 +50,14 @@ def import_order_documents(spark, documents: DataFrame, target: str, batch_id: s
     """
     numbered, headers = store.stored_path(target, DOCUMENTS), store.stored_path(target, HEADERS.name)
     if not store.has_batch(spark, numbered, batch_id):
-        used = store.read_table(spark, headers).select("order_id")
-        used = used.unionByName(store.read_batches(spark, numbered, "order_id bigint").select("order_id"))
+        used = store.read_stored(spark, target, HEADERS.name).select("order_id")
+        used = used.unionByName(store.read_table(spark, numbered, "order_id bigint").select("order_id"))
         new = parsed(documents).withColumn("order_id", F.lit(None).cast("bigint"))
-        store.append_batch(assign_identity(new, "order_id", used), numbered, batch_id)
-    orders = store.read_batch(spark, numbered, batch_id)
-    store.append_batch(orders.select(*HEADERS.column_names), headers, batch_id)
+        store.write_batch(assign_identity(new, "order_id", used), numbered, batch_id)
+    orders = store.read_batch(spark, numbered, batch_id, T.StructType([*SCHEMA.fields, T.StructField("order_id", T.LongType())]))
+    store.write_batch(orders.select(*HEADERS.column_names), headers, batch_id)
     lines = orders.select("order_id", F.explode("lines").alias("_line")).select("order_id", "_line.*")
-    store.append_batch(lines.select(*LINES.column_names), store.stored_path(target, LINES.name), batch_id)
+    store.write_batch(lines.select(*LINES.column_names), store.stored_path(target, LINES.name), batch_id)
     amounts = F.transform("lines", lambda x: line_amount(x["unit_price"], x["quantity"], x["discount"]))
     some = F.size("lines") > 0
     total = "decimal(38,4)"

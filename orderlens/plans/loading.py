@@ -10,9 +10,9 @@ rejected order rejects its lines too.
 Every rule of a table is one Column expression; all of them are evaluated in
 one pass and collected into a ``rules`` array, and the checked batch is
 persisted once so that the accepted and rejected outputs are two filters of
-the same materialised result. Key repeats are found with a grouped count
-(map-side partial counts) joined back to the rows, so a key repeated in a
-third of all rows costs no more than any other.
+the same materialised result. Keys and references are checked by their distinct
+values first. Only the few that break a rule go back to the rows, as a broadcast
+while they are small, so whole rows aren't shuffled for it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import text_key
 from orderlens.operators.defaults import apply_defaults
+from orderlens.operators.hierarchy import chain_ends
 from orderlens.operators.identity import assign_identity
-from orderlens.operators.integrity import key_columns, length_violations, range_violations
+from orderlens.operators.integrity import key_columns, length_violations, measured_broadcast, range_violations, unknown_values
 from orderlens.sources import store
 from orderlens.sources.conform import conform_table
 from orderlens.sources.schema import LOAD_ORDER, SPECS, TableSpec
@@ -105,21 +106,15 @@ def _repeated_flag(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
         .filter(F.col("_copies") > 1)
         .select(*names, F.lit(True).alias("_repeated"))
     )
-    joined = keyed.join(dup, names, "left").drop(*names)
+    joined = keyed.join(measured_broadcast(dup), names, "left").drop(*names)
     return joined, F.coalesce(F.col("_repeated"), F.lit(False))
 
 
-def _parent_flag(df: DataFrame, p: Parent, accepted: DataFrame, text: bool, i: int) -> tuple[DataFrame, Column]:
+def _parent_flag(df: DataFrame, batch: DataFrame, p: Parent, accepted: DataFrame, text: bool, i: int) -> tuple[DataFrame, Column]:
     """``df`` with a flag: non-null reference to no accepted parent."""
-    pk = text_key(p.parent_column) if text else F.col(p.parent_column)
-    ck = text_key(p.column) if text else F.col(p.column)
-    keys = accepted.select(pk.alias(f"_pk{i}")).filter(F.col(f"_pk{i}").isNotNull()).distinct().withColumn(
-        f"_found{i}", F.lit(True)
-    )
-    joined = df.withColumn(f"_ck{i}", ck).join(keys, F.col(f"_ck{i}") == F.col(f"_pk{i}"), "left").drop(
-        f"_ck{i}", f"_pk{i}"
-    )
-    return joined, F.col(p.column).isNotNull() & F.col(f"_found{i}").isNull()
+    unknown = unknown_values(batch, p.column, accepted, p.parent_column, text, f"_unknown{i}")
+    value = text_key(p.column) if text else F.col(p.column)
+    return df.join(unknown, value == F.col(f"_unknown{i}"), "left"), F.col(f"_unknown{i}").isNotNull()
 
 
 def check_batch(batch: DataFrame, name: str, parents: dict[str, DataFrame] | None = None,
@@ -139,7 +134,7 @@ def check_batch(batch: DataFrame, name: str, parents: dict[str, DataFrame] | Non
     for i, p in enumerate(PARENTS.get(name, [])):
         if parents is None or p.parent not in parents:
             continue
-        df, missing = _parent_flag(df, p, parents[p.parent], spec.col(p.column).text_key, i)
+        df, missing = _parent_flag(df, batch, p, parents[p.parent], spec.col(p.column).text_key, i)
         tests.append((p.rule, missing))
     helper = [c for c in df.columns if c.startswith("_") and c not in keep]
     return df.withColumn("rules", rules_array(tests)).drop(*helper)
@@ -159,41 +154,46 @@ def rejected_view(checked: DataFrame, name: str) -> DataFrame:
     return out
 
 
-def _store(spark: SparkSession, checked: DataFrame, name: str, target: str, resume: bool) -> TableLoad:
-    spec = SPECS[name]
-    acc_path, rej_path = store.stored_path(target, name), store.quarantine_path(target, name)
-    if not (resume and store.is_complete(spark, acc_path) and store.is_complete(spark, rej_path)):
-        # Both outputs filter the same checked rows; the checks are deterministic,
-        # so a lost cached partition is simply recomputed.
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        # Stored files are sorted by key so Parquet statistics skip row groups
-        # in key lookups (no indexes exist).
-        accepted = conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True).sortWithinPartitions(
-            *spec.key
-        )
-        store.write_version(rejected_view(checked, name), rej_path)
-        store.write_version(accepted, acc_path)
-        checked.unpersist()
-    return TableLoad(name, store.read_table(spark, acc_path), store.read_table(spark, rej_path))
+def _store(spark: SparkSession, checked: DataFrame, name: str, target: str, batch_id: str) -> TableLoad:
+    """Store the accepted and the rejected rows of ``checked`` as one batch; the accepted ones last, as they mark it complete."""
+    # Both outputs filter the same checked rows; the checks are deterministic,
+    # so a lost cached partition is simply recomputed.
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored files are sorted by key so Parquet statistics skip row groups
+    # in key lookups (no indexes exist).
+    accepted = conform_table(checked.filter(F.size("rules") == 0), name, narrow=True).sortWithinPartitions(*SPECS[name].key)
+    store.write_batch(rejected_view(checked, name), store.quarantine_path(target, name), batch_id)
+    store.write_batch(accepted, store.stored_path(target, name), batch_id)
+    checked.unpersist()
+    return _stored(spark, name, target, batch_id)
+
+
+def _stored(spark: SparkSession, name: str, target: str, batch_id: str) -> TableLoad:
+    return TableLoad(name, store.read_stored(spark, target, name), store.read_rejected(spark, target, name, batch_id))
 
 
 def load_table(db, name: str, target: str, parents: dict[str, DataFrame] | None = None,
-               resume: bool = True, batch: DataFrame | None = None) -> TableLoad:
-    """Check, store and quarantine one raw table (identity ids assigned first)."""
-    spark = db.spark
-    spec = SPECS[name]
+               batch: DataFrame | None = None) -> TableLoad:
+    """Check, store and quarantine one raw table (identity ids assigned first), or ``batch`` in its place.
+
+    Columns that a file or the batch lacks have their declared defaults. A table
+    that is loaded already isn't loaded again.
+    """
+    spark, spec = db.spark, SPECS[name]
+    if store.has_batch(spark, store.stored_path(target, name)):
+        return _stored(spark, name, target, store.LOAD)
     raw = db[name] if batch is None else apply_defaults(batch, spec, narrow=False)
-    if name == "employees":
-        return _load_employees(spark, raw, target, resume)
     id_col = spec.key[0]
-    if spec.identity and not raw.filter(F.col(id_col).isNull()).isEmpty():
+    if name == "employees":
+        checked = _manager_rule(check_batch(raw, name))
+    elif spec.identity and not raw.filter(F.col(id_col).isNull()).isEmpty():
         # New rows (no id) get ids after the largest present id before the
         # checks. New ids never collide, so they break no key rule.
         numbered = assign_identity(raw.withColumn("_was_new", F.col(id_col).isNull()), id_col)
         checked = _without_unused_ids(check_batch(numbered, name, parents, keep=("_was_new",)), id_col)
     else:
         checked = check_batch(raw, name, parents)
-    return _store(spark, checked, name, target, resume)
+    return _store(spark, checked, name, target, store.LOAD)
 
 
 def _without_unused_ids(checked: DataFrame, id_col: str) -> DataFrame:
@@ -202,38 +202,21 @@ def _without_unused_ids(checked: DataFrame, id_col: str) -> DataFrame:
     return checked.withColumn(id_col, F.when(~unused, F.col(id_col))).drop("_was_new")
 
 
-def _load_employees(spark: SparkSession, raw: DataFrame, target: str, resume: bool) -> TableLoad:
-    """Staff load: row rules, then the manager rule repeated until nothing more drops.
+def _manager_rule(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``checked`` staff with the rule ``manager``: no accepted row, nor one of ``stored``, has the manager's id.
 
     Acceptance is the largest set of rows whose managers are all in the set
-    (cycles inside it are fine). Each round removes rows whose manager is not
-    an accepted id; rounds are bounded by the height of the hierarchy, and each
-    round's candidate set is checkpointed.
+    (cycles inside it are fine): those whose chain of managers doesn't end at a
+    missing one. Chains are followed twice as far in every round.
     """
-    acc_path, rej_path = store.stored_path(target, "employees"), store.quarantine_path(target, "employees")
-    if resume and store.is_complete(spark, acc_path) and store.is_complete(spark, rej_path):
-        return TableLoad("employees", store.read_table(spark, acc_path), store.read_table(spark, rej_path))
-    return _store(spark, _manager_rule(check_batch(raw, "employees")), "employees", target, resume=False)
-
-
-def _manager_rule(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """``checked`` staff with the rule ``manager``: no accepted row, nor one of ``stored``, has the manager's id."""
-    checked = checked.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    candidates = checked.filter(F.size("rules") == 0).select("_row", "employee_id", "reports_to").checkpoint(eager=True)
-
-    def accepted() -> DataFrame:
-        ids = candidates.select("employee_id")
-        return (ids if stored is None else ids.unionByName(stored)).select(F.col("employee_id").alias("reports_to")).distinct()
-
-    while True:
-        dropped = candidates.filter(F.col("reports_to").isNotNull()).join(accepted(), "reports_to", "left_anti")
-        if dropped.isEmpty():
-            break
-        candidates = candidates.join(dropped.select("_row"), "_row", "left_anti").checkpoint(eager=True)
-    known = accepted().select(F.col("reports_to").alias("_manager"))
-    broken = F.when(F.col("reports_to").isNotNull() & F.col("_manager").isNull(), F.array(F.lit("manager")))
-    joined = checked.join(known, F.col("reports_to") == F.col("_manager"), "left").withColumn("_broken", broken)
-    return _with_rule(joined).drop("_manager", "_row")
+    checked = checked.checkpoint(eager=True)
+    candidates = checked.filter(F.size("rules") == 0).select("employee_id", "reports_to")
+    if stored is not None:
+        candidates = candidates.unionByName(stored.select("employee_id", F.lit(None).cast("bigint").alias("reports_to")))
+    accepted = chain_ends(candidates).filter(F.col("status") != "missing")
+    unknown = unknown_values(checked, "reports_to", accepted, "employee_id", False, "_unknown")
+    broken = F.when(F.col("_unknown").isNotNull(), F.array(F.lit("manager")))
+    return _with_rule(checked.join(unknown, F.col("reports_to") == F.col("_unknown"), "left").withColumn("_broken", broken)).drop("_unknown")
 
 
 def load_levels(tables) -> list[list[str]]:
@@ -249,15 +232,15 @@ def load_levels(tables) -> list[list[str]]:
     return [levels[d] for d in sorted(levels)]
 
 
-def load_tables(db, target: str, tables=LOAD_ORDER, resume: bool = True) -> dict[str, TableLoad]:
+def load_tables(db, target: str, tables=LOAD_ORDER) -> dict[str, TableLoad]:
     """Load ``tables`` (parents first) into ``target``.
 
     Children are checked against the stored (accepted) parents. Tables at the
     same depth of the parent graph do not depend on each other, so their loads
     are submitted together from driver threads and Spark runs their jobs side
-    by side. With ``resume``, tables whose stored and quarantine folders are
-    already complete are not loaded again, so a load that stopped partway can
-    simply be run again and ends as one uninterrupted run would.
+    by side. Tables that are loaded already are not loaded again, so a load that
+    stopped partway can simply be run again and ends as one uninterrupted run
+    would.
     """
     results: dict[str, TableLoad] = {}
     wanted = set(tables)
@@ -271,7 +254,7 @@ def load_tables(db, target: str, tables=LOAD_ORDER, resume: bool = True) -> dict
 
     def one(name: str) -> TableLoad:
         parents = {p.parent: results[p.parent].accepted for p in PARENTS.get(name, []) if p.parent in results}
-        return load_table(db, name, target, parents, resume=resume)
+        return load_table(db, name, target, parents)
 
     for level in load_levels(needed):
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
@@ -331,15 +314,9 @@ def load_order_details(db, target: str) -> DataFrame:
     return load_tables(db, target, ("order_details",))["order_details"].rejected
 
 
-def load_all_tables(db, target: str, resume: bool = True) -> DataFrame:
+def load_all_tables(db, target: str) -> DataFrame:
     """Load all twelve tables parents first; every rejected row with its rules."""
-    loads = load_tables(db, target, LOAD_ORDER, resume=resume)
-    spark = db.spark
-    summary = rejected_summary(loads)
-    path = store.quarantine_path(target, "_all")
-    if not (resume and store.is_complete(spark, path)):
-        store.write_version(summary, path)
-    return store.read_table(spark, path)
+    return rejected_summary(load_tables(db, target))
 
 
 def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str,
@@ -354,10 +331,9 @@ def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str,
     batch that is complete does nothing. Returns the rejected rows of the batch.
     """
     spark, spec = db.spark, SPECS[name]
-    path, rejected = store.stored_path(target, name), store.quarantine_path(target, name)
-    if store.has_batch(spark, path, batch_id) and store.has_batch(spark, rejected, batch_id):
-        return store.read_batch(spark, rejected, batch_id)
-    stored = store.read_table(spark, path, but=batch_id)
+    if store.has_batch(spark, store.stored_path(target, name), batch_id):
+        return store.read_rejected(spark, target, name, batch_id)
+    stored = store.read_stored(spark, target, name)
     batch = apply_defaults(batch, spec, narrow=False)
     known = {p.parent: store.read_stored(spark, target, p.parent) for p in PARENTS.get(name, [])} | (parents or {})
     id_col, keep = spec.key[0], ("_was_new",) if spec.identity else ()
@@ -366,14 +342,13 @@ def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str,
     checked = check_batch(batch, name, known, keep=keep)
     names = [f"_key{i}" for i in range(len(spec.key))]
     keys = [k.alias(n) for k, n in zip(key_columns(spec), names)]
-    held = stored.select(*keys).distinct().withColumn("_broken", F.array(F.lit("stored")))
-    checked = _with_rule(checked.select("*", *keys).join(held, names, "left")).drop(*names)
+    held = measured_broadcast(checked.select(*keys).distinct().join(stored.select(*keys), names, "left_semi"))
+    broken = F.array(F.lit("stored")).alias("_broken")
+    checked = _with_rule(checked.select("*", *keys).join(held.select("*", broken), names, "left")).drop(*names)
     checked = (_without_unused_ids(checked, id_col) if spec.identity else checked).checkpoint(eager=True)
     if name == "employees":
         checked = _manager_rule(checked, stored.select("employee_id"))
-    store.append_batch(rejected_view(checked, name), rejected, batch_id)
-    store.append_batch(conform_table(checked.filter(F.size("rules") == 0), spec, narrow=True), path, batch_id)
-    return store.read_batch(spark, rejected, batch_id)
+    return _store(spark, checked, name, target, batch_id).rejected
 
 
 def load_delivery(db, target: str, batch_id: str, tables: tuple[str, ...]) -> DataFrame:
@@ -388,9 +363,9 @@ def load_delivery(db, target: str, batch_id: str, tables: tuple[str, ...]) -> Da
     for name in (t for t in LOAD_ORDER if t in tables):
         parents = {}
         if name == "order_details" and "products" in tables:
-            path = store.stored_path(target, "products")
-            given = db.products.select("product_id").unionByName(store.read_table(db.spark, path, but=batch_id).select("product_id"))
-            parents["products"] = store.read_table(db.spark, path).join(given.distinct(), "product_id", "left_semi")
+            before = store.read_stored(db.spark, target, "products", but=batch_id)
+            given = db.products.select("product_id").unionByName(before.select("product_id")).distinct()
+            parents["products"] = store.read_stored(db.spark, target, "products").join(given, "product_id", "left_semi")
         rejected = append_rows(db, name, db[name], target, batch_id, parents)
         loads[name] = TableLoad(name, store.read_stored(db.spark, target, name), rejected)
     return rejected_summary(loads)

@@ -40,6 +40,12 @@ class Col:
     text_key: bool = False       # text compared ignoring case and trailing blanks
     smallint: bool = False       # raw int whose declared type is a 16-bit integer
 
+    @property
+    def default_sql(self) -> str:
+        """The declared default as an SQL literal of the column's type."""
+        value = "NULL" if self.default is None else f"'{self.default}'"
+        return f"CAST({value} AS {self.dtype.simpleString()})"
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -64,6 +70,21 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in self.columns)
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema of accepted rows: 16-bit columns are narrowed."""
+        return T.StructType([T.StructField(c.name, SMALLINT if c.smallint else c.dtype, True) for c in self.columns])
+
+    @property
+    def file_schema(self) -> T.StructType:
+        """The schema to read files with: Spark's reader fills a column that a file lacks with its declared default."""
+        filled = {c.name: {"EXISTS_DEFAULT": c.default_sql} for c in self.columns if c.default is not None}
+        return T.StructType([T.StructField(c.name, c.dtype, True, filled.get(c.name)) for c in self.columns])
+
     def col(self, name: str) -> Col:
         for c in self.columns:
             if c.name == name:

@@ -1,18 +1,15 @@
-"""Stored tables: where loads, merges and streams write their results.
-
-A stored table is a folder of write-once versions. Every write goes to a new
-version folder ``v-<time>-<id>`` inside the table folder and never touches
-files already there; a version is complete once Spark's job commit has written
-its ``_SUCCESS`` marker, and readers take the newest complete version. A write
-that stopped partway leaves an incomplete version that no reader sees, so a
-rerun simply writes a new one: every accepted row is stored exactly once, and
-nothing is ever deleted (old versions can be removed by whoever owns the
-storage, once no reader needs them).
-
-Batches appended to a table lie in sub-folders of it, one per batch id, each
-with its own versions. Readers of the table see its newest complete version and
-every complete batch appended since. A batch that is already complete is not
-written again, so replaying a batch appends nothing twice.
+"""Stored tables: plain Parquet folders, partitioned by the batch that wrote the rows.
+
+``spark.read.parquet(table)`` reads all of a table. Batches are written with
+Spark's dynamic partition overwrite: files are written aside, and the batch's
+partition is moved into place once it is whole. So readers never meet half a
+batch, and a write that stopped partway leaves nothing that they see. A batch
+that is in place is complete. It isn't written again, so a replay changes
+nothing, and nothing that an earlier run stored is ever removed.
+
+Some tables are replaced rather than added to. Their batches hold the whole
+table, or whole groups of it, and ``read_newest`` takes the last one of each.
+Whoever owns the storage can remove older ones.
 
 Run folders for jobs that need scratch space are made under the session's
 ``spark.checkpoint.dir``, the shared folder the cluster names for this.
@@ -23,103 +20,116 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orderlens.sources.schema import SPECS
 
 QUARANTINE = "quarantine"
-_VERSION = "v-"
+BATCH = "batch"
+LOAD = "load"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files in ``path``, with batches as text; None if there are none."""
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    fields = [T.StructField(BATCH, T.StringType()) if f.name == BATCH else f for f in found.schema.fields]
+    return found if fields == found.schema.fields else spark.read.schema(T.StructType(fields)).parquet(path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return [] if found is None else [str(s.getPath().toString()) for s in found]
+def write_batch(df: DataFrame, table: str, batch_id: str | int = LOAD, by: str | None = None) -> None:
+    """Add ``df`` to ``table`` as batch ``batch_id``, unless that batch is there already.
 
+    ``by`` names a column with groups of rows that get partitions of their own;
+    of these, a replay adds the missing ones. A batch without rows leaves no
+    partition.
+    """
+    held = _read(df.sparkSession, f"{table}/{BATCH}={batch_id}")
+    if held is not None and by:
+        df = df.where(~F.col(by).isin([r[0] for r in held.select(by).distinct().collect()]))
+    if held is None or by:
+        (df.withColumn(BATCH, F.lit(str(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH, *([by] if by else [])).parquet(table))
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest complete version folder of ``table``, or None."""
-    markers = _glob(spark, f"{table.rstrip('/')}/{_VERSION}*/_SUCCESS")
-    if not markers:
-        return None
-    return max(m.rsplit("/", 1)[0] for m in markers)
 
+def has_batch(spark: SparkSession, table: str, batch_id: str | int = LOAD) -> bool:
+    return _read(spark, f"{table}/{BATCH}={batch_id}") is not None
 
-def is_complete(spark: SparkSession, table: str) -> bool:
-    return latest_version(spark, table) is not None
 
+def read_batch(spark: SparkSession, table: str, batch_id: str | int = LOAD, schema: T.StructType | str | None = None) -> DataFrame:
+    """The rows of one batch. Without any, an empty table of ``schema``."""
+    return _found(spark, f"{table}/{BATCH}={batch_id}", schema)
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as a new version of ``table``; returns the version folder."""
-    name = f"{_VERSION}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
 
+def read_table(spark: SparkSession, table: str, schema: T.StructType | str | None = None, but: str | int | None = None) -> DataFrame:
+    """All rows of ``table``, or all but those of the batch ``but``. Without any, an empty table of ``schema``."""
+    rows = _found(spark, table, schema)
+    if but is not None and BATCH in rows.columns:
+        rows = rows.where(F.col(BATCH) != str(but))
+    return rows.drop(BATCH)
 
-def read_table(spark: SparkSession, table: str, but: str | int | None = None) -> DataFrame:
-    """The rows of ``table``: its newest complete version and what was appended
-    since, without the batch ``but``."""
-    version = latest_version(spark, table)
-    since = "" if version is None else version.rsplit("/", 1)[1]
-    batches = [v for name, v in _batches(spark, table).items() if name != f"batch={but}" and v.rsplit("/", 1)[1] > since]
-    found = [version] * (version is not None) + sorted(batches)
-    if not found:
-        raise FileNotFoundError(f"nothing is stored in {table}")
-    return spark.read.parquet(*found)
 
+def _found(spark: SparkSession, path: str, schema: T.StructType | str | None) -> DataFrame:
+    rows = _read(spark, path)
+    if rows is None and schema is None:
+        raise FileNotFoundError(f"nothing is stored in {path}")
+    return spark.createDataFrame([], schema) if rows is None else rows
 
-def stored_path(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{name}"
 
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of ``table`` with their ``batch``; without any, an empty table of ``schema``."""
+    rows = _read(spark, table)
+    return spark.createDataFrame([], schema).withColumn(BATCH, F.lit("")) if rows is None else rows
 
-def quarantine_path(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{QUARANTINE}/{name}"
 
+def read_newest(spark: SparkSession, table: str, by: str | None = None, before: str | None = None,
+                schema: T.StructType | str | None = None) -> DataFrame:
+    """The rows of the last batch (in the order of text) of ``table``, or of the last batch of each group ``by``.
 
-def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A stored (accepted) table in declared types."""
-    return read_table(spark, stored_path(target, name))
+    With ``before`` only batches before that one count. Only the files of the
+    batches taken are read.
+    """
+    rows = _found(spark, table, schema)
+    if BATCH not in rows.columns:
+        return rows
+    rows = rows if before is None else rows.where(F.col(BATCH) < before)
+    if by is None:
+        last = rows.agg(F.max(BATCH)).first()[0]
+        return rows.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    place = F.concat_ws("/", by, BATCH)
+    last = rows.groupBy(by).agg(F.max(BATCH).alias(BATCH)).select(place).collect()
+    return rows.where(place.isin([r[0] for r in last])).drop(BATCH)
 
 
-def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
-    """Append ``df`` as batch ``batch_id`` of ``table`` unless that batch is
-    already complete, so a replayed batch is not appended twice."""
-    if not has_batch(df.sparkSession, table, batch_id):
-        write_version(df, f"{table.rstrip('/')}/batch={batch_id}")
+def new_build() -> str:
+    """An id for a batch that replaces all earlier ones: later ones come later in the order of text."""
+    return f"{time.time_ns() // 1000:017d}"
 
 
-def has_batch(spark: SparkSession, table: str, batch_id: str | int) -> bool:
-    return is_complete(spark, f"{table.rstrip('/')}/batch={batch_id}")
+def stored_path(target: str, name: str) -> str:
+    return f"{target.rstrip('/')}/{name}"
 
 
-def read_batch(spark: SparkSession, table: str, batch_id: str | int) -> DataFrame:
-    """The rows appended to ``table`` as ``batch_id``."""
-    return spark.read.parquet(_batches(spark, table)[f"batch={batch_id}"])
+def quarantine_path(target: str, name: str) -> str:
+    return f"{target.rstrip('/')}/{QUARANTINE}/{name}"
 
 
-def _batches(spark: SparkSession, table: str) -> dict[str, str]:
-    """The newest complete version folder of every appended batch, by batch folder."""
-    newest: dict[str, str] = {}
-    for marker in _glob(spark, f"{table.rstrip('/')}/batch=*/{_VERSION}*/_SUCCESS"):
-        batch, version, _ = marker.rsplit("/", 2)
-        newest[batch.rsplit("/", 1)[1]] = max(newest.get(batch.rsplit("/", 1)[1], ""), f"{batch}/{version}")
-    return newest
+def read_stored(spark: SparkSession, target: str, name: str, but: str | int | None = None) -> DataFrame:
+    """A stored (accepted) table in declared types."""
+    return read_table(spark, stored_path(target, name), SPECS[name].stored_schema, but)
 
 
-def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """Every complete batch of an appended table, as one DataFrame."""
-    newest = _batches(spark, table)
-    if not newest:
-        if schema is None:
-            raise FileNotFoundError(f"no complete batch of {table}")
-        return spark.createDataFrame([], schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*sorted(newest.values()))
+def read_rejected(spark: SparkSession, target: str, name: str, batch_id: str | int | None = None) -> DataFrame:
+    """The rejected rows of a table, of one batch or of all, with the rules that they break."""
+    path, schema = quarantine_path(target, name), T.StructType([*SPECS[name].schema.fields, T.StructField("rules", T.ArrayType(T.StringType()))])
+    return read_table(spark, path, schema) if batch_id is None else read_batch(spark, path, batch_id, schema)
 
 
 def checkpoint_base(spark: SparkSession) -> str:

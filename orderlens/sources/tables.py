@@ -21,9 +21,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
+    """Scan one raw table with its declared schema.
+
+    A column that a file lacks has its declared default in that file's rows, or null without one.
+    """
     spec: TableSpec = SPECS[name]
-    return spark.read.schema(spec.schema).parquet(table_path(base, name))
+    return spark.read.schema(spec.file_schema).parquet(table_path(base, name))
 
 
 class Tables:
@@ -62,6 +65,10 @@ class Tables:
         """The same tables with the files that exist now; tables that were given stay as they are."""
         return Tables(self.spark, self.base, {name: self._frames[name] for name in self._given})
 
+    def is_given(self, name: str) -> bool:
+        """Whether the table was passed in rather than being read from the data folder."""
+        return name in self._given
+
     def names(self) -> Iterable[str]:
         return SPECS.keys()
 

@@ -143,7 +143,7 @@ def test_resumed_load_equals_one_run(spark, odd, scratch):
     loading.load_all_tables(db, one)
     two = f"{scratch}/two"
     loading.load_tables(db, two, LOAD_ORDER[:4])
-    loading.load_all_tables(db, two, resume=True)
+    loading.load_all_tables(db, two)
     for name in LOAD_ORDER:
         a = store.read_stored(spark, one, name)
         b = store.read_stored(spark, two, name)
@@ -199,8 +199,12 @@ def test_the_last_revision_wins(spark, scratch):
         spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/feed/{n}")
     feeds = spark.read.schema(schema).parquet(*[f"{scratch}/feed/{n}" for n in range(3)])
     assert [r.shipped_date.day for r in feed.latest_per_order(feed.with_arrival(feeds)).collect()] == [2]
-    store.write_version(spark.createDataFrame([order(20, 20)], schema), f"{scratch}/stored")
-    assert [r.shipped_date.day for r in feed.upsert_orders(spark, feed.with_arrival(feeds), f"{scratch}/stored").collect()] == [2]
+    store.write_batch(spark.createDataFrame([order(20, 20)], schema), f"{scratch}/order_headers")
+    assert [r.shipped_date.day for r in feed.current_orders(spark, scratch).collect()] == [20]
+    first = feed.with_arrival(spark.read.schema(schema).parquet(f"{scratch}/feed/1"))
+    assert [r.shipped_date.day for r in feed.upsert_orders(spark, first, scratch, "a").collect()] == [11]
+    for _ in range(2):
+        assert [r.shipped_date.day for r in feed.upsert_orders(spark, feed.with_arrival(feeds), scratch, "b").collect()] == [2]
 
 
 @pytest.mark.parametrize("when", [dt.datetime(1997, 12, 31)])
@@ -211,22 +215,23 @@ def test_noon_on_last_day_is_outside_year(spark, when):
     assert 2 not in [r.order_id for r in rows] and 5 in [r.order_id for r in rows]
 
 
-def test_checks_against_stored_rows(spark):
+def test_references_compare_ignoring_case_and_blanks(spark):
     batch = spark.createDataFrame(
-        [("aaaaa ", "New"), ("ZZZZZ", "Other")] + [(None, "x")],
+        [("aaaaa ", "New"), ("ZZZZZ", "Other"), ("zzzzz", "Again")] + [(None, "x")],
         "customer_id string, company_name string",
     )
-    stored = spark.createDataFrame([("AAAAA", "Old")], "customer_id string, company_name string")
-    hits = integrity.already_stored(batch, "customers", stored).collect()
-    assert [r.company_name for r in hits] == ["New"]
+    stored = spark.createDataFrame([("AAAAA",), (None,)], "id string")
+    bad = integrity.orphans(batch, "customer_id", stored, "id", True)
+    assert sorted(r.company_name for r in bad.collect()) == ["Again", "Other"]
 
     def e(i, m):
         return (i, "L", "F") + (None,) * 13 + (m,) + (None,)
 
     staff = spark.createDataFrame([e(5, 1), e(6, 5), e(7, 99)], SPECS["employees"].schema)
     stored_staff = spark.createDataFrame([e(1, None)], SPECS["employees"].schema)
-    assert [r.employee_id for r in integrity.unknown_managers(staff, stored_staff).collect()] == [7]
-    assert sorted(r.employee_id for r in integrity.unknown_managers(staff).collect()) == [5, 7]
+    known = staff.unionByName(stored_staff)
+    assert [r.employee_id for r in integrity.orphans(staff, "reports_to", known, "employee_id", False).collect()] == [7]
+    assert sorted(r.employee_id for r in integrity.orphans(staff, "reports_to", staff, "employee_id", False).collect()) == [5, 7]
 
 
 def test_identity_in_a_given_order(spark):

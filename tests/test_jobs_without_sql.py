@@ -1,5 +1,7 @@
 """Jobs without reference SQL, checked against a batch computation or a law."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from orderlens import jobs
@@ -22,13 +24,30 @@ def test_assign_product_ids_job(spark, sf001):
 
 def test_report_views_count_their_reports(spark, sf001):
     counts = {r.view_name: r.row_count for r in jobs.register_report_views(spark, sf001).collect()}
-    db = open_tables(spark, sf001)
     assert set(counts) == set(views.REPORT_VIEWS)
-    for name, report in views.REPORT_VIEWS.items():
-        assert counts[name] == report(db).count(), name
+    for name in views.REPORT_VIEWS:
+        report, view = getattr(jobs, name)(spark, sf001), spark.table(name)
+        assert counts[name] == report.count() and view.dtypes == report.dtypes, name
+        assert view.exceptAll(report).count() == 0, name
     assert spark.sql("SELECT count(*) FROM category_sales_for_year").first()[0] == counts["category_sales_for_year"]
 
 
+def test_views_show_files_that_were_added_later(spark, sf001, scratch):
+    for name in ("order_headers", "order_details", "products", "categories", "customers", "suppliers", "employees", "shippers"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        os.link(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet/part-000.parquet")
+    db = open_tables(spark, scratch)
+    views.register_views(db, "fresh_")
+    before = {name: spark.table(f"fresh_{name}").count() for name in ("invoices", "order_details_extended", "current_product_list")}
+    os.link(f"{sf001}/order_details.parquet", f"{scratch}/order_details.parquet/part-001.parquet")
+    after = {name: spark.sql(f"SELECT count(*) FROM fresh_{name}").first()[0] for name in before}
+    assert after == {"invoices": 2 * before["invoices"], "order_details_extended": 2 * before["order_details_extended"],
+                     "current_product_list": before["current_product_list"]}
+    given = db.with_tables(products=db.products.limit(0))
+    views.register_views(given, "given_")
+    assert spark.table("given_current_product_list").count() == 0 < spark.table("given_order_subtotals").count()
+
+
 def test_stream_daily_sales_equals_batch(spark, sf001):
     db = open_tables(spark, sf001)
     headers = db.order_headers.filter("order_date is not null").select("order_id", F.to_date("order_date").alias("d"))

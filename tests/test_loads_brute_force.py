@@ -149,7 +149,7 @@ def test_loads_match_brute_force(spark, folder_name, scratch):
     for t in loading.LOAD_ORDER:
         first = loading.SPECS[t].first_column
         got = Counter((str(r[first]).rstrip(" ").upper() if r[first] is not None else None, tuple(r.rules))
-                      for r in store.read_table(spark, store.quarantine_path(scratch, t)).collect())
+                      for r in store.read_rejected(spark, scratch, t).collect())
         exp = Counter((str(r[first]).rstrip(" ").upper() if r[first] is not None else None, tuple(rules))
                       for r, rules in want[t] if rules)
         assert got == exp, (t, list((got - exp).items())[:3], list((exp - got).items())[:3])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from edge_tables import edge_tables
@@ -18,12 +19,13 @@ def test_mart_has_one_row_per_line_and_dimension_rows_for_all(spark, sf001, scra
     facts = mart.build_sales_mart(db, scratch)
     n = facts.count()
     given = db.products.select("product_id").distinct()
-    assert n == store.read_stored(spark, f"{scratch}/loaded", "order_details").join(given, "product_id", "left_semi").count() > 0
+    (build,) = os.listdir(f"{scratch}/loads")
+    assert n == store.read_stored(spark, f"{scratch}/loads/{build}", "order_details").join(given, "product_id", "left_semi").count() > 0
     assert facts.select("order_id", "product_id").distinct().count() == n
     for name, key, column in [("customers", "customer_id", "customer_id"), ("employees", "employee_id", "employee_id"),
                               ("shippers", "shipper_id", "shipper_id"), ("products", "product_id", "product_id"),
                               ("categories", "category_id", "category_id"), ("suppliers", "supplier_id", "supplier_id")]:
-        rows = store.read_stored(spark, scratch, name)
+        rows = mart.read_mart(spark, scratch, name)
         assert rows.select(key).distinct().count() == rows.count()
         assert facts.filter(f"{column} IS NOT NULL").join(rows.withColumnRenamed(key, column), column, "left_anti").count() == 0
     assert mart.build_sales_mart(db, scratch).count() == n
@@ -31,7 +33,7 @@ def test_mart_has_one_row_per_line_and_dimension_rows_for_all(spark, sf001, scra
 
 def test_documents_get_ids_once(spark, scratch):
     stored = edge_tables(spark).order_headers
-    store.write_version(stored, f"{scratch}/order_headers")
+    store.write_batch(stored, f"{scratch}/order_headers")
     texts = [
         {"reference": 70, "customer_id": "AAAAA", "lines": [{"product_id": 1, "unit_price": 2.5, "quantity": 4}, {"product_id": 2}]},
         {"reference": 71, "freight": 3.25, "lines": []},
