@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,14 @@ from pyspark.sql.types import StructType
 
 from ..sources.store import checkpoint_base
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+#: Bytes of words that a task remembers; beyond that its memory starts anew, which changes no result.
+REMEMBERED = 24 << 20
 
 
-#: What this Python worker keeps from one task to the next: one thing at a time, as workers serve many kinds of tasks.
-_KEPT: dict[Hashable, object] = {}
-
-
-def kept(key: Hashable, make: Callable[[], object]):
-    """The object that ``make`` gave for ``key`` in this process, unless another took its place since."""
-    if key not in _KEPT:
-        _KEPT.clear()
-        _KEPT[key] = make()
-    return _KEPT[key]
+def word_bytes(words: list[str]) -> int:
+    """About what ``words`` take as keys of a dictionary."""
+    return sum(map(len, words)) + 150 * len(words)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -45,7 +40,10 @@ def extended(schema: StructType, more: str) -> StructType:
 
 
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` bytes of ``column``: one long text may exceed it alone."""
+    """The same rows in batches of about ``limit`` bytes of ``column``: one long text may exceed it alone.
+
+    After the last one, memory that Arrow holds for reuse is given back, as the worker may serve other tasks next.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,6 +54,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_
             end = max(start + 1, int(np.searchsorted(size, done + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def with_columns(batch: pa.RecordBatch, keep: list[str], more: dict[str, pa.Array]) -> pa.RecordBatch:

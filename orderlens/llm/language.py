@@ -14,7 +14,6 @@ sequences are spliced from runs of words of texts in different languages.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,11 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columnar import by_bytes, extended, kept, with_columns, without, word_codes
+from .columnar import REMEMBERED, by_bytes, extended, with_columns, without, word_bytes, word_codes
 
 UNKNOWN = "und"
-#: Words remembered per worker; beyond that the memory starts anew, which changes no result.
-REMEMBERED = 400_000
 
 
 def features(word: str) -> list[str]:
@@ -55,17 +52,19 @@ class LanguageModel:
     transitions: np.ndarray
     start: np.ndarray
     _known: dict[str, int] = field(default_factory=dict, repr=False)
+    _held: int = field(default=0, repr=False)
     _scores: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return {**self.__dict__, "_known": {}, "_scores": None}
+        return {**self.__dict__, "_known": {}, "_held": 0, "_scores": None}
 
     def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Emission scores per word of lower-case letters, and whether it has any."""
-        if self._scores is None or len(self._known) > REMEMBERED:
-            self._known, self._scores = {}, np.zeros((0, len(self.languages)), np.float32)
+        if self._scores is None or self._held > REMEMBERED:
+            self._known, self._held, self._scores = {}, 0, np.zeros((0, len(self.languages)), np.float32)
         new = [w for w in words if w not in self._known]
         if new:
+            self._held += word_bytes(new)
             rows, ends, size = [], [], len(self._known)
             for w in new:
                 self._known[w] = size
@@ -103,11 +102,6 @@ class LanguageModel:
         return names, np.clip(np.where(lengths > 0, shares.max(1, initial=0), 0.0), 0, 1).astype(float)
 
 
-def in_use(model: LanguageModel) -> LanguageModel:
-    """``model``, or its equal that earlier tasks of this worker have used, with the words it remembers."""
-    return kept(hashlib.sha1(model.weights.tobytes() + model.transitions.tobytes()).digest(), lambda: model)
-
-
 def posterior_sums(codes: np.ndarray, emit: np.ndarray, starts: np.ndarray, lengths: np.ndarray, move: np.ndarray,
                    start: np.ndarray) -> np.ndarray:
     """Forward-backward over many sequences at once: each one's summed label probabilities.
@@ -234,9 +228,9 @@ def learn(docs: DataFrame, texts: int = 300, words: int = 100) -> LanguageModel
     """A model from the labelled documents that are not held out; None if there are none.
 
     Per language about ``texts`` documents, drawn by a hash of their id, give up
-    to ``words`` consecutive words each, from a place drawn by the same hash:
-    this bounds what the driver holds. Everything else about a prediction covers
-    whole texts.
+    to ``words`` consecutive words each, from a place drawn by the same hash.
+    Of rows with one id one counts. This bounds what the driver holds.
+    Everything else about a prediction covers whole texts.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
                        & ~held_out(F.col("doc_id")))
@@ -250,7 +244,8 @@ def learn(docs: DataFrame, texts: int = 300, words: int = 100) -> LanguageModel
     parts = F.split("text", r"\s+")
     begin = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size(parts) - words))
     drawn = F.array_join(F.slice(parts, begin.cast("int"), words), " ").alias("words")
-    rows = sorted(known.where(draw < share).select("lang", drawn).collect())
+    rows = sorted(known.where(draw < share).select("doc_id", "lang", drawn).groupBy("doc_id").agg(
+        F.min(F.struct("lang", "words")).alias("_first")).select("_first.*").collect())
     samples: dict[str, list[list[str]]] = {}
     for row, text in zip(rows, letters(pa.array([r["words"] for r in rows], pa.string())).to_pylist()):
         if text.strip():
@@ -270,9 +265,8 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = in_use(model)
         for batch in by_bytes(batches, "text"):
-            names, scores = own.label(batch["text"])
+            names, scores = model.label(batch["text"])
             yield with_columns(batch, keep, {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
 
     read = docs.select(*dict.fromkeys([*keep, "text"]))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.integrity import measured_broadcast
+from ..operators.ranking import global_row_number
 from .columnar import stored, without
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,8 +60,8 @@ def keyed(docs: DataFrame, quality: DataFrame | None = None, seed: int = 0) -> D
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed), "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     docs = without(docs, "size", "_key", "_quality").withColumn("size", words(F.col("text"))).withColumn("_key", -F.log(uniform))
     if quality is not None:
-        marks = quality.groupBy(F.col("doc_id").alias("_doc")).agg(F.avg("quality").alias("_quality"))
-        docs = docs.join(marks, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+        marks = quality.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_doc")).agg(F.avg("quality").alias("_quality"))
+        docs = docs.join(measured_broadcast(marks), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     else:
         docs = docs.withColumn("_quality", F.lit(None).cast("double"))
     weight = F.pow(F.lit(4.0), F.coalesce("_quality", F.lit(0.5)))
@@ -67,7 +69,7 @@ def keyed(docs: DataFrame, quality: DataFrame | None = None, seed: int = 0) -> D
 
 
 def budgets(sized: DataFrame, total: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
-    """Per source what the mix takes: ``_epochs`` whole copies, all keys below ``_cutoff`` once more, and of those at it ``_share``.
+    """Per source what the mix takes: ``_epochs`` whole copies, all keys below ``_cutoff`` once more, and of those at it ``_rest`` words.
 
     ``sized`` has ``source``, ``size`` and ``_key`` and is read several times.
     """
@@ -82,29 +84,36 @@ def budgets(sized: DataFrame, total: float = 1.5, most: float = 2.0, weights: tu
             .join(plan.select(F.col("source").alias("_of"), "_left"), F.col("source").eqNullSafe(F.col("_of")))
             .where("_before <= _left AND _left < _before + _sum")
             .select("_of", F.col("_bin").alias("_end"), "_before", "_left"))
-    inside = (binned.join(ends, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_end")))
+    inside = (binned.join(measured_broadcast(ends), F.col("source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_end")))
               .groupBy("_of", "_key", "_left", "_before").agg(F.sum("size").alias("_sum")))
     running = Window.partitionBy("_of").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     cut = (inside.withColumn("_done", F.col("_before") + F.coalesce(F.sum("_sum").over(running), F.lit(0)))
            .where("_done <= _left AND _left < _done + _sum")
-           .select("_of", F.col("_key").alias("_cutoff"), ((F.col("_left") - F.col("_done")) / F.col("_sum")).alias("_share")))
+           .select("_of", F.col("_key").alias("_cutoff"), (F.col("_left") - F.col("_done")).alias("_rest")))
     return plan.join(cut, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of", "_left")
 
 
-def mix(sized: DataFrame, **shares) -> DataFrame:
+def mix(sized: DataFrame, plan: DataFrame | None = None, **shares) -> DataFrame:
     """``sized`` with ``source_size``, ``target``, ``taken`` words and whole ``_copies`` of each document.
 
-    The document at which a budget ends gives only the words still needed; it
-    counts as a copy if that is at least half of it.
+    ``plan`` holds the ``budgets``, if they are known already. The document at
+    which a budget ends gives only the words still needed; it counts as a copy if
+    that is at least half of it. Repeated rows share a key: where a budget ends
+    among them, they are numbered, and only as many give their words as it takes.
     """
-    plan = budgets(sized, **shares).withColumnRenamed("source", "_of")
-    joined = without(sized, "source_size", "target", "taken", "_copies").join(
-        plan, F.col("source").eqNullSafe(F.col("_of")))
-    part = (F.when(F.col("_key") < F.col("_cutoff"), 1.0)
-            .when(F.col("_key") == F.col("_cutoff"), F.col("_share")).otherwise(0.0))
-    return (joined.withColumn("taken", F.col("_epochs") * F.col("size") + F.round(part * F.col("size")).cast("long"))
-            .withColumn("_copies", (F.col("_epochs") + F.when(part >= 0.5, 1).otherwise(0)).cast("int"))
-            .drop("_of", "_epochs", "_cutoff", "_share"))
+    plan = measured_broadcast((budgets(sized, **shares) if plan is None else plan).withColumnRenamed("source", "_of"))
+    joined = without(sized, "source_size", "target", "taken", "_copies").join(plan, F.col("source").eqNullSafe(F.col("_of")))
+    last = F.coalesce(F.col("_key") == F.col("_cutoff"), F.lit(False))
+    tied = global_row_number(joined.where(last), [F.col("source")], "_number")
+    firsts = measured_broadcast(tied.groupBy(F.col("source").alias("_source")).agg(F.min("_number").alias("_first")))
+    ahead = (F.col("_number") - F.col("_first")) * F.col("size")
+    tied = (tied.join(firsts, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_more", F.least(F.greatest(F.col("_rest") - ahead, F.lit(0)), F.col("size"))).drop("_number", "_source", "_first"))
+    others = joined.where(~last).withColumn("_more", F.when(F.col("_key") < F.col("_cutoff"), F.col("size")).otherwise(0))
+    again = F.when((F.col("_key") < F.col("_cutoff")) | (F.col("_more") > 0) & (2 * F.col("_more") >= F.col("size")), 1).otherwise(0)
+    return (others.unionByName(tied).withColumn("taken", F.col("_epochs") * F.col("size") + F.col("_more"))
+            .withColumn("_copies", (F.col("_epochs") + again).cast("int"))
+            .drop("_of", "_epochs", "_cutoff", "_rest", "_more"))
 
 
 def document_marks(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.integrity import measured_broadcast
 from .columnar import by_bytes, extended, stored, with_columns, without
 
 SEED = 42
@@ -142,7 +143,7 @@ def distinct_documents(docs: DataFrame, distance: int = 3, width: int = 3) -> Da
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_best")
     firsts = (prints.groupBy("fingerprint").agg(best).join(components(prints, distance), "fingerprint")
               .groupBy("component_id").agg(F.min("_best")["_row"].alias("_row")))
-    others = prints.select("_row").join(firsts, "_row", "left_anti")
+    others = measured_broadcast(prints.select("_row").join(firsts, "_row", "left_anti"))
     return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 

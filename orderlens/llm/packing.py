@@ -12,6 +12,7 @@ takes a range of ranks.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,12 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .columnar import by_bytes, kept, stored, word_codes
+from .columnar import REMEMBERED, by_bytes, stored, word_bytes, word_codes
 
 END_ID = 1
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: Words whose ids a worker remembers; beyond that the memory starts anew, which changes no result.
-REMEMBERED = 400_000
 
 
 def spaced(texts: pa.Array) -> pa.Array:
@@ -44,6 +43,9 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cuts = f"({'|'.join(map(re.escape, self.special))})" if self.special else None
 
     def remember(self, words: list[str]) -> None:
         """Learn the ids of ``words``, which hold no space, as bytes."""
@@ -56,12 +58,29 @@ class WordIds:
             self.known[word] = array("I", [t.id for part in parts for t in model.tokenize(part)]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where each text's ids begin (and the last one's end), and all ids in a row."""
+        """Where each text's ids begin (and the last one's end), and all ids in a row.
+
+        Texts are cut at the tokenizer's special tokens, which have ids of their own.
+        """
+        if not self.cuts or not pc.any(pc.match_substring_regex(texts, self.cuts)).as_py():
+            return self.plain(texts)
+        parts = [re.split(self.cuts, t or "") for t in texts.to_pylist()]
+        every = [p for t in parts for p in t]
+        special = np.array([self.special.get(p, -1) for p in every])
+        at = np.flatnonzero(special >= 0)
+        bounds, ids = self.plain(pa.array(["" if s >= 0 else p for s, p in zip(special.tolist(), every)], pa.string()))
+        ids = np.insert(ids, bounds[at], special[at].astype(ids.dtype))
+        bounds = bounds + np.concatenate([[0], np.cumsum(special >= 0)])
+        return bounds[np.cumsum([0, *map(len, parts)])], ids
+
+    def plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without special tokens."""
         starts, codes, words = word_codes(spaced(texts), lambda x: pc.split_pattern(x, " "))
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         if new := [w for w in words if w not in self.known]:
             self.remember(new)
+            self.held += word_bytes(new)
         ids = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         table = np.frombuffer(b"".join(ids), np.uint32)
@@ -71,11 +90,6 @@ class WordIds:
         return ends[starts], table[np.arange(ends[-1]) + np.repeat(shift, lengths)]
 
 
-def tokenizer(path: str) -> WordIds:
-    """The tokenizer at ``path`` with the words that this worker remembers."""
-    return kept(path, lambda: WordIds(path))
-
-
 def cut(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
     """Each document's ids and its end mark, cut into pieces of ``capacity`` ids and a rest.
 
@@ -83,7 +97,7 @@ def cut(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = tokenizer(tokenizer_path)
+        words = WordIds(tokenizer_path)
         mark = np.array([END_ID], "<u4").tobytes()
         for batch in by_bytes(batches, "text"):
             bounds, ids = words.encode(batch["text"])
@@ -193,14 +207,16 @@ def patterns(demand: np.ndarray, gap: float = 3e-3, most: int = 20_000) -> list[
 def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 256, salts: int = 64) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` in it, in sequences of at most ``capacity``.
 
-    Lengths count as rounded up to ``classes`` sizes. Pieces are ranked within
+    A piece of full length is a sequence by itself. The lengths of the others
+    count as rounded up to ``classes`` sizes. Pieces are ranked within
     a class in ``salts`` independent groups, whose counts are then added up, so
     that a length shared by very many documents doesn't meet in one task.
     """
     unit = -(-capacity // classes)
     spark = pieces.sparkSession
-    salted = stored(pieces.withColumn("_class", F.ceil(F.col("length") / unit).cast("int"))
-                    .withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), salts)))
+    every = stored(pieces.withColumn("_class", F.ceil(F.col("length") / unit).cast("int"))
+                   .withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), salts)))
+    salted = every.where(F.col("length") < capacity)
     counts = salted.groupBy("_class", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     demand = np.zeros(-(-capacity // unit), np.int64)
     for r in counts.groupBy("_class").agg(F.sum("_n").alias("n")).collect():
@@ -221,7 +237,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 256, salts: int
         "sequence_id", F.expr("_first + (_rank - _from) DIV _each"))
     ahead = (Window.partitionBy("sequence_id").orderBy(F.desc("_class"), "_rank")
              .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(*pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset"))
+    shared = placed.select(*pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset"))
+    return shared.union(every.where(F.col("length") >= capacity).select(
+        *pieces.columns, F.monotonically_increasing_id() + sequence, F.lit(0).cast("long")))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:

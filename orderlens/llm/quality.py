@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.integrity import measured_broadcast
 from .columnar import by_bytes, extended, stored, with_columns, without
 
 SYMBOLS = b"#*$%&|<>"
@@ -94,7 +95,7 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
 def judge(measured: DataFrame, rates: DataFrame, most_failures: float = 0.5, host: str = "source") -> DataFrame:
     """``measured`` with ``kept``: false for documents that fail themselves or whose host's rate is above ``most_failures``."""
     bad = rates.where(F.col("rate") > most_failures).select("_host", F.lit(True).alias("_bad"))
-    joined = measured.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
+    joined = measured.join(measured_broadcast(bad), F.col(host).eqNullSafe(F.col("_host")), "left")
     return joined.withColumn("kept", ~failed() & F.col("_bad").isNull()).drop("_host", "_bad")
 
 

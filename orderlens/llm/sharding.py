@@ -10,6 +10,8 @@ by ranges of their random keys.
 
 from __future__ import annotations
 
+from math import lgamma, log, log1p
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,17 +34,33 @@ def communication(partitions: list[int], shards: list[int], seed: int) -> list[n
     return rows
 
 
+def log_factorial_ratio(a: int, b: int) -> float:
+    """log(a! / b!), exact to rounding for numbers of any size, as the large terms cancel before they are rounded."""
+    if min(a, b) < 1000:
+        return lgamma(a + 1) - lgamma(b + 1)
+    return (a - b) * (log(b) - 1) + (a + 0.5) * log1p((a - b) / b) + 1 / (12 * a) - 1 / (12 * b)
+
+
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """Good ones among ``drawn`` of all; the generator takes up to a billion, larger pools follow the normal law."""
-    if not good or not drawn:
-        return 0
-    if not bad:
-        return drawn
-    if good + bad < 1_000_000_000:
-        return int(rng.hypergeometric(good, bad, drawn))
-    mean, total = drawn * good / (good + bad), good + bad
-    spread = (mean * (bad / total) * (total - drawn) / max(1, total - 1)) ** 0.5
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, drawn - bad), min(good, drawn)))
+    """Good ones among ``drawn`` of all, for pools of any size.
+
+    Two binomial counts with equal chances follow this law once their sum is
+    ``drawn``. So the count of the smaller kind is drawn, and kept with the chance
+    (relative to the highest) that the larger kind's count is the rest.
+    """
+    total, few, many = good + bad, min(good, bad), max(good, bad)
+    if drawn == total or not few or not drawn:
+        return min(good, drawn)
+    share = drawn / total
+    top = min(many, int((many + 1) * share))
+    while True:
+        found = int(rng.binomial(few, share))
+        rest = drawn - found
+        if 0 <= rest <= many:
+            odds = (log_factorial_ratio(top, rest) + log_factorial_ratio(many - top, many - rest)
+                    + (rest - top) * (log(drawn) - log(total - drawn)))
+            if log(1 - rng.random()) <= odds:
+                return found if good <= bad else rest
 
 
 def even(total: int, parts: int) -> list[int]:

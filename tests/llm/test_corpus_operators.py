@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 from importlib.resources import files
 from itertools import product
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,8 @@ def test_packing_is_a_round_trip(spark, odd, odd_rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    odd_rows = [*odd_rows, (500, "one <|endoftext|> two<|startoftext|>", "en", "a"), (501, "<|endoftext|>" * 2100, None, None)]
+    odd = documents(spark, odd_rows)
     rows = packing.pack_documents(odd, path).collect()
     want = Counter()
     for doc_id, text, *_ in odd_rows:
@@ -116,9 +118,9 @@ def test_ids_of_odd_words():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = ["it's WE'LL 'sab re're.).", "a\tb\r\n  c", "É. éx İ", "<|endoftext|> x_y ５ 日本 ß", "", "a\x0bb c ..,"]
-    bounds, ids = packing.tokenizer(path).encode(pa.array(texts))
+    texts = ["it's WE'LL 'sab re're.).", "a\tb\r\n  c", "É. éx İ", "<|endoftext|> x_y ５ 日本 ß", "", "a\x0bb c ..,",
+             "a<|endoftext|><|startoftext|>b <|ENDOFTEXT|> <|endoftext|", "<|endoftext|>"]
+    bounds, ids = packing.WordIds(path).encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -251,6 +253,28 @@ def test_communication_matrix():
     assert abs(np.mean([d[2, 0] for d in draws]) - 5) < 0.3
 
 
+def test_hypergeometric_draws():
+    """Counts follow the law for small pools, and its mean and variance for any size."""
+    rng = np.random.default_rng(1)
+    for good, bad, drawn in ((7, 5, 6), (1, 9, 3), (30, 3, 20), (3000, 5000, 4000), (3 * 10 ** 12, 10 ** 13, 5 * 10 ** 11)):
+        found = np.array([sharding.hypergeometric(rng, good, bad, drawn) for _ in range(10_000)])
+        total = good + bad
+        mean = drawn * good / total
+        variance = mean * bad / total * (total - drawn) / (total - 1)
+        assert abs(found.mean() - mean) < 0.05 * variance ** 0.5 and abs(found.var() / variance - 1) < 0.1
+        if total < 50:
+            law = [comb(good, k) * comb(bad, drawn - k) / comb(total, drawn) for k in range(drawn + 1)]
+            assert np.abs(np.bincount(found, minlength=drawn + 1) / len(found) - law).max() < 0.02
+    assert [sharding.hypergeometric(rng, *x) for x in ((0, 5, 3), (5, 0, 3), (5, 4, 0), (5, 4, 9))] == [0, 3, 0, 5]
+
+
+def test_sizes_and_checksums_of_sharded_documents(spark, odd, odd_rows, scratch):
+    odd.write.parquet(f"{scratch}/documents.parquet")
+    found = Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in sharding.sharded_documents(spark, scratch).collect())
+    raw = [(r[0], (r[1] or "").encode()) for r in odd_rows]
+    assert found == Counter((doc, len(text) + 1, zlib.crc32(text)) for doc, text in raw)
+
+
 def test_mix_meets_targets(spark, odd, odd_rows):
     sized = mixing.keyed(odd).drop("text").cache()
     rows = mixing.mix(sized).collect()
@@ -283,6 +307,15 @@ def plain_targets(size):
         free -= over
 
 
+def test_repeated_rows_meet_their_target(spark):
+    """A budget that ends among a thousand equal rows takes words from as many as it needs."""
+    rows = [(1, "three words here", "en", "a")] * 1000 + [(2, "w " * 600, "en", "b")]
+    mixed = mixing.mix(mixing.keyed(documents(spark, rows))).where("source = 'a'").collect()
+    target = mixed[0]["target"]
+    assert len(mixed) == 1000 and abs(sum(r["taken"] for r in mixed) - target) <= 1
+    assert abs(3 * sum(r["_copies"] for r in mixed) - target) <= 3 and {r["_copies"] for r in mixed} <= {1, 2}
+
+
 def test_better_documents_come_first(spark):
     rows = [(i, "w " * 10, "en", "a") for i in range(400)] + [(1000, "w " * 4000, "en", "b")]
     marks = spark.createDataFrame([(i, float(i % 2)) for i in range(400)], "doc_id long, quality double")
