@@ -4,6 +4,10 @@ Documents without a recognisable language are dropped, then those that fail the
 quality rules, then all but one of each group of near-duplicates. The rest is
 mixed to its sources' target weights and packed into token sequences. Each
 stage works on everything that the one before it kept.
+
+Null and empty texts have no language and go first. A null ``source`` is a source
+like any other, null ids and repeated rows are documents of their own, further
+columns are passed on, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import language, mixing, near_duplicates, packing, quality
+from orderlens.llm.columnar import stored
 from orderlens.sources.store import run_folder
 
 #: The smallest share of a text's words that its language must have.
@@ -37,7 +42,8 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    mixed = mixing.mix(mixing.keyed(docs, mixing.document_marks(spark, folder)))
+    marked = mixing.keyed(docs, mixing.document_marks(spark, folder))
+    mixed = mixing.mix(marked, mixing.budgets(stored(marked.select("source", "size", "_key"))))
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
 
 
