@@ -439,3 +439,25 @@ def test_text_inside_misleading_elements_stays():
         f"<article>{body}</article><div class='comments'>{body * 3}</div>": text,
     }
     assert {page: extraction.main_text(page, weights) for page in pages} == pages
+
+
+def test_usual_names_and_missing_ends():
+    """Pages made up for this test: what stands beside the text has a prefixed name, or the head doesn't end."""
+    weights = extraction.fit([PAGE.format("article")] * 3)
+    text = "Some words of a text that goes on for a while."
+    for name in ("site-header", "site-footer", "cookie-notice", "reader-comments", "post-comments", "page_footer"):
+        page = f"<body><p>{text}</p><div class='{name}'>Not a part of it at all</div><p>{text}</p></body>"
+        assert extraction.main_text(page, weights) == f"{text}\n\n{text}"
+    for head in ("<head><title>A title</title>", "<head><meta charset=utf-8><title>A title</title><body>", "<title>A title</title>"):
+        assert extraction.main_text(f"<html>{head}<p>{text}</p></html>", weights) == text
+
+
+def test_labelled_pages_teach_what_stands_beside_articles():
+    """``zone-7`` is no usual name: only the labelled pages tell that it is no part of the text."""
+    text = "Some words of a text that goes on for a while."
+    labelled = f"<body><div class='zone-7'><p>{text}</p></div><article><p class='lead'>{text}</p><ul><li>One</li></ul></article></body>"
+    weights = extraction.fit([labelled] * 3)
+    assert weights.beside == {".zone-7"}
+    page = f"<body><div class='zone-7'>Something else here</div><div><p class='lead'>{text}</p><div class='zone-7'>More</div><p>{text}</p></div></body>"
+    assert extraction.main_text(page, weights) == f"{text}\n\n{text}"
+    assert extraction.main_text(page, extraction.fit([])) != f"{text}\n\n{text}"
