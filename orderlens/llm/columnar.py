@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.store import checkpoint_base
@@ -28,6 +29,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def file_row() -> Column:
+    """The place of a row read from a Parquet file: its file and number in it, the same however Spark splits the files."""
+    return F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index").cast("string"))
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that an operator is about to add (names compare ignoring case)."""
     taken = {n.lower() for n in names}

@@ -1,9 +1,10 @@
 """Known licence texts in documents, found by their canonical form.
 
 Copies of a licence differ in case, punctuation, line breaks, copyright lines
-and spelling. With these normalised, a licence is found wherever a document
-holds its whole text, alone or among other paragraphs. Lines that state a
-licence by themselves are found by their digests in a hash join.
+and spelling. With these normalised, equal texts have equal digests, and a hash
+join with the digests of the known texts finds them. Three kinds of text are
+looked up: whole documents, their lines, and, wherever a document holds the first
+words of a licence, as much text from there as that licence has.
 """
 
 from __future__ import annotations
@@ -151,6 +152,26 @@ def known_digests(spark: SparkSession) -> DataFrame:
     return named.withColumn("digest", F.sha2(F.col("known").cast("binary"), 256)).dropDuplicates(["digest"])
 
 
+def openings(known: DataFrame, words: int = 8) -> Column:
+    """An array with the first words and the length of what follows them, of each known text that may lie inside others.
+
+    ``known`` is a list of licences, small enough for the driver.
+    """
+    first = F.concat(F.lit(" "), F.substring_index("known", " ", words), F.lit(" "))
+    rows = known.where("whole").select(first.alias("first"), (F.length("known") + 2 - F.length(first)).alias("rest")).distinct().collect()
+    listed = [F.struct(F.lit(r["first"]).alias("first"), F.lit(r["rest"]).alias("rest")) for r in sorted(rows)]
+    return F.array(*listed) if listed else F.array().cast("array<struct<first:string,rest:int>>")
+
+
+def parts(plain: Column, known: DataFrame) -> Column:
+    """Digests of the parts of a canonical text that begin as a known licence does and are as long."""
+    padded = F.concat(F.lit(" "), plain, F.lit(" "))
+    begun = F.filter(openings(known), lambda o: F.contains(padded, o["first"]))
+    after = lambda o: F.slice(F.split(padded, o["first"]), 2, 1 << 30)
+    cut = lambda o: F.transform(after(o), lambda text: F.sha2(F.trim(F.concat(o["first"], F.substring(text, F.lit(1), o["rest"]))).cast("binary"), 256))
+    return F.array_distinct(F.flatten(F.transform(begun, cut)))
+
+
 def scan(docs: DataFrame, known: DataFrame, key: str = "doc_id") -> DataFrame:
     """A row per licence text found: ``key``, ``scope``, ``line``, ``license_id``, ``digest``.
 
@@ -159,15 +180,21 @@ def scan(docs: DataFrame, known: DataFrame, key: str = "doc_id") -> DataFrame:
     that is one, numbered from 1. Null and empty texts have none. Repeated rows
     are looked up each for itself.
     """
-    there = docs.where("text IS NOT NULL")
-    plain = there.select(key, canonical(F.col("text")).alias("_plain")).select(key, without_holders(F.col("_plain")).alias("_plain"))
-    alone = (F.col("_plain") == F.col("known")) | (F.col("_plain") == F.col("titled"))
-    texts = plain.join(F.broadcast(known), alone | F.col("whole") & F.contains(F.col("_plain"), F.col("known"))).select(
-        key, F.when(alone, "text").otherwise("part").alias("scope"), F.lit(None).cast("long").alias("line"), "license_id", "digest")
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).cast("long").alias("line"), x.alias("part")))
-    parts = there.where(F.contains(F.col("text"), F.lit("\n"))).select(F.col(key), F.explode(lines).alias("_part"))
-    looked = parts.select(key, F.col("_part.line").alias("line"), digest(F.col("_part.part")).alias("digest"))
-    return texts.union(looked.join(known, "digest").select(key, F.lit("line").alias("scope"), "line", "license_id", "digest"))
+    there = docs.where("text IS NOT NULL").select(key, "text")
+    titled = known.select("digest", F.sha2(F.col("titled").cast("binary"), 256).alias("_digest"))
+    alone = F.broadcast(titled.union(known.select("digest", "digest")).distinct())
+    plain = there.select(key, without_holders(canonical(F.col("text"))).alias("_plain"))
+    looked = plain.select(key, F.sha2(F.col("_plain").cast("binary"), 256).alias("_digest"), parts(F.col("_plain"), known).alias("_parts"))
+    is_one = F.col("digest").isNotNull()
+    found = looked.join(alone, "_digest", "left").select(
+        key, F.when(is_one, "text").otherwise("part").alias("scope"), F.when(is_one, F.array("digest")).otherwise(F.col("_parts")).alias("_found"))
+    texts = found.select(key, "scope", F.explode("_found").alias("digest")).join(F.broadcast(known), "digest").where("scope = 'text' OR whole").select(
+        key, "scope", F.lit(None).cast("long").alias("line"), "license_id", "digest")
+    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).cast("long").alias("line"), x.alias("part")))
+    lines = there.where(F.contains(F.col("text"), F.lit("\n"))).select(F.col(key), F.explode(numbered).alias("_line"))
+    stated = lines.select(key, F.col("_line.line").alias("line"), digest(F.col("_line.part")).alias("digest")).join(
+        F.broadcast(known), "digest").select(key, F.lit("line"), "line", "license_id", "digest")
+    return texts.union(stated)
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) compressed record by record with Zstandard and a shared dictionary.
 
 An archive begins with a skippable frame that holds the dictionary; every
-record is a frame of its own. Records with a payload that another record holds
+record is a frame of its own. Archives stay below a set size, as they are read
+whole. Records with a payload that another record holds
 are written as revisits of it. Spark's own file writer and reader move the
 archives, so they can lie in any store that Spark reaches, and a lost task
 leaves no half-written file behind.
@@ -17,11 +18,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.integrity import measured_broadcast
 from ..sources.store import run_folder
-from .columnar import by_bytes
+from .columnar import by_bytes, file_row, stored
 
 DICTIONARY_FRAME, FILLER_FRAME, DATA_FRAME = 0x184D2A5D, 0x184D2A50, 0xFD2FB528
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -56,24 +58,28 @@ def dictionary(samples: list[bytes], size: int = 32768) -> bytes:
         return samples[0][:size]
 
 
-def archive(records: Iterator[bytes], learn_bytes: int = 4 << 20) -> Iterator[bytes]:
-    """Frames of an archive. The dictionary is learned from the first ``learn_bytes`` of records."""
+def archive(records: Iterator[bytes], most_bytes: int = 256 << 20, learn_bytes: int = 4 << 20) -> Iterator[bytes]:
+    """Frames of an archive, which takes no more records once it has ``most_bytes``.
+
+    The dictionary is learned from the first ``learn_bytes`` of records, all of which it holds.
+    """
     first: list[bytes] = []
-    held, more = 0, True
-    while held < learn_bytes and more:
-        more = (item := next(records, None)) is not None
-        if more:
-            first.append(item)
-            held += len(item)
+    held = 0
+    while held < learn_bytes and (item := next(records, None)) is not None:
+        first.append(item)
+        held += len(item)
     if not first:
         return
     content = dictionary(first)
     yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
     compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(content), write_checksum=True)
+    written = 0
     for item in first:
-        yield compressor.compress(item)
-    for item in records:
-        yield compressor.compress(item)
+        yield (frame := compressor.compress(item))
+        written += len(frame)
+    while written < most_bytes and (item := next(records, None)) is not None:
+        yield (frame := compressor.compress(item))
+        written += len(frame)
 
 
 def frame_end(data: memoryview, at: int) -> int:
@@ -151,17 +157,29 @@ def parse(raw: bytes | None) -> dict:
     return row
 
 
-def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``record_id``, ``uri``, ``payload`` and ``refers_to`` (null: a response) as archives, one per partition."""
+def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", most_bytes: int = 256 << 20) -> None:
+    """Write ``record_id``, ``uri``, ``payload`` and ``refers_to`` (null: a response) as archives of about ``most_bytes`` at most.
+
+    A task writes one archive after the other, in folders ``archive=0`` and so on.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in by_bytes(batches, "payload") for r in b.to_pylist())
-        made = archive(record(r["record_id"], r["uri"], r["payload"] or b"", r["refers_to"], date) for r in rows)
-        for frame in made:
-            yield pa.RecordBatch.from_arrays([pa.array([frame + FILLER], pa.binary())], ["frame"])
-
-    made = records.select("record_id", "uri", "payload", "refers_to").mapInArrow(packed, "frame binary")
-    made.select(F.col("frame").cast("string").alias("value")).write.text(path)
+        made = (record(r["record_id"], r["uri"], r["payload"] or b"", r["refers_to"], date) for r in rows)
+        number = place = 0
+        while True:
+            begin = place
+            for frame in archive(made, most_bytes):
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([place]), pa.array([frame + FILLER], pa.binary())],
+                                                 ["archive", "place", "frame"])
+                place += 1
+            if place == begin:
+                return
+            number += 1
+
+    made = records.select("record_id", "uri", "payload", "refers_to").mapInArrow(packed, "archive long, place long, frame binary")
+    ordered = made.sortWithinPartitions("archive", "place")
+    ordered.select("archive", F.col("frame").cast("string").alias("value")).write.partitionBy("archive").text(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -184,28 +202,31 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parsed, RECORD)
 
 
-def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+def revisits(pages: DataFrame, row: Column | None = None, least_bytes: int = 0) -> DataFrame:
     """Records of ``pages`` (``page_id``, ``url``, ``html``), with ``refers_to`` where another holds the same payload.
 
     Of equal payloads of at least ``least_bytes`` that with the largest
     ``page_id`` is kept; null ids come last, and of repeated rows one is kept. A
-    null html is an empty payload.
+    null html is an empty payload. ``pages`` is read twice: ``row`` tells its rows
+    apart in the same way each time. Without it they are stored with numbers.
     """
+    if row is None:
+        pages = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("_row")))
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload"), F.monotonically_increasing_id().alias("_row"))
-    rows = rows.withColumn("_digest", F.sha1("payload"))
-    held = rows.groupBy("_digest").agg(F.max(F.struct(F.coalesce("page_id", F.lit(-(1 << 63))), "page_id", "_row")).alias("_kept"))
-    name = lambda page, row: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), row.cast("string"))
-    other = (F.octet_length("payload") >= least_bytes) & (F.col("_row") != F.col("_kept._row"))
-    return rows.join(held, "_digest").select(
+    label = (F.col("_row") if row is None else row).cast("string")
+    rows = pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload"), label.alias("_row")).withColumn("_digest", F.sha1("payload"))
+    kept = F.max(F.struct(F.coalesce("page_id", F.lit(-(1 << 63))), "page_id", "_row")).alias("_kept")
+    held = rows.where(F.octet_length("payload") >= least_bytes).groupBy("_digest").agg(kept, F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    name = lambda page, place: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("")), place)
+    return rows.join(measured_broadcast(held.select("_digest", "_kept.page_id", "_kept._row").toDF("_digest", "_page", "_first")), "_digest", "left").select(
         name(F.col("page_id"), F.col("_row")).alias("record_id"), "uri", "payload",
-        F.when(other, name(F.col("_kept.page_id"), F.col("_kept._row"))).alias("refers_to"))
+        F.when(F.col("_row") != F.col("_first"), name(F.col("_page"), F.col("_first"))).alias("refers_to"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to archives and read back: what each record holds or refers to."""
     path = run_folder(spark, "archives")
-    write_archives(revisits(spark.read.parquet(f"{folder}/pages.parquet")), path)
+    write_archives(revisits(spark.read.parquet(f"{folder}/pages.parquet"), file_row()), path)
     page = "try_cast(split({}, ':')[2] AS bigint) AS {}"
     return read_archives(spark, path, payloads=False).selectExpr(
         page.format("record_id", "page_id"), "payload_bytes", "payload_digest", "record_type", page.format("refers_to", "refers_to"), "problem")

@@ -334,6 +334,34 @@ def test_licences(spark):
     assert found == {(1, "text", None, "MIT"), (2, "line", 2, "MIT"), (6, "text", None, "CC-BY-NC-4.0")}
 
 
+def test_licence_scan_equals_plain_version(spark):
+    """Texts made up of parts of licences, whole ones and other words, against a search for every known text in every document."""
+    known = licenses.known_digests(spark)
+    rows = sorted(known.select("license_id", "known", "titled", "whole", "digest").collect())
+    rng = random.Random(6)
+    short = [r for r in rows if len(r["known"]) < 3000]
+    texts = []
+    for _ in range(150):
+        parts = [rng.choice(short)["known"] for _ in range(rng.randint(0, 3))]
+        parts = [" ".join(p.split()[:rng.choice([5, 12, 9999, 9999])]) for p in parts] + rng.choices(["some", "other words", "license"], k=rng.randint(0, 2))
+        rng.shuffle(parts)
+        texts.append(rng.choice([" ", "\n", "s "]).join(parts))
+    want = Counter()
+    for i, text in enumerate(texts):
+        plain = " ".join(text.split())
+        alone = [r for r in rows if plain in (r["known"], r["titled"])]
+        inside = [r for r in rows if r["whole"] and f" {r['known']} " in f" {plain} "]
+        want.update((i, "text" if alone else "part", None, r["digest"]) for r in alone or inside)
+        lines = text.split("\n") if "\n" in text else []
+        want.update((i, "line", n, r["digest"]) for n, line in enumerate(lines, 1) for r in rows if r["known"] == " ".join(line.split()))
+    docs = documents(spark, [(i, text, None, None) for i, text in enumerate(texts)])
+    found = licenses.scan(docs, known)
+    assert Counter((r["doc_id"], r["scope"], r["line"], r["digest"]) for r in found.collect()) == want
+    assert len({scope for _, scope, *_ in want}) == 3
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+    assert licenses.scan(docs.where("false"), known).count() == 0
+
+
 def test_whole_licences_are_found_alone_and_in_documents(spark):
     """The holders' names are made up for this test."""
     texts = {name: (files("orderlens.llm") / "license_texts" / f"{name}.txt").read_text() for name in licenses.FILES}
@@ -364,6 +392,37 @@ def test_archives_are_a_round_trip(spark, scratch):
     assert all(r["payload_digest"] == warc.sha1_base32(held[r["refers_to"] or r["record_id"]]) for r in rows)
 
 
+def test_small_archives_hold_all_records(spark, scratch, split_anew):
+    """Pages stored in several files give many small archives, also when the files are split anew; clashing names don't matter."""
+    rows = [(i % 90, f"http://a/{i}", f"<p>page {i % 70}</p>" * 50, "clash", "clash") for i in range(200)]
+    spark.createDataFrame(rows, "page_id long, url string, html string, payload string, refers_to string").repartition(16).write.parquet(
+        f"{scratch}/pages.parquet")
+    records = warc.revisits(spark.read.parquet(f"{scratch}/pages.parquet"), warc.file_row())
+    split_anew()
+    warc.write_archives(records, f"{scratch}/archives", most_bytes=500)
+    assert spark.read.format("binaryFile").load(f"{scratch}/archives").select("path").count() >= 2
+    found = warc.read_archives(spark, f"{scratch}/archives").collect()
+    held = {r["record_id"]: r["payload"].decode() for r in found if r["record_type"] == "response"}
+    assert len(held) == 70 and Counter(held[r["refers_to"] or r["record_id"]] for r in found) == Counter(r[2] for r in rows)
+    last = {html: max(r[0] for r in rows if r[2] == html) for _, _, html, *_ in rows}
+    assert all(int(name.split(":")[2]) == last[html] for name, html in held.items())
+
+
+def test_a_full_archive_leaves_the_rest_to_the_next():
+    records = [bytes([i]) * 100 + os.urandom(400) for i in range(50)]
+    left = iter(records)
+    read = []
+    while made := b"".join(f + warc.FILLER + b"\n" for f in warc.archive(left, most_bytes=3000, learn_bytes=1000)):
+        read.append(list(warc.frames(made)))
+    assert sum(read, []) == records and 5 < len(read) < 20
+
+
+def test_no_pages_give_no_archives(spark, scratch):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert warc.archived_pages(spark, scratch).count() == 0
+    assert extraction.page_texts(spark, scratch).count() == 0
+
+
 def test_damaged_records_are_named():
     """Records that are damaged on purpose."""
     good = warc.record("urn:1", "http://a", b"some payload " * 20, None, "1970-01-01T00:00:00Z")
