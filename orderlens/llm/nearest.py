@@ -3,14 +3,15 @@
 Components are quantised to integers. A block of the index keeps, for each bit
 of these, a bitmap over its rows and attributes: a slice. A query's scores are
 the slices added up with the query's components as weights, from the most
-significant slice downward. Before the last slice, the sums so far and what the
-rest can add bound every score. Rows that can't be among the best are out, and
-only those at the boundary are resolved exactly.
+significant slice downward. After each slice, the sums so far and what the rest
+can add bound every score. Rows that can't be among the best are out. Once few are
+left, the remaining slices are added for these alone, down to exact scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,35 +38,51 @@ def unsliced(slices: bytes, bits: int, rows: int, width: int) -> np.ndarray:
     return np.unpackbits(packed, axis=1, count=rows * width).reshape(bits, rows, width)
 
 
-def best(queries: np.ndarray, own: np.ndarray, bitmaps: np.ndarray, low: int, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def best(queries: np.ndarray, own: np.ndarray, bitmaps: np.ndarray, low: int, ids: np.ndarray, k: int,
+         few: float = 1 / 16) -> tuple[np.ndarray, ...]:
     """Query numbers, row numbers and scores of each query's ``k`` best rows of a block, ties to smaller ids.
 
-    ``own`` marks pairs of a query and its own row, which don't count.
+    ``own`` marks pairs of a query and its own row, which don't count. Slices
+    are added for all rows until a share of ``few`` is left.
     """
     bits, rows, width = bitmaps.shape
-    kind = np.float32 if np.abs(queries).sum(1).max(initial=0) * 2.0 ** (bits + 1) < 2 ** 24 else np.float64
-    weights, score = queries.astype(kind), np.zeros((len(queries), rows), kind)
-    for bitmap in bitmaps[:-1]:
-        score *= 2
-        score += weights @ bitmap.astype(kind).T
-    score *= 2
+    slack = np.abs(queries).sum(1)
+    kind = np.float32 if slack.max(initial=0) * 2.0 ** (bits + 1) < 2 ** 24 else np.float64
+    weights, score, done = queries.astype(kind), np.zeros((len(queries), rows), kind), 0
     score[own] = -np.inf
-    if rows > k:
-        kth = np.partition(score, rows - k, axis=1)[:, rows - k]
-        slack = np.abs(weights).sum(1)
-        number, row = np.nonzero(score >= np.where(np.isfinite(kth), kth - slack, kth)[:, None])
-    else:
-        number, row = np.nonzero(np.isfinite(score))
-    number, row = (x[np.isfinite(score[number, row])] for x in (number, row))
-    last = bitmaps[-1] if bits else np.zeros((rows, width), np.uint8)
-    exact = score[number, row].astype(np.int64) + low * queries.sum(1)[number]
-    for part in range(0, len(row), 65536):
-        here = slice(part, part + 65536)
-        exact[here] += np.einsum("ij,ij->i", queries[number[here]], last[row[here]].astype(np.int64))
-    order = np.lexsort((ids[row], -exact, number))
-    number, row, exact = number[order], row[order], exact[order]
-    place = np.arange(len(number)) - np.searchsorted(number, number)
-    return number[place < k], row[place < k], exact[place < k]
+    alive = np.isfinite(score)
+    # The k-th best of some rows is never above the k-th best of all.
+    some = min(rows, 16 * k)
+    while done < bits and alive.mean() > few:
+        score *= 2
+        score += weights @ bitmaps[done].astype(kind).T
+        done += 1
+        if some > k:
+            kth = np.partition(score[:, :some], some - k, axis=1)[:, some - k]
+            alive = score >= np.maximum(kth - slack, np.finfo(kind).min)[:, None]
+    number, row = np.nonzero(alive)
+    found = score[number, row].astype(np.int64)
+    for bitmap in bitmaps[done:]:
+        number, row, found = still_in(number, row, found, k, slack)
+        found *= 2
+        for part in range(0, len(row), 65536):
+            here = slice(part, part + 65536)
+            found[here] += np.einsum("ij,ij->i", queries[number[here]], bitmap[row[here]].astype(np.int64))
+    order = np.lexsort((ids[row], -found, number))
+    number, row, found = number[order], row[order], found[order]
+    first = np.arange(len(number)) - np.searchsorted(number, number) < k
+    return number[first], row[first], found[first] + low * queries.sum(1)[number[first]]
+
+
+def still_in(number: np.ndarray, row: np.ndarray, found: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs whose score may still reach the ``k``-th best of their query; the slices left add or take less than ``slack``."""
+    order = np.lexsort((-found, number))
+    last = np.searchsorted(number[order], np.arange(len(slack))) + k - 1
+    full = last < np.searchsorted(number[order], np.arange(len(slack)), side="right")
+    kth = np.full(len(slack), np.iinfo(np.int64).min // 2)
+    kth[full] = found[order][last[full]]
+    kept = found >= (kth - slack)[number]
+    return number[kept], row[kept], found[kept]
 
 
 def index(vectors: DataFrame, block_rows: int) -> DataFrame:
@@ -94,13 +111,15 @@ def index(vectors: DataFrame, block_rows: int) -> DataFrame:
     return vectors.select("vec_id", "_row", "_values").mapInArrow(blocks, BLOCK)
 
 
-def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64, block_rows: int = 4096, spread: int = 8) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64, block_rows: int = 4096) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows for each row where ``is_query`` holds.
 
     Vectors (``vec_id``, ``embedding``) that are null, hold a null or a number
     that isn't finite, or have no id take no part. Only vectors of one width
     are compared. A repeated row is a candidate for its copies, and a repeated
-    query is answered each time. Queries meet all rows block by block.
+    query is answered each time. Queries meet all rows block by block: groups of
+    query blocks are sent to lanes of index blocks. Both grow in number with the
+    root of the blocks, so what is sent grows slower than the pairs compared.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     values = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
@@ -109,12 +128,13 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 20, scale: int = 64,
                       .where(finite & F.col("vec_id").isNotNull()))
     rows = numbered.select("vec_id", "_row", "_asks", values.alias("_values"))
     asked = stored(index(rows.where("_asks"), block_rows))
-    groups = asked.count()
-    grouped = asked.withColumn("_group", F.row_number().over(Window.orderBy("_rows")) - 1)
+    groups = max(1, isqrt(asked.count()))
+    spread = 4 * (1 + isqrt(numbered.count() // block_rows))
+    grouped = asked.withColumn("_group", F.pmod(F.hash("_rows"), F.lit(groups)))
     questions = grouped.select("_group", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_lane"),
                                 *[F.col(c).alias(f"q{c}") for c in asked.columns])
     lanes = index(rows, block_rows).withColumn("_lane", F.pmod(F.hash("_rows"), F.lit(spread)))
-    spread_out = lanes.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))))
+    spread_out = lanes.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -451,6 +451,21 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(frame.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_slices_leave_out_no_row():
+    """Blocks large enough for rows to go after some slices, with many ties, against all scores."""
+    rng = np.random.default_rng(8)
+    for size, spread in ((3000, 30), (3000, 1), (40, 9)):
+        values, queries = rng.normal(0, spread, (size, 24)).round().astype(int), rng.normal(0, 30, (50, 24)).round().astype(int)
+        low, bits, slices = nearest.sliced(values)
+        ids, own = rng.permutation(size), (np.arange(30), np.arange(30))
+        number, row, score = nearest.best(queries, own, nearest.unsliced(slices, bits, size, 24), low, ids, 20)
+        every = queries @ values.T
+        for q in range(50):
+            others = [r for r in range(size) if q >= 30 or r != q]
+            want = sorted(others, key=lambda r: (-every[q, r], ids[r]))[:20]
+            assert row[number == q].tolist() == want and score[number == q].tolist() == every[q, want].tolist()
+
+
 def test_no_query_finds_itself_when_files_are_split_anew(spark, scratch, split_anew):
     rows = [(i, [float(i == j) for j in range(40)]) for i in range(40)]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(16).write.parquet(f"{scratch}/vectors")
