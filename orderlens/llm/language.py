@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .columnar import REMEMBERED, by_bytes, extended, with_columns, without, word_bytes, word_codes
+from .columnar import BATCH_BYTES, REMEMBERED, by_bytes, extended, with_columns, without, word_bytes, word_codes
 
 UNKNOWN = "und"
 
@@ -265,7 +265,8 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None
         return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        # Texts of a batch are labelled side by side, so large batches share the steps of their longest texts.
+        for batch in by_bytes(batches, "text", 4 * BATCH_BYTES):
             names, scores = model.label(batch["text"])
             yield with_columns(batch, keep, {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
 
