@@ -20,7 +20,9 @@ from orderlens.plans import (
     basket,
     costs,
     customers,
+    duplicates,
     feed,
+    growth,
     loading,
     mart,
     orders,
@@ -207,6 +209,10 @@ team_sales_by_manager = _report(staff.team_sales_by_manager, steps=True)
 order_line_margin = _report(costs.order_line_margin)
 shipper_cost_per_kg = _report(costs.shipper_cost_per_kg)
 allocate_stock_to_backlog = _report(stock.allocate_stock_to_backlog, steps=True)
+propose_purchase_orders = _report(stock.propose_purchase_orders)
+explain_sales_change = _report(growth.explain_sales_change)
+open_orders_by_day = _report(growth.open_orders_by_day)
+merge_duplicate_customers = _load(duplicates.merge_duplicate_customers)
 customers_by_demographic = _report(customers.customers_by_demographic)
 duplicate_product_names = _report(products.duplicate_product_names)
 customer_revenue_ranking = _report(customers.customer_revenue_ranking, steps=True)

@@ -47,6 +47,34 @@ def allocate_stock_to_backlog(db) -> DataFrame:
     )
 
 
+def propose_purchase_orders(db) -> DataFrame:
+    """What to buy from each supplier so that open orders can ship and stock returns to its reorder level.
+
+    Products that are still sold are proposed with the units that are missing once
+    the backlog is served. ``order_cost`` adds up what is known of a supplier's
+    costs. Backlog is summed per product before products are looked up.
+    """
+    none = F.lit(0)
+    count = lambda c: F.greatest(F.coalesce(c, none), none).cast("bigint")
+    open_orders = db.order_headers.groupBy("order_id").agg(F.max("shipped_date").alias("_shipped")).filter(F.col("_shipped").isNull())
+    backlog = (db.order_details.filter(F.col("quantity") > 0).join(open_orders, "order_id")
+               .groupBy("product_id").agg(F.sum("quantity").alias("_backlog")))
+    sold = db.products.filter(F.col("product_id").isNotNull() & ~F.col("discontinued"))
+    suppliers = db.suppliers.select("supplier_id", F.col("company_name").alias("supplier_name"), F.lit(True).alias("_known"))
+    missing = (
+        sold.join(backlog, "product_id", "left").join(suppliers, "supplier_id", "left")
+        .join(db.product_costs.select("product_id", "cost_price"), "product_id", "left")
+        .withColumn("backlog", F.coalesce("_backlog", none).cast("bigint"))
+        .withColumn("available", count("units_in_stock") + count("units_on_order"))
+        .withColumn("units", F.col("backlog") + count("reorder_level") - F.col("available"))
+        .filter(F.col("units") > 0)
+        .select(F.when(F.col("_known"), F.col("supplier_id")).alias("supplier_id"), "supplier_name", "product_id", "backlog", "available", "units",
+                (F.col("units").cast("decimal(18,0)") * F.col("cost_price")).cast("decimal(29,4)").alias("cost"))
+    )
+    totals = missing.groupBy(F.col("supplier_id").alias("_of")).agg(F.sum("cost").cast("decimal(29,4)").alias("order_cost"))
+    return missing.join(totals, F.col("supplier_id").eqNullSafe(F.col("_of"))).drop("_of")
+
+
 def product_demand_forecast(db, month: dt.date) -> DataFrame:
     """Units of each product that will be ordered in ``month``, from orders dated before it.
 
@@ -81,7 +109,19 @@ def product_demand_forecast(db, month: dt.date) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the allocation, used by the tests.
+# Reference SQL (DuckDB) for the allocation and the purchases, used by the tests.
+
+PROPOSE_PURCHASE_ORDERS_SQL = """
+WITH h AS (SELECT order_id FROM order_headers GROUP BY order_id HAVING count(shipped_date) = 0),
+b AS (SELECT product_id, sum(quantity) AS n FROM order_details WHERE quantity > 0 AND order_id IN (SELECT order_id FROM h) GROUP BY product_id),
+p AS (SELECT p.product_id, s.supplier_id, s.company_name, CAST(coalesce(b.n, 0) AS BIGINT) AS backlog, greatest(coalesce(reorder_level, 0), 0) AS level,
+             CAST(greatest(coalesce(units_in_stock, 0), 0) + greatest(coalesce(units_on_order, 0), 0) AS BIGINT) AS available, c.cost_price
+      FROM products p LEFT JOIN b ON b.product_id = p.product_id LEFT JOIN suppliers s ON s.supplier_id = p.supplier_id
+      LEFT JOIN product_costs c ON c.product_id = p.product_id WHERE p.product_id IS NOT NULL AND NOT discontinued),
+u AS (SELECT *, CAST(backlog + level - available AS BIGINT) AS units FROM p WHERE backlog + level > available)
+SELECT supplier_id, company_name AS supplier_name, product_id, backlog, available, units, CAST(units * cost_price AS DECIMAL(29,4)) AS cost,
+       CAST(sum(units * cost_price) OVER (PARTITION BY supplier_id) AS DECIMAL(29,4)) AS order_cost FROM u
+"""
 
 ALLOCATE_STOCK_TO_BACKLOG_SQL = """
 WITH h AS (SELECT order_id, min(order_date) AS day FROM order_headers GROUP BY order_id HAVING count(shipped_date) = 0),

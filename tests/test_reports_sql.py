@@ -8,7 +8,7 @@ from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from data_folders import data_dir
 from orderlens import jobs
 from orderlens.operators import integrity
-from orderlens.plans import basket, costs, customers, orders, products, sales, staff, stock
+from orderlens.plans import basket, costs, customers, growth, orders, products, sales, staff, stock
 from orderlens.sources import conform
 
 CASES = {
@@ -70,6 +70,9 @@ CASES = {
     "order_line_margin": (jobs.order_line_margin, costs.ORDER_LINE_MARGIN_SQL),
     "shipper_cost_per_kg": (jobs.shipper_cost_per_kg, costs.SHIPPER_COST_PER_KG_SQL),
     "allocate_stock_to_backlog": (jobs.allocate_stock_to_backlog, stock.ALLOCATE_STOCK_TO_BACKLOG_SQL),
+    "propose_purchase_orders": (jobs.propose_purchase_orders, stock.PROPOSE_PURCHASE_ORDERS_SQL),
+    "explain_sales_change": (jobs.explain_sales_change, growth.EXPLAIN_SALES_CHANGE_SQL),
+    "open_orders_by_day": (jobs.open_orders_by_day, growth.OPEN_ORDERS_BY_DAY_SQL),
     "check_not_null": (jobs.check_not_null, integrity.CHECK_NOT_NULL_SQL),
     "check_domains": (jobs.check_domains, integrity.CHECK_DOMAINS_SQL),
     "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
