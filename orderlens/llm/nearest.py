@@ -50,20 +50,22 @@ def best(queries: np.ndarray, own: np.ndarray, bitmaps: np.ndarray, low: int, id
     kind = np.float32 if slack.max(initial=0) * 2.0 ** (bits + 1) < 2 ** 24 else np.float64
     weights, score, done = queries.astype(kind), np.zeros((len(queries), rows), kind), 0
     score[own] = -np.inf
-    alive = np.isfinite(score)
+    least = np.full((len(queries), 1), np.finfo(kind).min)
     # The k-th best of some rows is never above the k-th best of all.
-    some = min(rows, 16 * k)
-    while done < bits and alive.mean() > few:
-        score *= 2
-        score += weights @ bitmaps[done].astype(kind).T
-        done += 1
-        if some > k:
-            kth = np.partition(score[:, :some], some - k, axis=1)[:, some - k]
-            alive = score >= np.maximum(kth - slack, np.finfo(kind).min)[:, None]
-    number, row = np.nonzero(alive)
+    some = score[:, :16 * k]
+    while done < bits and (not done or (some >= least).mean() > few):
+        # The bounds are too wide to leave out rows before the last three slices, so those above are added together.
+        more = 1 if done else max(1, bits - 3)
+        score *= 2 ** more
+        score += weights @ np.einsum("i,ijk->kj", 2.0 ** np.arange(more)[::-1], bitmaps[done:done + more]).astype(kind)
+        done += more
+        if some.shape[1] > k:
+            kth = np.partition(some, -k, axis=1)[:, -k]
+            least = np.maximum(kth - slack * (1 - 0.5 ** (bits - done)), np.finfo(kind).min).astype(kind)[:, None]
+    number, row = np.nonzero(score >= least)
     found = score[number, row].astype(np.int64)
-    for bitmap in bitmaps[done:]:
-        number, row, found = still_in(number, row, found, k, slack)
+    for left, bitmap in zip(range(bits - done, 0, -1), bitmaps[done:]):
+        number, row, found = still_in(number, row, found, k, slack * (1 - 0.5 ** left))
         found *= 2
         for part in range(0, len(row), 65536):
             here = slice(part, part + 65536)
