@@ -7,9 +7,8 @@ from orderlens.functions.money import (
     line_amount,
     receipt_amount,
     round_price,
-    sum_money,
 )
-from orderlens.functions.text import cut, key_equals, longer_than, one_spelling, text_key, utf16_length
+from orderlens.functions.text import cut, key_equals, longer_than, text_key, utf16_length
 
 __all__ = [
     "MONEY",
@@ -22,10 +21,8 @@ __all__ = [
     "key_equals",
     "line_amount",
     "longer_than",
-    "one_spelling",
     "receipt_amount",
     "round_price",
-    "sum_money",
     "text_key",
     "ts",
     "utf16_length",

@@ -66,8 +66,3 @@ def discount_percent(discount: Column) -> Column:
 def round_price(price: Column) -> Column:
     """Price rounded half away from zero to cents, kept as money."""
     return F.round(price, 2).cast(MONEY)
-
-
-def sum_money(c: Column) -> Column:
-    """Sum of money values, returned as money (nulls skipped)."""
-    return F.sum(c).cast(MONEY)

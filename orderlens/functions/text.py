@@ -61,9 +61,3 @@ def longer_than(c: Column | str, limit: int) -> Column:
 def cut(value: str | None, length: int) -> str | None:
     """A text argument cut to its declared length, as a typed parameter is."""
     return None if value is None else value[:length]
-
-
-def one_spelling(c: Column | str) -> Column:
-    """Aggregate showing one spelling of a group of equal-comparing texts."""
-    return F.min(c)
-

@@ -48,23 +48,6 @@ def order_subtotals_frame(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_sales_by_id(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Line amounts of the given headers' orders summed per product id.
-
-    Aggregating per integer product id before any name is looked up keeps the
-    large side's aggregation a hash aggregate on a binary key with map-side
-    partial sums, so a product on a tenth of all lines costs no more than any
-    other. Dimension rows are joined to the small result afterwards.
-    """
-    copies = header_copies(headers.select("order_id"))
-    return (
-        priced_lines(lines, "order_id", "product_id")
-        .join(copies, "order_id")
-        .groupBy("product_id")
-        .agg(F.sum(weighted(AMOUNT)).alias("sales"))
-    )
-
-
 # SQL over the raw tables under their own names. The reports that are published
 # as views are defined by it, and the tests check the reports' DataFrame plans
 # against it in another engine, so it keeps to what both understand.

@@ -48,6 +48,15 @@ def test_heavy_hitters_bounds(spark, sf001):
     assert all(units[p] >= 0.005 * total and abs(e - units[p]) <= 0.001 * total for p, e in got.items())
 
 
-def test_ship_days_percentiles(spark, sf001):
+def test_ship_days_percentiles_within_rank_error(spark, sf001):
+    days = {}
+    for r in open_tables(spark, sf001).order_headers.select("ship_via", "order_date", "shipped_date").dropna().collect():
+        days.setdefault(r.ship_via, []).append((r.shipped_date - r.order_date).total_seconds() / 86_400)
     rows = jobs.approx_ship_days_percentiles(spark, sf001).collect()
-    assert rows and all(r.rows > 0 and r.p50 <= r.p90 for r in rows)
+    assert {r.ship_via: r.rows for r in rows} == {s: len(d) for s, d in days.items()}
+    for r in rows:
+        values = sorted(days[r.ship_via])
+        for q, a in ((0.5, r.p50), (0.9, r.p90)):
+            n = len(values)
+            near = values[max(0, math.floor((q - 0.01) * n) - 1):math.ceil((q + 0.01) * n)]
+            assert near[0] - 1e-9 <= a <= near[-1] + 1e-9
