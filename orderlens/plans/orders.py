@@ -17,6 +17,7 @@ from orderlens.functions.money import (
     round_price,
 )
 from orderlens.functions.text import cut, key_equals, text_key
+from orderlens.operators.integrity import measured_broadcast
 from orderlens.plans.common import SUBTOTALS_CTE_SQL, key_sql, line_amount_sql, order_subtotals_frame
 
 ORDER_COLUMNS = [
@@ -105,12 +106,28 @@ def invoice_headers(db) -> DataFrame:
 def invoice_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines joined to products, while they are narrow, and then to ``invoice_headers``."""
     p = products.select("product_id", "product_name").filter(F.col("product_id").isNotNull())
-    return (
-        lines.join(p, "product_id")
-        .join(headers, "order_id")
-        .withColumn("extended_price", line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")))
-        .select(*INVOICE_COLUMNS)
-    )
+    return _priced_invoice(lines.join(p, "product_id").join(headers, "order_id")).select(*INVOICE_COLUMNS)
+
+
+def _priced_invoice(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("extended_price", line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")))
+
+
+def invoice_lines_or_waiting(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """``invoice_lines`` and, once each, the lines that lack a header or product: ``complete`` is false on these.
+
+    Further columns of ``lines`` are kept. One pass does both, so every line is
+    shuffled once. Names of a repeated product id are gathered first, as a line
+    that lacks its header must not be doubled by them.
+    """
+    names = F.collect_list(F.struct("product_name")).alias("_names")
+    p = measured_broadcast(products.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(names))
+    h = headers.select(F.col("order_id").alias("_order"), *[c for c in headers.columns if c != "order_id"])
+    joined = lines.join(p, "product_id", "left").join(h, (F.col("order_id") == F.col("_order")) & F.col("_names").isNotNull(), "left")
+    complete = F.col("_order").isNotNull()
+    joined = joined.withColumn("complete", complete).withColumn("_name", F.explode_outer(F.when(complete, F.col("_names"))))
+    kept = [c for c in lines.columns if c not in INVOICE_COLUMNS]
+    return _priced_invoice(joined.withColumn("product_name", F.col("_name.product_name"))).select(*INVOICE_COLUMNS, "complete", *kept)
 
 
 def invoices(db, lines: DataFrame | None = None) -> DataFrame:

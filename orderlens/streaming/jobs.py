@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.money import MONEY
 from orderlens.plans.common import AMOUNT, header_copies, priced_lines, weighted
 from orderlens.plans.loading import check_batch, rejected_view
-from orderlens.plans.orders import invoice_headers, invoice_lines
+from orderlens.plans.orders import INVOICE_COLUMNS, invoice_headers, invoice_lines_or_waiting
 from orderlens.sources import store
 from orderlens.sources.conform import conform_table
 from orderlens.sources.schema import SPECS
@@ -153,9 +153,10 @@ def stream_invoice_lines(db, lines: DataFrame, output: str, checkpoint: str, onc
     """Invoice lines appended to ``output`` as order lines arrive; ``current_invoice_lines`` reads them.
 
     Every batch reads the stored tables anew and joins the headers (customer,
-    salesperson, shipper) once. Lines without an invoice header or product wait
-    in the column ``waiting`` of the batch they came with. The batch that can
-    join them names their order and product in ``found``.
+    salesperson, shipper) once, to the lines that arrived and those that wait.
+    Lines without an invoice header or product wait in the column ``waiting`` of
+    the batch they came with. The batch that can join them names their order and
+    product in ``found`` of their invoice lines.
     """
     key = ["order_id", "product_id"]
 
@@ -163,30 +164,25 @@ def stream_invoice_lines(db, lines: DataFrame, output: str, checkpoint: str, onc
         if store.has_batch(db.spark, output, _build(batch_id)):
             return
         now = db.anew()
-        headers = invoice_headers(now).persist(StorageLevel.MEMORY_AND_DISK)
-        orders, products = headers.select("order_id").distinct(), now.products.select("product_id").distinct()
-        arrived = batch.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         line, pair = batch.schema.simpleString(), "struct<order_id: bigint, product_id: bigint>"
         before = store.read_batches(db.spark, output, f"waiting {line}, found {pair}").filter("waiting IS NOT NULL OR found IS NOT NULL")
         before = before.select("waiting", store.BATCH, *[F.coalesce(f"waiting.{k}", f"found.{k}").alias(k) for k in key])
-        ready = (_pending(before, F.col("waiting").isNotNull(), key).join(orders, "order_id", "left_semi")
-                 .join(products, "product_id", "left_semi").select("waiting.*").persist(StorageLevel.MEMORY_AND_DISK))
-        waiting = arrived.join(orders, "order_id", "left_anti").unionByName(
-            arrived.join(orders, "order_id", "left_semi").join(products, "product_id", "left_anti"))
-        rows = invoice_lines(arrived.unionByName(ready), headers, now.products)
-        rows = rows.withColumns({"waiting": F.lit(None).cast(line), "found": F.lit(None).cast(pair)})
-        for more in (waiting.select(F.struct(*batch.columns).alias("waiting")), ready.select(F.struct(*key).alias("found")).distinct()):
-            rows = rows.unionByName(more, allowMissingColumns=True)
-        store.write_batch(rows, output, _build(batch_id))
-        for held in (ready, arrived, headers):
-            held.unpersist()
+        waited = _pending(before, F.col("waiting").isNotNull(), key).select("waiting.*", F.struct(*key).alias("found"))
+        arrived = batch.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        arrived = arrived.withColumn("found", F.lit(None).cast(pair))
+        rows = invoice_lines_or_waiting(arrived.unionByName(waited), invoice_headers(now), now.products)
+        rows = rows.filter(F.col("complete") | F.col("found").isNull())
+        rows = rows.withColumn("waiting", F.when(~F.col("complete"), F.struct(*batch.columns)))
+        # A union of invoice and waiting lines would have Spark sort all of them by batch before it writes.
+        store.write_batch(rows.select(*[F.when(F.col("complete"), F.col(c)).alias(c) for c in INVOICE_COLUMNS], "waiting", "found"),
+                          output, _build(batch_id))
 
     return _run(lines.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def current_invoice_lines(spark: SparkSession, output: str) -> DataFrame:
     """The invoice lines of all order lines that have found their headers and products."""
-    return store.read_table(spark, output).filter("waiting IS NULL AND found IS NULL").drop("waiting", "found")
+    return store.read_table(spark, output).filter("waiting IS NULL AND order_id IS NOT NULL").drop("waiting", "found")
 
 
 # -- line validation ---------------------------------------------------------

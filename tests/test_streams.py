@@ -1,13 +1,15 @@
 """Streaming jobs over a folder the test fills with files, batch by batch."""
 
+import contextlib
+import io
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-
+from edge_tables import edge_tables
 from orderlens import jobs
 from orderlens.plans import orders
-from orderlens.sources import open_tables
+from orderlens.sources import open_tables, store
 from orderlens.streaming import jobs as streams
 
 
@@ -77,6 +79,32 @@ def test_lines_wait_for_headers_that_arrive_later(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_invoice_lines_wait_once_and_are_written_unsorted(spark, scratch, monkeypatch):
+    """Repeated headers and products double invoice lines, but not the lines that wait for the other one."""
+    full = edge_tables(spark)
+    headers, products = (full[t].unionByName(full[t]) for t in ("order_headers", "products"))
+    without = full.with_tables(order_headers=headers.filter("order_id <> 1"), products=products.filter("product_id <> 2"))
+    plans, write = [], store.write_batch
+
+    def noted(rows, *args):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        plans.append(plan.getvalue())
+        write(rows, *args)
+
+    monkeypatch.setattr(store, "write_batch", noted)
+    full.order_details.coalesce(1).write.parquet(f"{scratch}/src")
+    for db in (without, full.with_tables(order_headers=headers, products=products)):
+        lines = streams.read_stream(spark, f"{scratch}/src", "order_details")
+        streams.stream_invoice_lines(db, lines, f"{scratch}/out", f"{scratch}/ck")
+        full.order_details.limit(1).write.mode("append").parquet(f"{scratch}/src")
+    got = streams.current_invoice_lines(spark, f"{scratch}/out")
+    want = orders.invoices(db, full.order_details.unionByName(full.order_details.limit(1)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Spark sorts a union by batch before it writes.
+    assert len(plans) == 2 and all("Join" in p.split("Union")[0] for p in plans)
+
+
 def test_stream_daily_sales_and_validation(spark, sf001):
     daily = jobs.stream_daily_sales(spark, sf001)
     assert daily.count() > 0
