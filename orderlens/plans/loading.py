@@ -20,6 +20,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,11 +87,16 @@ CATALOG = ("categories", "shippers", "suppliers")
 
 
 def rules_array(tests: list[tuple[str, Column]]) -> Column:
-    """Sorted distinct names of the rules whose test is true (a null test is not a break)."""
+    """Sorted distinct names of the rules whose test is true (a null test is not a break).
+
+    Names are gathered only for rows that break a rule, which are few.
+    """
+    none = F.array().cast("array<string>")
     if not tests:
-        return F.array().cast("array<string>")
+        return none
     named = F.array(*[F.when(t, F.lit(n)) for n, t in tests])
-    return F.array_sort(F.array_distinct(F.filter(named, lambda x: x.isNotNull())))
+    broken = reduce(or_, [F.coalesce(t, F.lit(False)) for _, t in tests])
+    return F.when(broken, F.array_sort(F.array_distinct(F.filter(named, lambda x: x.isNotNull())))).otherwise(none)
 
 
 def _repeated_flag(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
@@ -342,10 +348,10 @@ def append_rows(db, name: str, batch: DataFrame, target: str, batch_id: str,
     checked = check_batch(batch, name, known, keep=keep)
     names = [f"_key{i}" for i in range(len(spec.key))]
     keys = [k.alias(n) for k, n in zip(key_columns(spec), names)]
-    held = measured_broadcast(checked.select(*keys).distinct().join(stored.select(*keys), names, "left_semi"))
+    held = measured_broadcast(batch.select(*keys).distinct().join(stored.select(*keys), names, "left_semi"))
     broken = F.array(F.lit("stored")).alias("_broken")
     checked = _with_rule(checked.select("*", *keys).join(held.select("*", broken), names, "left")).drop(*names)
-    checked = (_without_unused_ids(checked, id_col) if spec.identity else checked).checkpoint(eager=True)
+    checked = _without_unused_ids(checked, id_col) if spec.identity else checked
     if name == "employees":
         checked = _manager_rule(checked, stored.select("employee_id"))
     return _store(spark, checked, name, target, batch_id).rejected
@@ -373,8 +379,8 @@ def load_delivery(db, target: str, batch_id: str, tables: tuple[str, ...]) -> Da
 
 def _with_rule(checked: DataFrame) -> DataFrame:
     """``rules`` with those of ``_broken`` (null: none), which is dropped."""
-    more = F.coalesce("_broken", F.array().cast("array<string>"))
-    return checked.withColumn("rules", F.array_sort(F.array_distinct(F.concat("rules", more)))).drop("_broken")
+    more = F.array_sort(F.array_distinct(F.concat("rules", "_broken")))
+    return checked.withColumn("rules", F.when(F.col("_broken").isNotNull(), more).otherwise(F.col("rules"))).drop("_broken")
 
 
 def incremental_order_load(db, batch: DataFrame, target: str, batch_id: str) -> DataFrame:

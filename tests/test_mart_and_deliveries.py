@@ -75,6 +75,24 @@ def test_second_delivery(spark, scratch):
         assert [r.product_id > 4 for r in store.read_stored(spark, scratch, "products").filter("product_name = 'New'").collect()] == [True]
 
 
+def test_appended_rows_are_stored_without_another_copy(spark, scratch, monkeypatch):
+    """Only keys and references that break a rule go to the checkpoint folder, not the whole batch."""
+    db = edge_tables(spark)
+    loading.load_tables(db, scratch, ("order_headers",))
+    copied, checkpoint = [], type(db.order_headers).checkpoint
+
+    def noted(frame, *args, **named):
+        copied.append(frame.columns)
+        return checkpoint(frame, *args, **named)
+
+    monkeypatch.setattr(type(db.order_headers), "checkpoint", noted)
+    more = db.order_headers.filter("order_id = 1").unionByName(db.order_headers.filter("order_id = 2").selectExpr("* EXCEPT (order_id)", "90L AS order_id"))
+    rejected = loading.append_rows(db, "order_headers", more, scratch, "more")
+    assert [(r.order_id, r.rules) for r in rejected.collect()] == [(1, ["stored"])]
+    assert store.read_stored(spark, scratch, "order_headers").filter("order_id = 90").count() == 1
+    assert copied and not any("rules" in columns for columns in copied)
+
+
 def test_forecast_uses_the_past_and_beats_last_month(spark, sf001):
     db, month = open_tables(spark, sf001), dt.date(1998, 12, 1)
     rows = stock.product_demand_forecast(db, month).collect()
